@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import calendar as cal
-from farebox.operators import cleaning, customers, encoding, ordering, reports
-from farebox.plans.layers import Layers, add_hour_bands, add_route_labels, route_popularity as add_popularity
+from farebox.operators import cleaning, customers, encoding, ordering, profiling, reports, repurchase, segmentation, stats
+from farebox.plans import jobs
+from farebox.plans.layers import Layers, add_hour_bands, add_route_labels
+from farebox.plans.layers import route_popularity as add_popularity
+from farebox.plans.workspace import new_folder
+from farebox.sources import dictionary_json, uploads
 
 
 def layers(spark: SparkSession, folder: str) -> Layers:
@@ -220,3 +224,241 @@ def timing_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def seeded_sample(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.seeded_sample(layers(spark, folder).gold())
+
+
+# Profiling and integrity --------------------------------------------------------
+
+
+def table_profile(spark: SparkSession, folder: str, table: str = "purchases") -> DataFrame:
+    return profiling.table_profile(layers(spark, folder).table(table))
+
+
+def null_counts(spark: SparkSession, folder: str, table: str = "purchases", only_missing: bool = False) -> DataFrame:
+    return profiling.null_counts(layers(spark, folder).table(table), only_missing)
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_rows(layers(spark, folder).raw())
+
+
+def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    return profiling.key_uniqueness(ly.raw(), ly.dictionary())
+
+
+def order_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.order_version_conflicts(layers(spark, folder).raw())
+
+
+def date_range(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    bronze = ly.raw().select(F.to_date("purchase_date", "yyyy-MM-dd").alias("purchase_date"))
+    return profiling.date_range({"bronze": bronze, "clean": ly.clean()})
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.late_arrivals(layers(spark, folder).raw())
+
+
+def dictionary_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the nested JSON dictionary, read it back, check it equals the table, return the nested rows."""
+    ly = layers(spark, folder)
+    fitted = ly.dictionary()
+    path = new_folder(spark, "dictionary_json")
+    dictionary_json.save(fitted, path)
+    back = dictionary_json.load(spark, path)
+    lost = fitted.exceptAll(back).limit(1).count() + back.exceptAll(fitted).limit(1).count()
+    if lost:
+        raise RuntimeError("the saved JSON dictionary does not read back to the fitted dictionary")
+    return dictionary_json.nested(back)
+
+
+# Uploads and bronze maintenance ---------------------------------------------------
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.bronze_ingest(layers(spark, folder).table("upload_lines"))
+
+
+def upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_quarantine(layers(spark, folder).table("upload_lines"))
+
+
+def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.bronze_append(spark, folder)
+
+
+def purchases_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.purchases_latest_merge(spark, folder)
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.silver_build(spark, folder)
+
+
+def gold_customer_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.gold_customer_build(spark, folder)
+
+
+# Statistics ---------------------------------------------------------------------
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.describe_numeric(layers(spark, folder).gold())
+
+
+def skewness_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.skewness_ranking(layers(spark, folder).gold())
+
+
+def log_skew_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.log_skew_comparison(layers(spark, folder).gold())
+
+
+def feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.feature_histograms(layers(spark, folder).gold())
+
+
+def feature_density(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.feature_density(layers(spark, folder).gold())
+
+
+def iqr_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.iqr_outlier_report(layers(spark, folder).gold())
+
+
+def pearson_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.pearson_matrix(layers(spark, folder).gold())
+
+
+def spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.spearman_matrix(layers(spark, folder).gold())
+
+
+def vif_report(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.vif_report(layers(spark, folder).gold())
+
+
+def spearman_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.spearman_pairs(layers(spark, folder).gold())
+
+
+def loglog_regression(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    sample = ordering.seeded_sample(ly.gold()).join(ly.gold(), "customer_id")
+    return stats.loglog_regression(sample)
+
+
+def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_feature_quantiles(layers(spark, folder).gold())
+
+
+# Segmentation -------------------------------------------------------------------
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.Segments(spark, folder).scaled()
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.Segments(spark, folder).fit().assignments
+
+
+def _curve(spark: SparkSession, folder: str, measure) -> DataFrame:
+    seg = jobs.Segments(spark, folder)
+    out = None
+    for k in segmentation.CURVE_KS:
+        part = measure(seg.scaled(), seg.fit(k))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return _curve(spark, folder, segmentation.inertia)
+
+
+def silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return _curve(spark, folder, segmentation.silhouette)
+
+
+def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    seg = jobs.Segments(spark, folder)
+    out = None
+    for k in segmentation.PROFILE_KS:
+        part = segmentation.segment_profiles(seg.features(), seg.fit(k))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def segment_personas(spark: SparkSession, folder: str) -> DataFrame:
+    seg = jobs.Segments(spark, folder)
+    return segmentation.segment_personas(seg.features(), seg.fit())
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.pca_projection(jobs.Segments(spark, folder).scaled())
+
+
+def segment_index(spark: SparkSession, folder: str) -> DataFrame:
+    seg = jobs.Segments(spark, folder)
+    return segmentation.segment_index(seg.fit().assignments, seg.ly.gold())
+
+
+def segment_stability(spark: SparkSession, folder: str) -> DataFrame:
+    seg = jobs.Segments(spark, folder)
+    return segmentation.segment_stability(seg.fit().assignments, seg.ly.gold())
+
+
+def segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.segmentation_job(spark, folder)
+
+
+# Repurchase model ---------------------------------------------------------------
+
+
+def repurchase_label(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.Repurchase(spark, folder).labels()
+
+
+def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    rp = jobs.Repurchase(spark, folder)
+    return repurchase.label_balance(rp.labels(), rp.ly.split("val"), rp.ly.cutoff())
+
+
+def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.Repurchase(spark, folder).matrix()
+
+
+def randomized_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates of the logistic-regression search with their cross-validated average precision."""
+    cv = jobs.Repurchase(spark, folder).search()
+    rows = []
+    best = max(range(len(cv.avgMetrics)), key=lambda i: cv.avgMetrics[i])
+    for i, (params, metric) in enumerate(zip(cv.getEstimatorParamMaps(), cv.avgMetrics)):
+        text = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
+        rows.append((i, text, float(metric), i == best))
+    return spark.createDataFrame(rows, "candidate int, params string, mean_average_precision double, is_best boolean")
+
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.Repurchase(spark, folder).eval_scores().select("customer_id", "score", "prediction")
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.roc_auc(jobs.Repurchase(spark, folder).eval_scores())
+
+
+def average_precision(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.average_precision(jobs.Repurchase(spark, folder).eval_scores())
+
+
+def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.classification_metrics(jobs.Repurchase(spark, folder).eval_scores())
+
+
+def compare_strategies(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.Repurchase(spark, folder).comparison()[0]
+
+
+def repurchase_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.repurchase_model_job(spark, folder)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import money_mean, money_sum, money_total, round_half_even
+from farebox.functions.columns import MONEY, money_mean, money_total, round_half_even
 from farebox.operators.quantiles import exact_quantiles
 
 # Mean purchase interval given to a customer with a single train row.
@@ -105,10 +105,11 @@ def _destinations(train: DataFrame) -> DataFrame:
 
 def _carrier_spend(train: DataFrame) -> DataFrame:
     """Distinct carriers and the loyalty score from per-(customer, carrier) spend."""
-    per_carrier = train.groupBy("customer_id", "carrier").agg(money_sum("gmv").alias("_spend"))
+    per_carrier = train.groupBy("customer_id", "carrier").agg(F.sum(F.col("gmv").cast(MONEY)).alias("_spend"))
+    # Spend stays exact (decimal) until the final ratio.
     return per_carrier.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("carriers"),
-        F.try_divide(F.max("_spend"), F.sum("_spend")).alias("loyalty_score"),
+        F.try_divide(F.max("_spend").cast("double"), F.sum("_spend").cast("double")).alias("loyalty_score"),
     )
 
 

@@ -46,7 +46,9 @@ def first_appearance(raw: DataFrame, domains: dict = DOMAINS) -> DataFrame:
 
     The position is (column index within the domain, load-order key): a domain's
     first column is scanned over all rows before its second. Null and the
-    sentinel are skipped. Partial aggregation keeps one row per hash per task.
+    sentinel are skipped. The smallest (column index, landing time) is found
+    with a hash aggregate over one packed long; only rows tied on it are then
+    compared on the rest of the load order, which is a handful per hash.
     """
     key = load_order(raw.columns)
     entries = []
@@ -55,7 +57,13 @@ def first_appearance(raw: DataFrame, domains: dict = DOMAINS) -> DataFrame:
             entries.append(F.struct(F.lit(domain).alias("code_domain"), F.lit(i).alias("ci"), F.col(c).alias("hash")))
     exploded = raw.select(F.explode(F.array(*entries)).alias("e"), key.alias("k")).select("e.*", "k")
     seen = exploded.where(F.col("hash").isNotNull() & (F.col("hash") != F.lit(SENTINEL)))
-    return seen.groupBy("code_domain", "hash").agg(F.min(F.struct("ci", "k")).alias("first_seen"))
+    # Column index in the top bits, landing time (micros, NULL first) below.
+    micros = F.coalesce(F.unix_micros(F.col("k.loaded_at").cast("timestamp")) + F.lit(1 << 59), F.lit(0))
+    packed = (F.col("ci").cast("bigint") * F.lit(1 << 60) + micros).alias("_p")
+    seen = seen.withColumn("_p", packed)
+    lowest = seen.groupBy("code_domain", "hash").agg(F.min("_p").alias("_p"))
+    tied = seen.join(F.broadcast(lowest), ["code_domain", "hash", "_p"])
+    return tied.groupBy("code_domain", "hash").agg(F.min(F.struct("ci", "k")).alias("first_seen"))
 
 
 def dictionary_fit(raw: DataFrame, domains: dict = DOMAINS) -> DataFrame:

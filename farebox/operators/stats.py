@@ -213,31 +213,31 @@ def iqr_outlier_report(customers: DataFrame, features: Sequence[str] = NUMERIC_F
 
 
 def _pair_stats(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One wide aggregate: per pair, n, sample covariance and deviations over complete rows."""
-    aggs = []
+    """Per pair: n, sample covariance and deviations over the rows where both values are present.
+
+    Each row is expanded into one entry per pair (a fixed number of entries
+    per row), and one grouped aggregate with map-side combining reduces them.
+    """
+    entries = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.covar_samp(x, y).alias(f"c{i}"),
-            F.stddev_samp(x).alias(f"sx{i}"),
-            F.stddev_samp(y).alias(f"sy{i}"),
-        ]
-    one = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"c{i}").alias("cov"),
-            F.col(f"sx{i}").alias("sx"),
-            F.col(f"sy{i}").alias("sy"),
+        entries.append(
+            F.struct(
+                F.lit(i).alias("pair"),
+                F.when(both, F.col(a).cast("double")).alias("x"),
+                F.when(both, F.col(b).cast("double")).alias("y"),
+            )
         )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    rows = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("x").isNotNull())
+    stats = rows.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
+    )
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, feature_a string, feature_b string")
+    out = names.join(F.broadcast(stats), "pair", "left")
+    return out.select("feature_a", "feature_b", F.coalesce("n", F.lit(0)).alias("n"), "cov", "sx", "sy")
 
 
 def _guarded_r() -> F.Column:

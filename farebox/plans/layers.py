@@ -87,19 +87,35 @@ def route_popularity(train: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.withColumn("route_popularity", F.coalesce(F.col("_pop"), F.lit(0)).cast("bigint")).drop("_pop")
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer tasks than the session has cores.
+
+    A large table already scans in many splits and passes through unchanged;
+    a small file read as one split is spread round-robin so that the decode
+    and the global orderings do not run in a single task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Layers:
     """Materialised layers of the tables in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, test_size: int | None = None, val_size: int | None = None):
+        """``test_size`` and ``val_size`` default to n // 5 and n // 10 of the clean rows."""
         self.spark = spark
         self.folder = folder
-        self.ws = Workspace(spark, folder)
+        self.test_size, self.val_size = test_size, val_size
+        key = folder if test_size is None and val_size is None else f"{folder}#split={test_size},{val_size}"
+        self.ws = Workspace(spark, key)
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
 
     def raw(self) -> DataFrame:
-        return self.table("purchases")
+        return spread(self.spark, self.table("purchases"))
 
     def dictionary(self) -> DataFrame:
         return self.ws.layer("dictionary", lambda: encoding.dictionary_fit(self.raw()))
@@ -123,7 +139,9 @@ class Layers:
         return self.flagged().where(F.col("reject_reason").isNull()).drop("reject_reason")
 
     def silver(self) -> DataFrame:
-        return self.ws.layer("silver", lambda: enrich(self.clean(), self.table("holidays")))
+        return self.ws.layer(
+            "silver", lambda: enrich(self.clean(), self.table("holidays"), self.test_size, self.val_size)
+        )
 
     def split(self, name: str) -> DataFrame:
         return self.silver().where(F.col("split") == F.lit(name))

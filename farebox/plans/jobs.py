@@ -104,33 +104,44 @@ class Repurchase:
     def matrix(self) -> DataFrame:
         return self.ly.ws.layer("model_matrix", lambda: repurchase.model_matrix(self.seg.segmented(), self.labels()))
 
-    def comparison(self):
+    def _split(self):
         def build():
-            model_dir = new_folder(self.spark, "models")
-            rows, models, scores = repurchase.compare_strategies(self.matrix(), model_dir=model_dir)
-            table = self.ly.ws.layer("strategy_metrics", lambda: rows)
-            kept = {n: self.ly.ws.layer(f"scores_{n}", lambda s=s: s) for n, s in scores.items()}
-            return table, models, kept
+            fit_rows, eval_rows = repurchase.split_for_models(self.matrix())
+            return (
+                self.ly.ws.layer("fit_rows", lambda: fit_rows),
+                self.ly.ws.layer("eval_rows", lambda: eval_rows),
+            )
 
-        return self.ly.ws.value("comparison", build)
+        return self.ly.ws.value("model_split", build)
+
+    def strategy(self, name: str = "logistic_regression"):
+        """(search, seconds, scored evaluation customers) of one strategy, searched once per session."""
 
-    def search(self, strategy: str = "logistic_regression"):
         def build():
-            fit_rows, _ = repurchase.fit_eval_split(repurchase.to_ml_input(self.matrix()))
-            strat = {s.name: s for s in repurchase.default_strategies()}[strategy]
-            return repurchase.randomized_search(repurchase.with_balanced_weight(fit_rows), strat)
+            fit_rows, eval_rows = self._split()
+            strat = {s.name: s for s in repurchase.default_strategies()}[name]
+            cv_model, seconds, scored = repurchase.evaluate_strategy(fit_rows, eval_rows, strat)
+            return cv_model, seconds, self.ly.ws.layer(f"eval_scores_{name}", lambda: scored)
 
-        return self.ly.ws.value(f"search_{strategy}", build)
+        return self.ly.ws.value(f"strategy_{name}", build)
 
-    def eval_scores(self, strategy: str = "logistic_regression") -> DataFrame:
-        """Evaluation customers scored by the strategy's best model, with their label."""
+    def comparison(self):
+        """Metrics table, best models and evaluation scores of every default strategy."""
+        rows, models, scores = None, {}, {}
+        for s in repurchase.default_strategies():
+            cv_model, seconds, scored = self.strategy(s.name)
+            models[s.name] = cv_model.bestModel
+            scores[s.name] = scored
+            m = repurchase.metrics_row(s.name, scored, seconds)
+            rows = m if rows is None else rows.unionByName(m)
+        return rows, models, scores
 
-        def build():
-            _, eval_rows = repurchase.fit_eval_split(repurchase.to_ml_input(self.matrix()))
-            scored = repurchase.score_customers(self.search(strategy).bestModel, eval_rows)
-            return scored.join(eval_rows.select("customer_id", "label"), "customer_id")
+    def search(self, strategy: str = "logistic_regression"):
+        return self.strategy(strategy)[0]
 
-        return self.ly.ws.layer(f"eval_scores_{strategy}", build)
+    def eval_scores(self, strategy: str = "logistic_regression") -> DataFrame:
+        """Evaluation customers scored by the strategy's best model, with their label."""
+        return self.strategy(strategy)[2]
 
 
 def repurchase_model_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -153,3 +153,16 @@ def mirrored_route(
 def weekday_label(weekday_col: str | Column) -> Column:
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
     return F.element_at(labels, col(weekday_col).cast("int") + 1)
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without zone, from its own fields.
+
+    Built from the date and the time-of-day fields, so it never passes through
+    the session time zone and stays monotone across daylight-saving changes.
+    """
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint") * F.lit(1_000_000)
+    seconds = (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + clock + seconds

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import SENTINEL, nan_to_null, regime
+from farebox.functions.columns import SENTINEL, epoch_micros, nan_to_null, regime
 from farebox.operators.ordering import ordinal
 from farebox.sources.tables import CARRIER_COLUMNS, CITY_COLUMNS, PURCHASE_COLUMNS
 
@@ -58,7 +58,7 @@ def first_appearance(raw: DataFrame, domains: dict = DOMAINS) -> DataFrame:
     exploded = raw.select(F.explode(F.array(*entries)).alias("e"), key.alias("k")).select("e.*", "k")
     seen = exploded.where(F.col("hash").isNotNull() & (F.col("hash") != F.lit(SENTINEL)))
     # Column index in the top bits, landing time (micros, NULL first) below.
-    micros = F.coalesce(F.unix_micros(F.col("k.loaded_at").cast("timestamp")) + F.lit(1 << 59), F.lit(0))
+    micros = F.coalesce(epoch_micros(F.col("k.loaded_at")) + F.lit(1 << 59), F.lit(0))
     packed = (F.col("ci").cast("bigint") * F.lit(1 << 60) + micros).alias("_p")
     seen = seen.withColumn("_p", packed)
     lowest = seen.groupBy("code_domain", "hash").agg(F.min("_p").alias("_p"))

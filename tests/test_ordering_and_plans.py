@@ -63,3 +63,19 @@ def test_silver_and_gold_plans_have_no_python_and_no_global_window_over_rows(spa
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SinglePartition" not in plan or "Window" not in plan.split("SinglePartition")[0][-200:]
+
+
+def test_dictionary_order_ignores_the_session_time_zone(spark):
+    from farebox.sources.tables import PURCHASE_SCHEMA
+
+    # Landing times inside a daylight-saving gap, made up for the test.
+    times = [dt.datetime(2024, 3, 10, 1, 59), dt.datetime(2024, 3, 10, 3, 0), dt.datetime(2024, 3, 10, 2, 30)]
+    rows = [(f"K{i}", "c", "2024-03-10", None, f"p{i}", "q", "0", "0", "b", "0", 1.0, 1, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, PURCHASE_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r["hash"]: r["code"] for r in encoding.dictionary_fit(df).where(F.col("code_domain") == "city").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (got["p0"], got["p2"], got["p1"]) == (0, 1, 2)

@@ -79,6 +79,12 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def ln1p(c: str | Column) -> Column:
+    """ln(1 + x), computed literally as the log of 1 + x (NULL for x <= -1)."""
+    x = col(c).cast("double")
+    return F.when(x > -1, F.log(F.lit(1.0) + x))
+
+
 def weekday(date_col: str | Column) -> Column:
     """Monday 0 to Sunday 6."""
     return F.weekday(col(date_col))

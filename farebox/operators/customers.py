@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import MONEY, money_mean, money_total, round_half_even
+from farebox.functions.columns import MONEY, ln1p, money_mean, money_total, round_half_even
 from farebox.operators.quantiles import exact_quantiles
 
 # Mean purchase interval given to a customer with a single train row.
@@ -248,6 +248,6 @@ def repeat_customer_profile(customers: DataFrame) -> DataFrame:
 
 def cluster_features(customers: DataFrame) -> DataFrame:
     """Customer id and the eleven clustering features; rows with any null are left out."""
-    logs = [F.log1p(F.col(c).cast("double")).alias(f"{c}_log") for c in LOG_FEATURES]
+    logs = [ln1p(F.col(c)).alias(f"{c}_log") for c in LOG_FEATURES]
     out = customers.select("customer_id", *logs, *[F.col(c).cast("double") for c in PLAIN_FEATURES])
     return out.dropna(subset=CLUSTER_FEATURES)

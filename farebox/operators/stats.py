@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import round_half_even
+from farebox.functions.columns import ln1p, round_half_even
 from farebox.functions.distributions import corr_p
 from farebox.operators.customers import NUMERIC_FEATURES
 from farebox.operators.quantiles import approx_quantiles, exact_quantiles
@@ -109,7 +109,7 @@ def log_skew_comparison(
     customers: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, threshold: float = SKEW_THRESHOLD
 ) -> DataFrame:
     long = melt(customers, features)
-    logged = F.when(F.col("value") > -1, F.log1p("value"))
+    logged = ln1p("value")
     both = long.withColumn("_log", logged).groupBy("feature").agg(
         adjusted_skew("value").alias("skew_before"), adjusted_skew("_log").alias("skew_after")
     )
@@ -121,7 +121,7 @@ def skewed_forms(customers: DataFrame, features: Sequence[str] = NUMERIC_FEATURE
     skewed = log_skew_comparison(customers, features, threshold).select("feature")
     long = melt(customers, features).join(F.broadcast(skewed), "feature").where(F.col("value").isNotNull())
     raw = long.select("feature", F.lit("raw").alias("form"), "value")
-    logs = long.where(F.col("value") > -1).select("feature", F.lit("log").alias("form"), F.log1p("value").alias("value"))
+    logs = long.where(F.col("value") > -1).select("feature", F.lit("log").alias("form"), ln1p("value").alias("value"))
     return raw.unionByName(logs)
 
 
@@ -342,8 +342,8 @@ def loglog_regression(sample: DataFrame, pairs: Sequence[tuple[str, str]] = LOGL
     """Least squares of ln(1 + y) on ln(1 + x) per pair (nulls taken as 0), in one aggregate."""
     aggs = []
     for i, (x, y) in enumerate(pairs):
-        u = F.log1p(F.coalesce(F.col(x).cast("double"), F.lit(0.0)))
-        v = F.log1p(F.coalesce(F.col(y).cast("double"), F.lit(0.0)))
+        u = ln1p(F.coalesce(F.col(x).cast("double"), F.lit(0.0)))
+        v = ln1p(F.coalesce(F.col(y).cast("double"), F.lit(0.0)))
         aggs += [
             F.count(F.lit(1)).alias(f"n{i}"),
             F.regr_slope(v, u).alias(f"b{i}"),

@@ -285,6 +285,149 @@ STAT_QUERIES = {
     """,
 }
 
+
+# Upload parsing in SQL: the same tokenising rule, written with DuckDB's regular expressions.
+_UPLOAD_PARSE = r"""
+    normalised AS (
+        SELECT file_name, received_at, line_no, line,
+               CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')
+                    ELSE regexp_replace(line, '\r$', '') END AS text
+        FROM upload_lines
+    ),
+    candidate AS (
+        SELECT *, text || ',' AS padded FROM normalised
+        WHERE text <> '' AND text <> 'order_id,customer_hash,purchase_date,purchase_time,origin_hash,destination_hash,return_origin_hash,return_destination_hash,carrier_hash,return_carrier_hash,gmv,tickets'
+    ),
+    tokenised AS (
+        SELECT *,
+               CASE WHEN regexp_full_match(padded, '(?:(?:"(?:[^"]|"")*"|[^,"][^,]*|),)*')
+                    THEN list_transform(regexp_extract_all(padded, '("(?:[^"]|"")*"|[^,"][^,]*|),', 1),
+                                        lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END, ''))
+               END AS f
+        FROM candidate
+    ),
+    checked AS (
+        SELECT *,
+               CASE WHEN f IS NULL OR len(f) <> 12 THEN 'field_count'
+                    WHEN f[1] IS NULL THEN 'missing_order_id'
+                    WHEN NOT coalesce(regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                      AND strftime(try_strptime(f[3], '%Y-%m-%d'), '%Y-%m-%d') = f[3], false) THEN 'bad_date'
+                    WHEN NOT (f[11] IS NULL OR f[11] = 'NaN' OR coalesce(regexp_full_match(f[11], '[+-]?[0-9]+(\.[0-9]+)?'), false)) THEN 'bad_gmv'
+                    WHEN NOT coalesce(regexp_full_match(f[12], '[+-]?[0-9]+') AND TRY_CAST(f[12] AS BIGINT) IS NOT NULL, false) THEN 'bad_tickets'
+               END AS reason
+        FROM tokenised
+    ),
+    ingested AS (
+        SELECT f[1] AS order_id, f[2] AS customer_hash, f[3] AS purchase_date, f[4] AS purchase_time, f[5] AS origin_hash,
+               f[6] AS destination_hash, f[7] AS return_origin_hash, f[8] AS return_destination_hash, f[9] AS carrier_hash,
+               f[10] AS return_carrier_hash, CAST(f[11] AS DOUBLE) AS gmv, CAST(f[12] AS BIGINT) AS tickets,
+               received_at AS loaded_at, file_name, line_no
+        FROM checked WHERE reason IS NULL
+    )
+"""
+
+UPLOAD_QUERIES = {
+    "bronze_ingest": "SELECT * FROM ingested",
+    "upload_quarantine": "SELECT file_name, line_no, reason, line FROM checked WHERE reason IS NOT NULL",
+    "bronze_append": """
+        SELECT * FROM purchases
+        UNION ALL
+        SELECT order_id, customer_hash, purchase_date, purchase_time, origin_hash, destination_hash, return_origin_hash,
+               return_destination_hash, carrier_hash, return_carrier_hash, gmv, tickets, loaded_at
+        FROM ingested
+    """,
+    "purchases_latest_merge": """
+        SELECT order_id, customer_hash, purchase_date, purchase_time, origin_hash, destination_hash, return_origin_hash,
+               return_destination_hash, carrier_hash, return_carrier_hash, gmv, tickets, loaded_at
+        FROM (
+            SELECT *, row_number() OVER (
+                       PARTITION BY order_id
+                       ORDER BY loaded_at DESC, source DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
+                                customer_hash DESC NULLS LAST, purchase_date DESC NULLS LAST, purchase_time DESC NULLS LAST,
+                                origin_hash DESC NULLS LAST, destination_hash DESC NULLS LAST,
+                                return_origin_hash DESC NULLS LAST, return_destination_hash DESC NULLS LAST,
+                                carrier_hash DESC NULLS LAST, return_carrier_hash DESC NULLS LAST, gmv DESC NULLS LAST,
+                                tickets DESC NULLS LAST
+                   ) AS rn
+            FROM (
+                SELECT *, 0 AS source, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no FROM purchases
+                UNION ALL
+                SELECT order_id, customer_hash, purchase_date, purchase_time, origin_hash, destination_hash,
+                       return_origin_hash, return_destination_hash, carrier_hash, return_carrier_hash, gmv, tickets,
+                       loaded_at, 1, file_name, line_no
+                FROM ingested
+            )
+        ) WHERE rn = 1
+    """,
+}
+
+LAYER_QUERIES["dictionary_extend"] = """
+    WITH fresh AS (
+        SELECT f.* FROM first_seen f
+        WHERE f.rn = 1 AND NOT EXISTS (SELECT 1 FROM hash_codes h WHERE h.code_domain = f.code_domain AND h.hash = f.hash)
+    ), top AS (SELECT code_domain, max(code) AS mx FROM hash_codes GROUP BY code_domain)
+    SELECT code_domain, hash, CAST(code AS BIGINT) AS code FROM hash_codes
+    UNION ALL
+    SELECT n.code_domain, n.hash,
+           CAST(coalesce(t.mx, -1) + row_number() OVER (
+               PARTITION BY n.code_domain
+               ORDER BY n.ci, n.loaded_at NULLS FIRST, n.order_id NULLS FIRST, n.customer_hash NULLS FIRST,
+                        n.purchase_date NULLS FIRST, n.purchase_time NULLS FIRST, n.origin_hash NULLS FIRST,
+                        n.destination_hash NULLS FIRST, n.return_origin_hash NULLS FIRST,
+                        n.return_destination_hash NULLS FIRST, n.carrier_hash NULLS FIRST,
+                        n.return_carrier_hash NULLS FIRST, n.gmv NULLS FIRST, n.tickets NULLS FIRST
+           ) AS BIGINT) AS code
+    FROM fresh n LEFT JOIN top t ON t.code_domain = n.code_domain
+"""
+
+_PAIRS = [(a, b) for i, a in enumerate(_FEATURES) for b in _FEATURES[i:]]
+_PAIR_ROWS = " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM gold "
+    f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a, b in _PAIRS
+)
+STAT_QUERIES["pearson_matrix"] = f"""
+    WITH p AS ({_PAIR_ROWS}),
+    s AS (SELECT feature_a, feature_b,
+                 CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+                      THEN greatest(-1.0, least(1.0, covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)))) END AS r
+          FROM p GROUP BY feature_a, feature_b)
+    SELECT feature_a, feature_b, r FROM s
+    UNION ALL
+    SELECT feature_b, feature_a, r FROM s WHERE feature_a <> feature_b
+"""
+
+_SKEW = "CASE WHEN count({v}) < 3 THEN NULL WHEN var_pop({v}) = 0 THEN 0.0 ELSE skewness({v}) END"
+STAT_QUERIES["log_skew_comparison"] = f"""
+    WITH s AS (
+        SELECT feature, {_SKEW.format(v="value")} AS skew_before,
+               {_SKEW.format(v="CASE WHEN value > -1 THEN ln(1 + value) END")} AS skew_after
+        FROM ({_LONG}) GROUP BY feature
+    )
+    SELECT feature, skew_before, skew_after FROM s WHERE abs(skew_before) > 1
+"""
+STAT_QUERIES["feature_histograms"] = f"""
+    WITH l AS ({_LONG}),
+    skewed AS (SELECT feature FROM l GROUP BY feature HAVING abs({_SKEW.format(v="value")}) > 1),
+    v AS (
+        SELECT l.feature, 'raw' AS form, l.value FROM l JOIN skewed USING (feature) WHERE l.value IS NOT NULL
+        UNION ALL
+        SELECT l.feature, 'log', ln(1 + l.value) FROM l JOIN skewed USING (feature) WHERE l.value > -1
+    ),
+    r AS (SELECT feature, form, min(value) AS lo, max(value) AS hi, (max(value) - min(value)) / 50.0 AS w
+          FROM v GROUP BY feature, form),
+    b AS (SELECT v.feature, v.form,
+                 CASE WHEN r.hi = r.lo THEN 1 ELSE CAST(least(floor((v.value - r.lo) / r.w) + 1, 50) AS INTEGER) END AS bin
+          FROM v JOIN r USING (feature, form)),
+    c AS (SELECT feature, form, bin, count(*) AS n FROM b GROUP BY ALL),
+    g AS (SELECT r.feature, r.form, CAST(k AS INTEGER) AS bin,
+                 CASE WHEN r.hi = r.lo THEN r.lo ELSE r.lo + (k - 1) * r.w END AS low,
+                 CASE WHEN r.hi = r.lo THEN r.lo ELSE r.lo + k * r.w END AS high
+          FROM r, range(1, 51) t(k) WHERE r.hi <> r.lo OR k = 1)
+    SELECT g.feature, g.form, g.bin, g.low, g.high, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+    FROM g LEFT JOIN c USING (feature, form, bin)
+"""
+
 # Statements that read the tables directly, without the layer definitions.
 TABLE_QUERIES = {
     "dictionary_apply": """
@@ -387,7 +530,13 @@ def with_layers(statement: str) -> str:
     return "WITH " + PURCHASE_LAYERS.strip() + "\n" + body
 
 
+def with_uploads(statement: str) -> str:
+    """A statement preceded by the upload parsing definitions."""
+    return "WITH " + _UPLOAD_PARSE.strip() + "\n" + statement.strip()
+
+
 def statements() -> dict[str, str]:
     out = {name: with_layers(sql) for name, sql in {**LAYER_QUERIES, **STAT_QUERIES}.items()}
+    out.update({name: with_uploads(sql) for name, sql in UPLOAD_QUERIES.items()})
     out.update({name: sql.strip() for name, sql in TABLE_QUERIES.items()})
     return out

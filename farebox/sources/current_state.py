@@ -68,7 +68,8 @@ class CurrentState:
             candidates = old.unionByName(new)
         else:
             candidates = new
-        order = F.struct(*[F.col(r) for r in ranks])
+        # The remaining columns break any tie left, so the kept version is the same on every run.
+        order = F.struct(*[F.col(r) for r in ranks], *[F.col(c) for c in self.columns if c != self.key])
         winners = candidates.groupBy(self.key, "key_bucket").agg(
             F.max_by(F.struct(*[F.col(c) for c in self.columns if c != self.key], *[F.col(r) for r in ranks]), order).alias("_w")
         )

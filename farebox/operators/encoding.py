@@ -126,37 +126,61 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str
     return out
 
 
-def customer_codes(raw: DataFrame, column: str = "customer_hash") -> DataFrame:
-    """One row per distinct contact hash: ``Cliente_<rank>`` by code-point order; null is ``Cliente_-1``.
+# A contact holding at least this share of all rows is a hot key; at most
+# 1 / HOT_SHARE contacts can qualify, so their ids are a bounded broadcast.
+HOT_SHARE = 0.001
+
 
-    The rank is a two-level ordinal over the distinct hashes bucketed by their
-    first two characters, so no task ever holds all customers.
+def customer_code_table(raw: DataFrame, column: str = "customer_hash") -> DataFrame:
+    """Per distinct contact hash: ``Cliente_<rank>`` by code-point order and its row count.
+
+    Null is ``Cliente_-1``. The rank is a two-level ordinal over the distinct
+    hashes bucketed by their first two characters, so no task holds all
+    customers. The row counts let the id join treat hot contacts apart.
     """
-    distinct = raw.select(F.col(column).alias("customer_hash")).distinct()
-    known = distinct.where(F.col("customer_hash").isNotNull())
+    counted = raw.groupBy(F.col(column).alias("customer_hash")).agg(F.count(F.lit(1)).alias("rows"))
+    known = counted.where(F.col("customer_hash").isNotNull())
     ranked = ordinal(
         known, [F.col("customer_hash")], [F.substring(F.col("customer_hash"), 1, 2)], name="_rank"
-    ).select("customer_hash", F.concat(F.lit(CUSTOMER_PREFIX), F.col("_rank").cast("string")).alias("customer_id"))
-    nulls = distinct.where(F.col("customer_hash").isNull()).select(
-        "customer_hash", F.lit(NULL_CUSTOMER).alias("customer_id")
+    ).select(
+        "customer_hash",
+        F.concat(F.lit(CUSTOMER_PREFIX), F.col("_rank").cast("string")).alias("customer_id"),
+        "rows",
+    )
+    nulls = counted.where(F.col("customer_hash").isNull()).select(
+        "customer_hash", F.lit(NULL_CUSTOMER).alias("customer_id"), "rows"
     )
     return ranked.unionByName(nulls)
 
 
-def attach_customer_ids(df: DataFrame, codes: DataFrame, column: str = "customer_hash") -> DataFrame:
-    """Add ``customer_id`` by joining the codes on the contact hash.
+def customer_codes(raw: DataFrame, column: str = "customer_hash") -> DataFrame:
+    """One row per distinct contact hash with its readable customer id."""
+    return customer_code_table(raw, column).select("customer_hash", "customer_id")
+
 
-    Null contacts never enter the join (they would all hash to one task); they
-    take the null id directly. The guest contact is one hot key: adaptive
-    execution splits its skewed partition of the sort-merge join.
+def attach_customer_ids(df: DataFrame, codes: DataFrame, column: str = "customer_hash", salt: str = "order_id") -> DataFrame:
+    """Add ``customer_id`` by joining the contact codes, with hot contacts split off.
+
+    ``codes`` is the table of ``customer_code_table``. Contacts holding at
+    least ``HOT_SHARE`` of the rows take their id from a broadcast of at most
+    1 / HOT_SHARE rows. Their rows and the null contacts then carry a salted
+    key that matches nothing, so the sort-merge join for the remaining contacts
+    spreads them evenly instead of sending a hot key to a single task.
     """
-    known = codes.where(F.col("customer_hash").isNotNull()).select(
-        F.col("customer_hash").alias("_ch"), "customer_id"
-    )
-    joined = df.join(known, df[column] == F.col("_ch"), "left").drop("_ch")
-    return joined.withColumn(
-        "customer_id", F.when(F.col(column).isNull(), F.lit(NULL_CUSTOMER)).otherwise(F.col("customer_id"))
+    total = codes.agg(F.sum("rows").alias("_total"))
+    known = codes.where(F.col("customer_hash").isNotNull())
+    hot = known.crossJoin(F.broadcast(total)).where(F.col("rows") >= F.lit(HOT_SHARE) * F.col("_total"))
+    hot_ids = F.broadcast(hot.select(F.col("customer_hash").alias("_hh"), F.col("customer_id").alias("_hot_id")))
+    h = F.col(column)
+    marked = df.join(hot_ids, h == F.col("_hh"), "left").drop("_hh")
+    apart = F.col("_hot_id").isNotNull() | h.isNull()
+    keyed = marked.withColumns(
+        {"_apart": apart, "_jk": F.when(apart, F.col(salt)).otherwise(h)}
     )
+    cold = known.select(F.lit(False).alias("_c_apart"), F.col("customer_hash").alias("_c_jk"), F.col("customer_id").alias("_cold_id"))
+    joined = keyed.join(cold, (F.col("_apart") == F.col("_c_apart")) & (F.col("_jk") == F.col("_c_jk")), "left")
+    cid = F.when(h.isNull(), F.lit(NULL_CUSTOMER)).otherwise(F.coalesce(F.col("_hot_id"), F.col("_cold_id")))
+    return joined.withColumn("customer_id", cid).drop("_hot_id", "_apart", "_jk", "_c_apart", "_c_jk", "_cold_id")
 
 
 DECODED_COLUMNS = [

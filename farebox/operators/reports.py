@@ -142,16 +142,35 @@ def monthly_ticket_price(train: DataFrame) -> DataFrame:
 def route_pareto(train: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Routes whose running share of train purchases stays within ``threshold``.
 
-    The running sum runs over the aggregated route table (bounded by the
-    number of city pairs), never over purchases.
+    Routes sorted by count descending (ties by name) fall into groups of equal
+    count n. Inside a group the running total grows by n per route, so the
+    number of its routes within the threshold is a closed-form count, checked
+    exactly against ``cum / total <= threshold`` one step either side. Only the
+    table of distinct counts (at most sqrt(2 x rows) entries) is ordered.
     """
     counts = route_counts(train)
-    running = Window.orderBy(F.desc("n"), F.asc("route")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("n").over(running)).withColumn("_total", F.sum("n").over(Window.partitionBy()))
-    return cum.agg(
-        F.count_if(F.col("_cum") / F.col("_total") <= F.lit(threshold)).cast("bigint").alias("routes_80"),
-        F.count(F.lit(1)).cast("bigint").alias("routes"),
-    ).withColumn("threshold", F.lit(threshold))
+    hist = counts.groupBy("n").agg(F.count(F.lit(1)).alias("m"))
+    before = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    g = hist.select(
+        "n",
+        "m",
+        F.coalesce(F.sum(F.col("n") * F.col("m")).over(before), F.lit(0)).alias("c"),
+        F.sum(F.col("n") * F.col("m")).over(everything).alias("t"),
+    )
+    thr = F.lit(float(threshold))
+    n, m, c, t = F.col("n"), F.col("m"), F.col("c"), F.col("t")
+
+    def within(j):
+        return (c + j * n) / t <= thr
+
+    guess = F.least(F.greatest(F.floor((thr * t - c) / n), F.lit(0)), m)
+    up = F.when((guess < m) & within(guess + 1), guess + 1).otherwise(guess)
+    down = F.when((up > 0) & ~within(up), up - 1).otherwise(up)
+    return g.agg(
+        F.coalesce(F.sum(down), F.lit(0)).cast("bigint").alias("routes_80"),
+        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("routes"),
+    ).withColumn("threshold", F.lit(float(threshold)))
 
 
 def route_popularity_rows(silver_with_popularity: DataFrame) -> DataFrame:

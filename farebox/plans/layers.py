@@ -120,14 +120,17 @@ class Layers:
     def dictionary(self) -> DataFrame:
         return self.ws.layer("dictionary", lambda: encoding.dictionary_fit(self.raw()))
 
+    def customer_code_table(self) -> DataFrame:
+        return self.ws.layer("customer_codes", lambda: encoding.customer_code_table(self.raw()))
+
     def customer_codes(self) -> DataFrame:
-        return self.ws.layer("customer_codes", lambda: encoding.customer_codes(self.raw()))
+        return self.customer_code_table().select("customer_hash", "customer_id")
 
     def flagged(self) -> DataFrame:
         """Every decoded purchase row with the first rule it breaks (NULL when clean)."""
 
         def build():
-            decoded = encoding.decode_purchases(self.raw(), self.dictionary(), self.customer_codes())
+            decoded = encoding.decode_purchases(self.raw(), self.dictionary(), self.customer_code_table())
             return cleaning.with_reject_reason(decoded)
 
         return self.ws.layer("flagged", build)

@@ -79,3 +79,24 @@ def test_dictionary_order_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (got["p0"], got["p2"], got["p1"]) == (0, 1, 2)
+
+
+def test_route_pareto_matches_a_running_sum_over_every_route(spark):
+    from farebox.operators import reports
+
+    rnd = random.Random(4)
+    rows = [(f"R{rnd.randrange(60):02d}",) for _ in range(2000)] + [("R00",)] * 300
+    train = spark.createDataFrame(rows, "route string")
+    counts = sorted(((r["n"], r["route"]) for r in reports.route_counts(train).collect()), key=lambda x: (-x[0], x[1]))
+    total, cum, want = sum(n for n, _ in counts), 0, 0
+    for n, _ in counts:
+        cum += n
+        want += cum / total <= 0.8
+    for thr in (0.8, 0.5, 1.0, 0.0):
+        got = reports.route_pareto(train, thr).first()
+        cum, expect = 0, 0
+        for n, _ in counts:
+            cum += n
+            expect += cum / total <= thr
+        assert (got["routes_80"], got["routes"]) == (expect, len(counts))
+    assert reports.route_pareto(train).first()["routes_80"] == want

@@ -130,3 +130,31 @@ def late_arrivals(raw: DataFrame, allowed_days: int = 3) -> DataFrame:
         F.count_if(F.col("_late") > allowed_days).alias("late_rows"),
         F.max("_late").cast("int").alias("max_lateness"),
     ).withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def column_kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, NUMERIC_TYPES):
+        return "numeric"
+    if isinstance(dtype, DATE_TYPES):
+        return "date"
+    return "categorical"
+
+
+def columns_by_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the columns of one kind ('numeric', 'categorical' or 'date'), minus ``exclude``."""
+    return [f.name for f in df.schema.fields if column_kind(f.dataType) == kind and f.name not in exclude]
+
+
+def column_kinds(df: DataFrame) -> DataFrame:
+    """One row per column: its position and kind, read from the schema."""
+    rows = [(f.name, i + 1, column_kind(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "column string, position int, kind string")
+
+
+def preview_rows(df: DataFrame, n: int = 5, key: str | None = None) -> DataFrame:
+    """The first ``n`` rows by ``key`` (a top-k, so each task keeps n rows), or any n rows without a key."""
+    return (df.orderBy(key) if key else df).limit(n)

@@ -91,3 +91,20 @@ def holidays(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_codes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "hash_codes")
+
+
+def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw purchase CSV files (header line, comma-separated) under the raw schema, without inference.
+
+    Lines that do not fit the schema become NULL fields rather than failing the
+    read; ``sources.uploads`` validates uploads line by line instead.
+    """
+    schema = T.StructType([f for f in PURCHASE_SCHEMA.fields if f.name != "loaded_at"])
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )

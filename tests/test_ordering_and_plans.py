@@ -100,3 +100,20 @@ def test_route_pareto_matches_a_running_sum_over_every_route(spark):
             expect += cum / total <= thr
         assert (got["routes_80"], got["routes"]) == (expect, len(counts))
     assert reports.route_pareto(train).first()["routes_80"] == want
+
+
+def test_column_kinds_and_csv_reader(spark, scratch):
+    from farebox.operators import profiling
+    from farebox.sources.tables import read_purchase_csv
+
+    df = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1), 2.0)], "n bigint, s string, d date, x double")
+    assert profiling.columns_by_kind(df, "numeric", exclude=["x"]) == ["n"]
+    assert profiling.columns_by_kind(df, "date") == ["d"] and profiling.columns_by_kind(df, "categorical") == ["s"]
+    assert [r["kind"] for r in profiling.column_kinds(df).collect()] == ["numeric", "categorical", "date", "numeric"]
+    # A made-up CSV file with a quoted comma.
+    with open(f"{scratch}/p.csv", "w") as f:
+        f.write("order_id,customer_hash,purchase_date,purchase_time,origin_hash,destination_hash,return_origin_hash,return_destination_hash,carrier_hash,return_carrier_hash,gmv,tickets\n")
+        f.write('A1,"c,1",2024-01-01,10:00:00,p,q,0,0,b,0,12.5,2\n')
+    row = read_purchase_csv(spark, f"{scratch}/p.csv").first()
+    assert row["customer_hash"] == "c,1" and row["gmv"] == 12.5 and row["tickets"] == 2
+    assert profiling.preview_rows(df, 1, "n").count() == 1

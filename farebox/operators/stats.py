@@ -277,34 +277,60 @@ def average_ranks(long: DataFrame, keys: Sequence[str], value: str = "value", na
     return cum.select(*keys, value, (F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias(name))
 
 
-def _rank_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -> DataFrame:
-    """Per pair and complete row: the average ranks of both values among that pair's complete rows."""
-    entries = [
-        F.struct(
-            F.lit(i).alias("pair"),
-            F.col(a).cast("double").alias("x"),
-            F.col(b).cast("double").alias("y"),
+def _rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -> DataFrame:
+    """Pearson r of average ranks per pair, each pair ranked over its own complete rows.
+
+    The ranks of a column over a pair's complete rows depend only on which
+    columns with missing values restrict those rows, so each distinct
+    (column, restriction) is ranked once. Ranks are pivoted to one row per
+    entity and the pairs are aggregated from there, without re-ranking per pair.
+    """
+    cols = sorted({c for p in pairs for c in p})
+    null_row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    nullable = sorted(c for c in cols if null_row[c] > 0)
+    # Columns with exactly the same missing rows restrict a pair the same way:
+    # equal null counts and a full overlap prove the sets equal.
+    overlap = {}
+    if len(nullable) > 1:
+        both = [(a, b) for i, a in enumerate(nullable) for b in nullable[i + 1 :]]
+        row = df.agg(*[F.count_if(F.col(a).isNull() & F.col(b).isNull()).alias(f"{a}|{b}") for a, b in both]).first()
+        overlap = {(a, b): row[f"{a}|{b}"] for a, b in both}
+    group = {}
+    for c in nullable:
+        group[c] = next(
+            (group[o] for o in nullable if o in group and null_row[o] == null_row[c] == overlap.get((o, c), -1)), c
         )
-        for i, (a, b) in enumerate(pairs)
+    rank_keys: dict[tuple[str, tuple[str, ...]], int] = {}
+    pair_keys = []
+    for a, b in pairs:
+        cond = tuple(sorted({group[x] for x in (a, b) if x in group}))
+        ka = rank_keys.setdefault((a, cond), len(rank_keys))
+        kb = rank_keys.setdefault((b, cond), len(rank_keys))
+        pair_keys.append((ka, kb))
+    entries = []
+    for (c, cond), k in rank_keys.items():
+        present = F.col(c).isNotNull()
+        for other in cond:
+            present = present & F.col(other).isNotNull()
+        entries.append(F.struct(F.lit(k).alias("rk"), F.when(present, F.col(c).cast("double")).alias("v")))
+    long = df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.*").where(F.col("v").isNotNull())
+    ranks = average_ranks(long, ["rk"], "v", "r")
+    ranked = long.join(ranks, ["rk", "v"])
+    wide = ranked.groupBy(key).pivot("rk", list(range(len(rank_keys)))).agg(F.first("r"))
+    cells = [
+        F.struct(F.lit(i).alias("pair"), F.col(str(ka)).alias("x"), F.col(str(kb)).alias("y"))
+        for i, (ka, kb) in enumerate(pair_keys)
     ]
-    rows = df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.*")
+    rows = wide.select(F.explode(F.array(*cells)).alias("e")).select("e.*")
     rows = rows.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    rx = average_ranks(rows.select("pair", F.col("x").alias("v")), ["pair"], "v", "rx").withColumnRenamed("v", "x")
-    ry = average_ranks(rows.select("pair", F.col("y").alias("v")), ["pair"], "v", "ry").withColumnRenamed("v", "y")
-    return rows.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
-
-
-def _rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -> DataFrame:
-    ranked = _rank_pairs(df, pairs, key)
-    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, feature_a string, feature_b string")
-    stats = ranked.groupBy("pair").agg(
+    stats = rows.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),
-        F.covar_samp("rx", "ry").alias("cov"),
-        F.stddev_samp("rx").alias("sx"),
-        F.stddev_samp("ry").alias("sy"),
+        F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
     )
-    out = names.join(stats, "pair", "left").withColumn("rho", _guarded_r())
-    return out
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, feature_a string, feature_b string")
+    return names.join(F.broadcast(stats), "pair", "left").withColumn("n", F.coalesce("n", F.lit(0))).withColumn("rho", _guarded_r())
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, key: str = "customer_id") -> DataFrame:

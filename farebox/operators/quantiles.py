@@ -3,8 +3,9 @@
 ``exact_quantiles`` interpolates linearly at position p(n-1) of the ascending
 values, like ``percentile``, but it never holds a group's values in an
 aggregation buffer: values are first counted per distinct value (partial
-aggregation), then a sorted window accumulates the counts. A sort spills to
-disk, so a group with billions of values still completes.
+aggregation), then sorted windows over value ranges accumulate the counts.
+Sorts spill to disk and a large group is spread over many ranges, so a group
+with billions of values still completes in parallel.
 """
 
 from __future__ import annotations
@@ -15,19 +16,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+# Value buckets per group for the sorted pass; their bounds come from a sketch.
+SORT_BUCKETS = 256
+
+
+def exact_quantiles(
+    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], buckets: int = SORT_BUCKETS
+) -> DataFrame:
     """One row per group with ``n`` (non-null count) and ``q0..q{k-1}`` for ``probs``.
 
     NULL and NaN values are skipped; a group without values has no row.
+    Running counts are two-level: approximate quantiles of each group cut its
+    values into ``buckets`` ranges (a value's bucket is the number of cuts at
+    or below it, so buckets follow the value order), each range is sorted on
+    its own, and range totals give the offsets. The answer is exact; the
+    sketch only decides how the work is spread.
     """
     groups = list(groups)
     v = F.col(value)
     vals = df.select(*groups, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(ordered)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*groups))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*groups).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"))
+    keyed = counts.join(bounds, groups) if groups else counts.crossJoin(bounds)
+    keyed = keyed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b <= F.col("_v")))).drop("_bounds")
+    inner = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed.withColumn("_run", F.sum("_c").over(inner))
+    totals = keyed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_t"))
+    # The offsets window runs over at most ``buckets`` rows per group.
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups,
+        "_b",
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*groups)).alias("_n"),
     )
+    cum = local.join(offsets, [*groups, "_b"]).withColumn("_cum", F.col("_off") + F.col("_run"))
     first_rank = F.col("_cum") - F.col("_c")
     last_rank = F.col("_cum") - 1
     aggs = [F.max("_n").alias("n")]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Value buckets per group for the sorted pass; their bounds come from a sketch.
 SORT_BUCKETS = 256
+# Groups with more distinct values than this are sorted in value ranges.
+SPLIT_ABOVE = 2_000_000
 
 
 def exact_quantiles(
@@ -26,20 +28,25 @@ def exact_quantiles(
     """One row per group with ``n`` (non-null count) and ``q0..q{k-1}`` for ``probs``.
 
     NULL and NaN values are skipped; a group without values has no row.
-    Running counts are two-level: approximate quantiles of each group cut its
-    values into ``buckets`` ranges (a value's bucket is the number of cuts at
-    or below it, so buckets follow the value order), each range is sorted on
-    its own, and range totals give the offsets. The answer is exact; the
-    sketch only decides how the work is spread.
+    Running counts are two-level when a group has more than ``SPLIT_ABOVE``
+    distinct values: approximate quantiles of each group cut its values into
+    ``buckets`` ranges (a value's bucket is the number of cuts at or below it,
+    so buckets follow the value order), each range is sorted on its own, and
+    range totals give the offsets. Smaller groups are one sorted range each.
+    The answer is exact; the sketch only decides how the work is spread.
     """
     groups = list(groups)
     v = F.col(value)
     vals = df.select(*groups, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*groups).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"))
-    keyed = counts.join(bounds, groups) if groups else counts.crossJoin(bounds)
-    keyed = keyed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b <= F.col("_v")))).drop("_bounds")
+    widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest > SPLIT_ABOVE:
+        cuts = [i / buckets for i in range(1, buckets)]
+        bounds = counts.groupBy(*groups).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"))
+        keyed = counts.join(bounds, groups) if groups else counts.crossJoin(bounds)
+        keyed = keyed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b <= F.col("_v")))).drop("_bounds")
+    else:
+        keyed = counts.withColumn("_b", F.lit(0))
     inner = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed.withColumn("_run", F.sum("_c").over(inner))
     totals = keyed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_t"))

@@ -213,3 +213,28 @@ def ticket_total_distribution(per_customer: DataFrame, k: int = 10) -> DataFrame
     return top.crossJoin(F.broadcast(total)).select(
         "total_tickets", "customers", (F.lit(100.0) * F.col("customers") / F.col("_m")).alias("pct")
     )
+
+
+def day_part_mix(train: DataFrame) -> DataFrame:
+    """Train purchases per (day part, ticket band), with their share of all train rows; NULL bins kept."""
+    counts = train.groupBy("day_part", "ticket_band").agg(F.count(F.lit(1)).alias("purchases"))
+    total = train.agg(F.count(F.lit(1)).alias("_m"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "day_part", "ticket_band", "purchases", (F.col("purchases") / F.col("_m")).alias("share")
+    )
+
+
+def carrier_pair_counts(train: DataFrame) -> DataFrame:
+    """Train purchases and sales value per outbound + return carrier pair."""
+    return train.groupBy("carrier_pair").agg(
+        F.count(F.lit(1)).alias("purchases"), money_total("gmv").alias("gmv_total")
+    )
+
+
+def monthly_round_trip_share(train: DataFrame) -> DataFrame:
+    """Per calendar month: train purchases, those with a return leg, and their share."""
+    out = train.groupBy(F.trunc("purchase_date", "MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_if(F.col("return_destination") != "0").alias("round_trips"),
+    )
+    return out.withColumn("round_trip_share", F.col("round_trips") / F.col("purchases"))

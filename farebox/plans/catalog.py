@@ -462,3 +462,15 @@ def compare_strategies(spark: SparkSession, folder: str) -> DataFrame:
 
 def repurchase_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.repurchase_model_job(spark, folder)
+
+
+def day_part_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.day_part_mix(layers(spark, folder).train())
+
+
+def carrier_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.carrier_pair_counts(layers(spark, folder).train())
+
+
+def monthly_round_trip_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_round_trip_share(layers(spark, folder).train())

@@ -245,6 +245,22 @@ LAYER_QUERIES = {
     """,
 }
 
+LAYER_QUERIES["day_part_mix"] = """
+    SELECT day_part, ticket_band, count(*) AS purchases, count(*) / (SELECT count(*) FROM train) AS share
+    FROM train GROUP BY day_part, ticket_band
+"""
+LAYER_QUERIES["carrier_pair_counts"] = """
+    SELECT carrier_pair, count(*) AS purchases,
+           coalesce(CAST(sum(CAST(gmv AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS gmv_total
+    FROM train GROUP BY carrier_pair
+"""
+LAYER_QUERIES["monthly_round_trip_share"] = """
+    SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, count(*) AS purchases,
+           count(*) FILTER (WHERE return_destination <> '0') AS round_trips,
+           count(*) FILTER (WHERE return_destination <> '0') / count(*) AS round_trip_share
+    FROM train GROUP BY 1
+"""
+
 # Gold numeric features, for the statistics statements.
 _FEATURES = [
     "gmv_total", "gmv_mean", "purchases", "tickets_total", "tickets_mean", "destinations", "carriers",

@@ -1,9 +1,10 @@
 """Statistical diagnostics of the numeric customer features.
 
 Features are reshaped to a long ``(feature, value)`` table so that one grouped
-aggregate serves every feature. Pairwise statistics run as one wide aggregate
-per table (a single scan). Only feature-sized results - a 17 x 17 Gram matrix,
-one row per pair - are small enough to be handled as summaries.
+aggregate serves every feature. Pairwise statistics expand each row into one
+entry per feature pair and reduce them with one grouped aggregate. Only
+feature-sized results (a 17 x 17 Gram matrix, one row per pair) are handled
+as summaries.
 """
 
 from __future__ import annotations

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from farebox.sources.tables import PURCHASE_COLUMNS
 
+SAMPLE_SEED = 42
+
 
 def ordinal(
     df: DataFrame,
@@ -92,15 +94,22 @@ def temporal_split(clean: DataFrame, test_size: int | None = None, val_size: int
     return numbered.withColumn("split", split_column(F.col("row_number"), n, test, val)).drop("_n")
 
 
-def seeded_sample(customers: DataFrame, size: int = 30000, seed: int = 42, key: str = "customer_id") -> DataFrame:
+def seeded_sample(customers: DataFrame, size: int = 30000, seed: int = SAMPLE_SEED, key: str = "customer_id") -> DataFrame:
     """Exactly min(size, n) customers, ranked by md5(seed || key); independent of partitioning.
 
-    This is a top-k by a hash, so Spark keeps only ``size`` rows per task
-    before the final merge.
+    Customers are counted per 3-hex-digit prefix of their hash (4096 buckets);
+    only the buckets up to the one where the running count reaches ``size``
+    can hold a sampled customer, so the exact top-k runs on about
+    ``size + n / 4096`` rows instead of merging ``size`` rows from every task.
     """
     h = F.md5(F.concat(F.lit(str(seed)), F.col(key)))
-    ranked = customers.select(key).withColumn("_h", h)
-    top = ranked.orderBy("_h", key).limit(size)
+    ranked = customers.select(key).withColumn("_h", h).withColumn("_p", F.substring("_h", 1, 3))
+    per = ranked.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    # The running count runs over the prefix table (at most 4096 rows).
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    needed = per.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0))).where(F.col("_before") < size)
+    slice_ = ranked.join(F.broadcast(needed.select("_p")), "_p")
+    top = slice_.orderBy("_h", key).limit(size)
     w = Window.orderBy("_h", key)
     # ``top`` holds at most ``size`` rows, so this window is bounded by the sample size.
     return top.withColumn("sample_rank", F.row_number().over(w).cast("int")).select(key, "sample_rank")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.customers import CLUSTER_FEATURES
+from farebox.operators.partitioning import right_size
 
 # Persona names, in the order they are handed out, with the mean that picks each.
 PERSONA_RULE = [
@@ -76,16 +77,27 @@ def _nearest(centres: np.ndarray, scaled: str = "scaled") -> Column:
     return F.least(*dists)["j"] if len(dists) > 1 else F.lit(0)
 
 
-def _means(assigned: DataFrame, k: int, dims: int, cluster: str = "cluster") -> tuple[np.ndarray, np.ndarray]:
-    rows = assigned.groupBy(cluster).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.avg(F.col("scaled")[i]).alias(f"_m{i}") for i in range(dims)]
-    ).collect()
+def _means(data: DataFrame, centres: np.ndarray, prev, k: int, dims: int):
+    """Per cluster under ``centres``: size and mean vector; plus customers whose cluster differs under ``prev``."""
+    rows = (
+        data.withColumn("cluster", _nearest(centres))
+        .withColumn("_moved", _nearest(prev) != F.col("cluster") if prev is not None else F.lit(False))
+        .groupBy("cluster")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if("_moved").alias("_mv"),
+            *[F.avg(F.col("scaled")[i]).alias(f"_m{i}") for i in range(dims)],
+        )
+        .collect()
+    )
     means = np.full((k, dims), np.nan)
     sizes = np.zeros(k, dtype=np.int64)
+    total_moved = 0
     for r in rows:
-        means[r[cluster]] = [r[f"_m{i}"] for i in range(dims)]
-        sizes[r[cluster]] = r["_n"]
-    return means, sizes
+        means[r["cluster"]] = [r[f"_m{i}"] for i in range(dims)]
+        sizes[r["cluster"]] = r["_n"]
+        total_moved += r["_mv"]
+    return means, sizes, total_moved
 
 
 @dataclass
@@ -107,15 +119,20 @@ def fit_kmeans(
     close to its own cluster's mean as to any other mean. The input is cached
     while iterating; it is cheap to recompute from its materialised source.
     """
-    data = scaled.select(key, "scaled").persist()
+    data = right_size(scaled.select(key, "scaled")).persist()
     dims = len(data.select("scaled").first()["scaled"])
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_v", predictionCol="cluster").fit(
+    # MLlib brings the centres close; the Lloyd steps below make the fixed point exact.
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="_v", predictionCol="cluster").fit(
         data.withColumn("_v", array_to_vector("scaled"))
     )
     centres = np.array([np.asarray(c) for c in model.clusterCenters()])
     k_found = len(centres)
+    prev = None
     for _ in range(max_polish):
-        means, sizes = _means(data.withColumn("cluster", _nearest(centres)), k_found, dims)
+        # One pass: the means under the current centres, and how many customers
+        # moved since the previous centres. No move means the centres are the
+        # means of their own assignment: a fixed point.
+        means, sizes, moved = _means(data, centres, prev, k_found, dims)
         if (sizes == 0).any():
             # Re-seed an empty cluster at the customer farthest from its centre.
             far = (
@@ -127,13 +144,11 @@ def fit_kmeans(
             )
             means = np.where(np.isnan(means), centres, means)
             means[int(np.argmax(sizes == 0))] = np.asarray(far)
-            centres = means
+            prev, centres = None, means
             continue
-        changed = data.where(_nearest(centres) != _nearest(means)).limit(1).count()
-        centres = means
-        if changed == 0:
+        if prev is not None and moved == 0:
             break
-    # The assignment under ``centres`` is the one whose means ``centres`` are.
+        prev, centres = centres, means
     out = data.select(key, _nearest(centres).cast("int").alias("cluster"))
     return Segmentation(k_found, centres, sizes, out)
 

@@ -261,6 +261,13 @@ LAYER_QUERIES["monthly_round_trip_share"] = """
     FROM train GROUP BY 1
 """
 
+LAYER_QUERIES["dictionary_export"] = """
+    SELECT d.code_domain, coalesce(m.codes, CAST(MAP {} AS MAP(VARCHAR, BIGINT))) AS codes
+    FROM (VALUES ('city'), ('carrier')) d(code_domain)
+    LEFT JOIN (SELECT code_domain, map(list(hash), list(code)) AS codes FROM dictionary GROUP BY code_domain) m
+      ON m.code_domain = d.code_domain
+"""
+
 # Gold numeric features, for the statistics statements.
 _FEATURES = [
     "gmv_total", "gmv_mean", "purchases", "tickets_total", "tickets_mean", "destinations", "carriers",

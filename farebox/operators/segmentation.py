@@ -77,11 +77,34 @@ def _nearest(centres: np.ndarray, scaled: str = "scaled") -> Column:
     return F.least(*dists)["j"] if len(dists) > 1 else F.lit(0)
 
 
+def _centre_frame(spark, centres: np.ndarray, name: str):
+    rows = [([[float(x) for x in c] for c in np.nan_to_num(centres, nan=1e300)],)]
+    return F.broadcast(spark.createDataFrame(rows, f"{name} array<array<double>>"))
+
+
+def _nearest_to(centres_col: str, scaled: str = "scaled") -> Column:
+    """Index of the nearest centre in an array column of centres (first one on a tie).
+
+    The centres travel as data, not as literals, so every refinement pass
+    runs the same generated code.
+    """
+    d = F.transform(
+        F.col(centres_col),
+        lambda c: F.aggregate(F.zip_with(F.col(scaled), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x),
+    )
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
+
+
 def _means(data: DataFrame, centres: np.ndarray, prev, k: int, dims: int):
     """Per cluster under ``centres``: size and mean vector; plus customers whose cluster differs under ``prev``."""
+    spark = data.sparkSession
+    framed = data.crossJoin(_centre_frame(spark, centres, "_cur"))
+    if prev is not None:
+        framed = framed.crossJoin(_centre_frame(spark, prev, "_prev"))
+    framed = framed.withColumn("cluster", _nearest_to("_cur"))
+    moved = (_nearest_to("_prev") != F.col("cluster")) if prev is not None else F.lit(False)
     rows = (
-        data.withColumn("cluster", _nearest(centres))
-        .withColumn("_moved", _nearest(prev) != F.col("cluster") if prev is not None else F.lit(False))
+        framed.withColumn("_moved", moved)
         .groupBy("cluster")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -149,7 +172,7 @@ def fit_kmeans(
         if prev is not None and moved == 0:
             break
         prev, centres = centres, means
-    out = data.select(key, _nearest(centres).cast("int").alias("cluster"))
+    out = data.crossJoin(_centre_frame(data.sparkSession, centres, "_cur")).select(key, _nearest_to("_cur").alias("cluster"))
     return Segmentation(k_found, centres, sizes, out)
 
 

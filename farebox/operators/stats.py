@@ -23,6 +23,8 @@ from farebox.operators.quantiles import approx_quantiles, exact_quantiles
 
 HISTOGRAM_BINS = 50
 DENSITY_POINTS = 200
+# Bandwidths beyond which exp(-z*z/2) is exactly 0.0 in double precision (it underflows past z = 38.6).
+KERNEL_REACH = 40.0
 SKEW_THRESHOLD = 1.0
 # Spearman pairs checked by default, (feature_1, feature_2).
 SPEARMAN_PAIRS = [
@@ -158,8 +160,12 @@ def feature_histograms(customers: DataFrame, features: Sequence[str] = NUMERIC_F
 def feature_density(customers: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, points: int = DENSITY_POINTS):
     """Gaussian kernel density with Scott's bandwidth on an evenly spaced grid, per skewed (feature, form).
 
-    Values are first counted per distinct value; the grid (``points`` rows per
-    set) is broadcast and each (value, point) pair adds its weighted kernel.
+    Values are first counted per distinct value. Each distinct value then visits
+    only the grid points within ``KERNEL_REACH`` bandwidths of it: farther out
+    the kernel underflows to exactly 0.0 in double precision, so the sum is the
+    same as over the whole grid, while the pairs to evaluate shrink with the
+    bandwidth (which narrows as n grows) instead of staying at ``points`` per
+    value. Grid points no value reaches get density 0.
     """
     values = skewed_forms(customers, features)
     keys = ["feature", "form"]
@@ -173,19 +179,33 @@ def feature_density(customers: DataFrame, features: Sequence[str] = NUMERIC_FEAT
         "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     )
     start, end = F.col("lo") - 3 * F.col("h"), F.col("hi") + 3 * F.col("h")
+    stats = stats.withColumns({"start": start, "span": end - start})
+    step = F.col("span") / F.lit(float(points - 1))
+
+    def grid_x(point):
+        return F.col("start") + point * F.col("span") / F.lit(float(points - 1))
+
+    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    # One row per (feature, form): a fixed-size dimension, safe to broadcast.
+    reach = F.col("h") * F.lit(KERNEL_REACH)
+    first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("start")) / step).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("start")) / step).cast("int"))
+    near = counts.join(F.broadcast(stats.select(*keys, "start", "span", "h")), keys).withColumn(
+        "point", F.explode(F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>")))
+    )
+    z = (grid_x(F.col("point")) - F.col("value")) / F.col("h")
+    sums = near.groupBy(*keys, "point").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("_k"))
     grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
-        "x", start + F.col("point") * (end - start) / F.lit(float(points - 1))
+        "x", grid_x(F.col("point"))
     )
-    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
-    pairs = counts.join(F.broadcast(grid.select(*keys, "point", "x", "n", "h")), keys)
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    kernel = F.col("c") * F.exp(-0.5 * z * z)
-    dens = pairs.groupBy(*keys, "point", "x", "n", "h").agg(F.sum(kernel).alias("_k"))
+    dens = grid.join(sums, [*keys, "point"], "left")
     return dens.select(
         *keys,
         F.col("point").cast("int"),
         "x",
-        (F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+        (F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias(
+            "density"
+        ),
     )
 
 

@@ -154,6 +154,23 @@ def test_density_matches_numpy(spark):
     assert np.allclose([r["x"] for r in d], grid, rtol=1e-12)
 
 
+
+def test_density_with_narrow_kernel_matches_every_pair(spark):
+    # A tight cluster and one far value: the bandwidth is a small share of the
+    # range, so each value reaches only a few grid points, and the points in the
+    # gap must come out as exactly 0.
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(0.0, 1.0, 5399), [1e6]]).round(3)
+    df = one_column(spark, values.tolist())
+    d = stats.feature_density(df, ["x"]).where(F.col("form") == "raw").orderBy("point").collect()
+    h = values.std(ddof=1) * len(values) ** (-0.2)
+    grid = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 200)
+    want = np.exp(-0.5 * ((grid[:, None] - values[None, :]) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    got = np.array([r["density"] for r in d])
+    assert len(d) == 200
+    assert (want == 0).sum() > 100 and np.array_equal(got == 0, want == 0)
+    assert np.allclose(got, want, rtol=1e-9, atol=0)
+
 def test_loglog_regression_against_numpy(spark):
     rng = np.random.default_rng(5)
     x = rng.integers(0, 50, 200).astype(float)

@@ -60,11 +60,11 @@ def _signatures(shingle_words: int):
     return run
 
 
-def _similar(shingle_words: int, percent: int):
+def _overlaps(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_set = None, None
         for batch in batches:
-            rows = []
+            common, either = [], []
             pivots = batch.column("b").to_pylist()
             for a, b, data, offsets in blocks(batch.column("text_a")):
                 sets = shingle_sets(data, offsets, shingle_words)
@@ -75,18 +75,33 @@ def _similar(shingle_words: int, percent: int):
                         last_set = shingle_sets(*last_set, shingle_words)[0]
                     both = np.concatenate([own, last_set])
                     both.sort()
-                    common = int((both[1:] == both[:-1]).sum())
-                    if 100 * common >= percent * (len(both) - common):
-                        rows.append(k)
-            yield batch.select(["a", "b"]).take(pa.array(rows, pa.int64()))
+                    common.append(int((both[1:] == both[:-1]).sum()))
+                    either.append(len(both) - common[-1])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(either, pa.int64())], ["a", "b", "common", "either"])
 
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of shingle sets whose similarity reaches percent."""
+def _compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Pairs (a, b) of shingle sets with the sizes of their intersection and union."""
     sides = [texts.select(F.col("shingle_set").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(shingle_words, percent), "a long, b long")
+    joined = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
+    return stored(joined.mapInArrow(_overlaps(shingle_words), "a long, b long, common long, either long"), "compared")
+
+
+def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each shingle set, how many of its shingles (``own``) no other set of the table has; sets without any are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in blocks(batch.column("text")):
+                sets = shingle_sets(data, offsets, shingle_words)
+                owner = np.repeat(batch.column("shingle_set").slice(a, b - a).to_numpy(), [len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owner)], ["shingle", "shingle_set"])
+
+    spread = texts.select("text", "shingle_set").mapInArrow(run, "shingle long, shingle_set long")
+    alone = spread.groupBy("shingle").agg(F.count("*").alias("n"), F.min("shingle_set").alias("shingle_set")).where("n = 1")
+    return alone.groupBy("shingle_set").agg(F.count("*").alias("own"))
 
 
 def _table_key() -> Column:
@@ -106,9 +121,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of each component. Other columns of ``docs`` are ignored.
 
     Documents with equal shingle sets become one node, so copies never meet in
-    pairs. In each table the nodes of a bucket are compared with the bucket's
-    smallest node; buckets whose nodes are not yet in one component afterwards
-    are compared in full across components.
+    pairs. In each table the nodes of a bucket are compared with the bucket's most
+    central node; where a bucket's nodes are not in one component afterwards,
+    all pairs across components that can still be similar enough are compared.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     signed = stored(source.mapInArrow(_signatures(shingle_words), "id long, text_hash long, n_shingles long, shingle_set long, halves array<long>"), "signatures")
@@ -121,17 +136,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("shingle_set", "n_shingles", "i", "first", F.posexplode("rest").alias("j", "second"))
         .select(_table_key(), "shingle_set", "n_shingles")
     )
-    shared = keyed.groupBy("key").agg(F.min("shingle_set").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(keyed.join(shared.select("key", "pivot"), "key"), "buckets")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keyed.join(shared, "key"), "members")
+    # The text that the copies of a group stem from shares most buckets with them: a good one to compare all with.
+    central = members.groupBy("shingle_set").agg(F.sum("n").alias("weight"))
+    pivots = members.join(central, "shingle_set").groupBy("key").agg(F.max(F.struct("weight", "shingle_set")).alias("top"))
+    buckets = stored(members.join(pivots.select("key", F.col("top.shingle_set").alias("pivot")), "key"), "buckets")
     wanted = buckets.select("shingle_set").distinct().join(nodes.select("shingle_set", "text_hash", "id"), "shingle_set")
     texts = stored(
         source.join(wanted, (source.text_hash == wanted.text_hash) & source.id.eqNullSafe(wanted.id)).select("shingle_set", "text").dropDuplicates(["shingle_set"]), "texts"
     )
     pairs = buckets.where("shingle_set <> pivot").select(F.col("shingle_set").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(_confirmed(pairs, texts, shingle_words, percent), "confirmed")
+    similar = 100 * F.col("common") >= percent * F.col("either")
+    compared = _compared(pairs, texts, shingle_words)
+    links = compared.where(similar)
     roots = connected_components(links)
-    rest = _open_pairs(buckets, roots, percent)
-    more = stored(_confirmed(rest, texts, shingle_words, percent), "confirmed")
+    more = _compared(_open_pairs(buckets, roots, compared, texts, shingle_words, percent), texts, shingle_words).where(similar)
     if more.limit(1).count():
         roots = connected_components(links.unionByName(more))
     placed = signed.select("id", "text_hash", "n_shingles", "shingle_set").join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
@@ -143,14 +163,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return joined.select("id", "text_hash", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"), first.alias("first_of_component"))
 
 
-def _open_pairs(buckets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket in different components, other than those already compared, whose sizes allow the similarity."""
-    placed = buckets.join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").withColumn("root", F.coalesce("root", "shingle_set"))
-    mixed = placed.where("shingle_set <> pivot").groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    rest = placed.where("shingle_set <> pivot").join(mixed, "key").select("key", "shingle_set", "n_shingles", "root")
-    other = rest.select("key", F.col("shingle_set").alias("b"), F.col("n_shingles").alias("n_b"), F.col("root").alias("root_b"))
-    close = (F.col("root") < F.col("root_b")) & (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
-    return rest.join(other, "key").where(close).select(F.col("shingle_set").alias("a"), "b").distinct()
+def _open_pairs(buckets: DataFrame, roots: DataFrame, compared: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of one bucket that are in different components and can still be similar enough.
+
+    Two bounds hold for every pair, so none that reaches the similarity is left out.
+    One minus the similarity is a distance: the distances of two sets from the
+    bucket's pivot differ by no more than their own. And a shingle that no other
+    set has is in the union, but never in the intersection.
+    """
+    placed = buckets.where("shingle_set <> pivot").join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").withColumn("root", F.coalesce("root", "shingle_set"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    known = compared.select(F.col("a").alias("shingle_set"), F.col("b").alias("pivot"), (F.col("common") / F.col("either")).alias("near"))
+    rest = stored(placed.join(mixed, "key").join(known, ["shingle_set", "pivot"]), "open")
+    own = _own_shingles(texts.join(rest.select("shingle_set").distinct(), "shingle_set"), shingle_words)
+    rest = rest.join(own, "shingle_set", "left").select("key", "shingle_set", "root", "near", F.coalesce("own", F.lit(0)).alias("own"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("others"))
+    a, b = rest.alias("x"), rest.alias("y")
+    most = F.least("x.others", "y.others")
+    close = (
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.root") < F.col("y.root"))
+        & (100 * F.abs(F.col("x.near") - F.col("y.near")) <= 100 - percent + 1e-6)
+        & (100 * most >= percent * (most + F.col("x.own") + F.col("y.own")))
+    )
+    return a.join(b, close).select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b")).distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

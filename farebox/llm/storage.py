@@ -36,7 +36,7 @@ def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"
     store, inner = _open(path)
     store.create_dir(os.path.dirname(inner), recursive=True)
-    return path, store.open_output_stream(inner)
+    return path, store.open_output_stream(inner, compression=None)
 
 
 def open_input(path: str) -> pa.NativeFile:
@@ -54,7 +54,7 @@ def mapped(path: str, dtype: np.dtype) -> np.ndarray:
     store, inner = _open(path)
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(inner, dtype, "r") if os.path.getsize(inner) else np.empty(0, dtype)
-    with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(inner) as source:
+    with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(inner, compression=None) as source:
         while part := source.read(8 << 20):
             copy.write(part)
         copy.flush()

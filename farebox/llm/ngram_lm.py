@@ -280,7 +280,7 @@ def with_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
         for path in [p for p in _open if p not in known]:  # an earlier model's files
             del _open[path]
         for batch in batches:
-            for a, b, data, offsets in blocks(batch.column("text"), 16 << 20):
+            for a, b, data, offsets in blocks(batch.column("text"), 8 << 20):
                 tokens, seen, plain, score = _scores(model, data, offsets)
                 perplexity = 10 ** np.minimum(-score / tokens, 300)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), *map(pa.array, (tokens, seen, plain, score, perplexity))], ["id", "n_tokens", "n_known", "base_score", "score", "perplexity"])

@@ -85,8 +85,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     groups = stored(groups.where("n > 1").select("digest", "holder"), "shared_payloads")
     revisit = F.col("holder").isNotNull() & (F.col("holder.row") != F.col("row"))
     roles = rows.join(groups, "digest", "left").select("id", "row", "url", "digest", "size", F.when(~revisit | F.col("holder").isNull(), F.col("payload")).alias("payload"), F.when(revisit, F.col("holder")).alias("holder"))
-    sample = rows.where("size > 0").select("digest", F.substring("payload", 1, SAMPLE_BYTES).alias("part")).orderBy("digest").limit(SAMPLE_PAGES).collect()
-    dictionary = train_dictionary([bytes(r["part"]) for r in sample])
+    filled = rows.where("size > 0")
+    lowest = [r["digest"] for r in filled.select("digest").orderBy("digest").limit(SAMPLE_PAGES).collect()]
+    parts = filled.where(F.col("digest") <= (lowest or [""])[-1]).groupBy("digest").agg(F.first(F.substring("payload", 1, SAMPLE_BYTES)).alias("part"))
+    dictionary = train_dictionary([bytes(r["part"]) for r in parts.orderBy("digest").collect()])  # at most SAMPLE_PAGES rows
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +169,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    spread = archives.select("path").repartition("path")
+    spread = archives.select("path").repartition(max(1, archives.count()))  # a task for each file
     return spread.mapInArrow(run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 

@@ -150,8 +150,9 @@ def columns_by_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> li
 
 
 def column_kinds(df: DataFrame) -> DataFrame:
-    """One row per column: its position and kind, read from the schema."""
-    rows = [(f.name, i + 1, column_kind(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    """One row per numeric, text or date column: its position and kind, read from the schema alone."""
+    known = (*NUMERIC_TYPES, *DATE_TYPES, T.StringType)
+    rows = [(f.name, i + 1, column_kind(f.dataType)) for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, known)]
     return df.sparkSession.createDataFrame(rows, "column string, position int, kind string")
 
 

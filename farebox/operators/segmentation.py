@@ -134,7 +134,7 @@ class Segmentation:
 
 
 def fit_kmeans(
-    scaled: DataFrame, k: int = DEFAULT_K, seed: int = SEED, key: str = "customer_id", max_polish: int = 100
+    scaled: DataFrame, k: int = DEFAULT_K, seed: int = SEED, key: str = "customer_id"
 ) -> Segmentation:
     """MLlib k-means, then Lloyd steps until no customer changes cluster.
 
@@ -151,7 +151,7 @@ def fit_kmeans(
     centres = np.array([np.asarray(c) for c in model.clusterCenters()])
     k_found = len(centres)
     prev = None
-    for _ in range(max_polish):
+    while True:
         # One pass: the means under the current centres, and how many customers
         # moved since the previous centres. No move means the centres are the
         # means of their own assignment: a fixed point.

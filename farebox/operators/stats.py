@@ -443,12 +443,14 @@ def vif_from_gram(gram: np.ndarray, sums: np.ndarray, n: int, centered: bool = F
         mean = sums / n
         g = g - n * np.outer(mean, mean)
     k = g.shape[0]
+    size = np.sqrt(np.maximum(np.diag(g), 0))
+    g = g / np.outer(np.where(size > 0, size, 1), np.where(size > 0, size, 1))  # no column counts for less because of its unit
     out = np.empty(k)
     for i in range(k):
         others = [j for j in range(k) if j != i]
         gii = g[i, i]
         if gii <= 0:
-            out[i] = math.nan
+            out[i] = math.inf
             continue
         if not others:
             out[i] = 1.0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import calendar as cal
-from farebox.operators import cleaning, customers, encoding, ordering, profiling, reports, repurchase, segmentation, stats
+from farebox.operators import cleaning, customers, encoding, journeys, ordering, profiling, reports, repurchase, segmentation, stats
 from farebox.plans import jobs
 from farebox.plans.layers import Layers, add_hour_bands, add_route_labels
 from farebox.plans.layers import route_popularity as add_popularity
@@ -42,7 +42,7 @@ def dictionary_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def dictionary_extend(spark: SparkSession, folder: str) -> DataFrame:
     ly = layers(spark, folder)
-    return encoding.dictionary_extend(ly.table("hash_codes"), ly.raw())
+    return ly.ws.layer("extended_dictionary", lambda: encoding.dictionary_extend(ly.table("hash_codes"), ly.raw()))
 
 
 def decode_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,11 +277,15 @@ def dictionary_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.bronze_ingest(layers(spark, folder).table("upload_lines"))
+    """Valid upload lines as typed purchases, written once per session."""
+    ly = layers(spark, folder)
+    return ly.ws.layer("upload_bronze", lambda: uploads.bronze_ingest(ly.table("upload_lines")))
 
 
 def upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.upload_quarantine(layers(spark, folder).table("upload_lines"))
+    """Upload lines that fail validation, written once per session beside the valid ones."""
+    ly = layers(spark, folder)
+    return ly.ws.layer("upload_quarantine", lambda: uploads.upload_quarantine(ly.table("upload_lines")))
 
 
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +381,7 @@ def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
     return _curve(spark, folder, segmentation.inertia)
 
 
-def silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
+def squared_silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
     return _curve(spark, folder, segmentation.silhouette)
 
 
@@ -474,3 +478,29 @@ def carrier_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_round_trip_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_round_trip_share(layers(spark, folder).train())
+
+
+def columns_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric, categorical and date columns of the training purchases."""
+    return profiling.column_kinds(layers(spark, folder).train()).select("column", "kind")
+
+
+def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` training purchases in time order, with all columns of the silver layer."""
+    return layers(spark, folder).split("train").where(F.col("row_number") < n)
+
+
+PURCHASE_NUMBERS = ["gmv", "tickets", "weekday", "is_weekend", "is_holiday", "pre_holiday_5d", "hour", "same_carrier", "mirrored_route", "route_popularity"]
+
+
+def purchase_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of each pair of numeric columns of the training purchases."""
+    return stats.pearson_matrix(layers(spark, folder).train(), PURCHASE_NUMBERS)
+
+
+def route_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.route_transitions(layers(spark, folder).train())
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.cohort_retention(layers(spark, folder).train())

@@ -109,7 +109,7 @@ class Layers:
         self.folder = folder
         self.test_size, self.val_size = test_size, val_size
         key = folder if test_size is None and val_size is None else f"{folder}#split={test_size},{val_size}"
-        self.ws = Workspace(spark, key)
+        self.ws = Workspace(spark, key, folder)
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)

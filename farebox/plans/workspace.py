@@ -43,12 +43,20 @@ class Workspace:
 
     _cache: dict[tuple, DataFrame] = {}
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, folder: str | None = None):
+        """``source`` names the layers; ``folder`` holds the tables they are made from, by default that of this name."""
         self.spark = spark
         self.source = source.rstrip("/")
+        self.folder = folder or source
 
     def _key(self, name: str) -> tuple:
-        return (self.spark.sparkContext.applicationId, self.source, name)
+        return (self.spark.sparkContext.applicationId, self.source, self._state(), name)
+
+    def _state(self) -> tuple:
+        """Names, sizes and times of the source folder's tables: a changed input gets new layers."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        store = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path)))
 
     def layer(self, name: str, build) -> DataFrame:
         """The layer ``name``: read back if this session wrote it, else built by ``build()`` and written."""

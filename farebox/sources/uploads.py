@@ -9,6 +9,8 @@ fields (unbalanced quotes, a stray leading quote) fails the field count.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,9 @@ HEADER = ",".join(CSV_COLUMNS)
 # Reasons a line is quarantined, in the order they are checked.
 REASONS = ["field_count", "missing_order_id", "bad_date", "bad_gmv", "bad_tickets"]
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-_LINE = rf"^(?:(?:{_FIELD}),)*\z"
+# Possessive repeats: a field has one reading only, and a long one needs no deep stack.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
+_LINE = rf"^(?:(?:{_FIELD}),)*+\z"
 _TOKEN = rf"({_FIELD}),"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -37,7 +40,7 @@ def _unquote(field: Column) -> Column:
 
 def normalise_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing CR and, on line 1, a leading byte-order mark."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
     return lines.withColumn("_text", text)
 
@@ -137,9 +140,9 @@ class BronzeStore:
         n_files = files.count()
         if n_files == 0:
             return 0
-        batch_path = f"{self.root}/batches/batch_id={batch_id}"
-        new.write.mode("overwrite").parquet(batch_path)
-        files.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.manifest_path)
+        commit = f"{batch_id}-{uuid.uuid4().hex}"  # its own folder: an id used before takes nothing away
+        new.write.parquet(f"{self.root}/batches/batch_id={commit}")
+        files.withColumn("batch_id", F.lit(commit)).write.mode("append").parquet(self.manifest_path)
         return n_files
 
     def uploads(self) -> DataFrame:

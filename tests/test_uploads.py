@@ -97,6 +97,28 @@ def test_bronze_append_runs_exactly_once(spark, scratch):
     assert store.table().count() == 3 + 4
 
 
+def test_a_second_commit_under_one_batch_id_keeps_the_first(spark, scratch):
+    store = uploads.BronzeStore(spark, scratch, base_purchases(spark))
+    first = uploads.bronze_ingest(lines_frame(spark, "incoming/a.csv"))
+    assert store.append(first, "upload") == 1
+    both = first.unionByName(uploads.bronze_ingest(lines_frame(spark, "incoming/b.csv")))
+    assert store.append(both, "upload") == 1
+    assert store.table().count() == 3 + 4 + 4
+
+
+def test_very_long_fields_and_doubled_line_ends(spark):
+    long = "x" * 100_000
+    lines = [
+        GOOD.replace("c1", f'"{long}"'),
+        GOOD + "\r\r",  # one CR belongs to the line end, the other to the last field
+        "," * 50_000,
+        '"' + '""' * 50_000,
+    ]
+    parsed = {r["line_no"]: r for r in uploads.parse_lines(lines_frame(spark, lines=lines)).select("line_no", "reason", "_f_customer_hash").collect()}
+    assert parsed[1]["reason"] is None and parsed[1]["_f_customer_hash"] == long
+    assert [parsed[k]["reason"] for k in (2, 3, 4)] == ["bad_tickets", "field_count", "field_count"]
+
+
 def test_a_batch_stopped_before_its_commit_is_invisible_and_redone(spark, scratch):
     store = uploads.BronzeStore(spark, scratch, base_purchases(spark))
     ingested = uploads.bronze_ingest(lines_frame(spark))

@@ -246,9 +246,8 @@ def _looked_up(keys: np.ndarray, bucket: np.ndarray, files: list[list[str]], kin
     return out
 
 
-def _scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Tokens, known tokens, plain and model log10 probability of each text of a block."""
-    before, word, begin = _tokens(data, offsets)
+def probabilities(model: Model, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each word after its predecessor, and the words' own counts."""
     words, place = np.unique(np.concatenate([word, before]), return_inverse=True)
     entry = _looked_up(words, _word_bucket(words, len(model.words)), model.words, _ENTRY)
     own, left = entry[place[: len(word)]], entry[place[len(word) :]]
@@ -256,15 +255,20 @@ def _scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
     seen = _looked_up(keys, _pair_bucket(before[first], word[first], len(model.pairs)), model.pairs, _PAIR)["count"][place].astype(np.float64)
     cut = lambda count, d: count - np.where(count > 2, d[2], np.where(count > 1, d[1], np.where(count > 0, d[0], 0)))
     kinds = max(model.kinds, 1)
-    uniform = 1 / (model.vocabulary + 1)
-    lower = cut(own["before"].astype(np.float64), model.lower_discounts) / kinds + (model.lower_spare / kinds if model.kinds else 1) * uniform
+    spare = model.lower_spare / kinds if model.kinds else 1
+    lower = cut(own["before"].astype(np.float64), model.lower_discounts) / kinds + spare / (model.vocabulary + 1)
     total = np.where(before == START, float(_starts(model)), left["count"].astype(np.float64))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        p = np.where(total > 0, (cut(seen, model.discounts) + left["spare"] * lower) / total, lower)
-    count = own["count"].astype(np.float64)
-    plain = np.log10((count + SMOOTHING) / (model.tokens + SMOOTHING * (model.vocabulary + 1)))
+    p = np.where(total > 0, (cut(seen, model.discounts) + left["spare"] * lower) / np.maximum(total, 1), lower)
+    return np.log10(p), own["count"].astype(np.float64)
+
+
+def _scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Tokens, known tokens, plain and model log10 probability of each text of a block."""
+    before, word, begin = _tokens(data, offsets)
+    score, count = probabilities(model, before, word)
+    plain = np.log10((count + SMOOTHING) / (max(model.tokens, 1) + SMOOTHING * (model.vocabulary + 1)))
     at = begin[:-1]
-    return np.diff(begin), np.add.reduceat((count > 0).astype(np.int64), at), np.add.reduceat(plain, at), np.add.reduceat(np.log10(p), at)
+    return np.diff(begin), np.add.reduceat((count > 0).astype(np.int64), at), np.add.reduceat(plain, at), np.add.reduceat(score, at)
 
 
 def _starts(model: Model) -> int:

@@ -61,9 +61,9 @@ class PieceEncoder:
             if piece.strip(SPACE) or piece == SPACE:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.spines = Memo(self._spine, 100_000)
-        self.pairs = Memo(self._compatible, 400_000)
-        self.words = Memo(lambda word: self._packed(self.encode_run(SPACE + word)))
+        self.spines = Memo(self._spine, 40_000)
+        self.pairs = Memo(self._compatible, 200_000)
+        self.words = Memo(lambda word: self._packed(self.encode_run(SPACE + word)), 200_000)
         self.runs = {len(p) for p in vocabulary.ids if not p.strip(SPACE)}
 
     def _spine(self, key: tuple[int, int]) -> list[tuple[str, int]]:
@@ -150,6 +150,13 @@ def _encoder(vocabulary: PieceVocabulary, key: int) -> PieceEncoder:
     return _workers[key]
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller pieces, so that only a few texts are held in several forms at once."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.slice(k, rows)
+
+
 def with_piece_ids(df: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text", out_col: str = "ids") -> DataFrame:
     """``df`` with the ids of each whole text in place of the text; a null or empty text has an empty array."""
     key = hash(tuple(vocabulary.texts))
@@ -158,7 +165,7 @@ def with_piece_ids(df: DataFrame, vocabulary: PieceVocabulary, text_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(shared.value, key).encode
-        for batch in batches:
+        for batch in _parts(batches):
             found = [encode(text.as_py() or "") for text in batch.column(text_col)]
             offsets = np.zeros(len(found) + 1, np.int32)
             np.cumsum([len(x) // 4 for x in found], out=offsets[1:])
@@ -185,18 +192,17 @@ def with_decoded_text(df: DataFrame, vocabulary: PieceVocabulary, ids_col: str =
         sizes = np.array([len(p) for p in parts], np.int64)
         begins, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(parts), np.uint8)
         spaced = np.array([p[:1] == b" " for p in parts])
-        for batch in batches:
+        for batch in _parts(batches):
             texts: list[str] = []
-            for row in range(0, len(batch), 256):
-                lists = batch.column(ids_col).slice(row, 256)
-                ids, counts = lists.flatten().to_numpy(), np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)
-                length = sizes[ids]
-                ends = np.cumsum(length)
-                joined = pool[np.repeat(begins[ids] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
-                bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-                first = np.cumsum(counts) - counts
-                for a, b, at, n in zip(bounds[:-1], bounds[1:], first, counts):
-                    texts.append(joined[a + bool(n and spaced[ids[at]]) : b].decode("utf-8", "each_byte"))
+            lists = batch.column(ids_col)
+            ids, counts = lists.flatten().to_numpy(), np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)
+            length = sizes[ids]
+            ends = np.cumsum(length)
+            joined = pool[np.repeat(begins[ids] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+            bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+            first = np.cumsum(counts) - counts
+            for a, b, at, n in zip(bounds[:-1], bounds[1:], first, counts):
+                texts.append(joined[a + bool(n and spaced[ids[at]]) : b].decode("utf-8", "each_byte"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out_col])
 
     return df.mapInArrow(run, T.StructType([*df.schema, T.StructField(out_col, T.StringType())]))

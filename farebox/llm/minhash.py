@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -22,6 +22,8 @@ from farebox.llm.text_hashing import blocks, mix, shingle_sets
 
 HALVES = 8
 VALUES_PER_HALF = 2
+# 64-bit words of the bitmap that tells two shingle sets apart before their texts are compared.
+MARK_WORDS = 24
 _SEEDS = mix(np.arange(1, 2 * HALVES * VALUES_PER_HALF + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -89,23 +91,20 @@ def _compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
     return stored(joined.mapInArrow(_overlaps(shingle_words), "a long, b long, common long, either long"), "compared")
 
 
-def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """For each shingle set, how many of its shingles (``own``) no other set of the table has; sets without any are left out."""
+def _with_marks(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingle sets of a table, each as a bitmap (columns m0, m1, ...) of the cells that its shingles fall in."""
+    names = [f"m{k}" for k in range(MARK_WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in blocks(batch.column("text")):
-                sets = shingle_sets(data, offsets, shingle_words)
-                owner = np.repeat(batch.column("shingle_set").slice(a, b - a).to_numpy(), [len(x) for x in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owner)], ["shingle", "shingle_set"])
-
-    spread = texts.select("text", "shingle_set").mapInArrow(run, "shingle long, shingle_set long")
-    alone = spread.groupBy("shingle").agg(F.count("*").alias("n"), F.min("shingle_set").alias("shingle_set")).where("n = 1")
-    return alone.groupBy("shingle_set").agg(F.count("*").alias("own"))
-
+                cells = np.zeros((b - a, 64 * MARK_WORDS), np.uint8)
+                for row, own in zip(cells, shingle_sets(data, offsets, shingle_words)):
+                    row[(own % np.uint64(len(row))).astype(np.int64)] = 1
+                words = np.packbits(cells, axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("shingle_set").slice(a, b - a), *(pa.array(words[:, k]) for k in range(MARK_WORDS))], ["shingle_set", *names])
 
-def _table_key() -> Column:
-    return F.xxhash64("i", "first", "j", "second").alias("key")
+    return texts.select("text", "shingle_set").mapInArrow(run, "shingle_set long, " + ", ".join(f"{name} long" for name in names))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -134,7 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = (
         nodes.select("shingle_set", "n_shingles", F.posexplode(F.slice("halves", 1, HALVES)).alias("i", "first"), F.slice("halves", HALVES + 1, HALVES).alias("rest"))
         .select("shingle_set", "n_shingles", "i", "first", F.posexplode("rest").alias("j", "second"))
-        .select(_table_key(), "shingle_set", "n_shingles")
+        .select(F.xxhash64("i", "first", "j", "second").alias("key"), "shingle_set", "n_shingles", F.col("i").cast("byte").alias("i"), F.col("j").cast("byte").alias("j"))
     )
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(shared, "key"), "members")
@@ -151,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared = _compared(pairs, texts, shingle_words)
     links = compared.where(similar)
     roots = connected_components(links)
-    more = _compared(_open_pairs(buckets, roots, compared, texts, shingle_words, percent), texts, shingle_words).where(similar)
+    more = _compared(_open_pairs(buckets, roots, compared, nodes, texts, shingle_words, percent), texts, shingle_words).where(similar)
     if more.limit(1).count():
         roots = connected_components(links.unionByName(more))
     placed = signed.select("id", "text_hash", "n_shingles", "shingle_set").join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
@@ -163,29 +162,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return joined.select("id", "text_hash", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"), first.alias("first_of_component"))
 
 
-def _open_pairs(buckets: DataFrame, roots: DataFrame, compared: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _open_pairs(buckets: DataFrame, roots: DataFrame, compared: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs of one bucket that are in different components and can still be similar enough.
 
     Two bounds hold for every pair, so none that reaches the similarity is left out.
     One minus the similarity is a distance: the distances of two sets from the
-    bucket's pivot differ by no more than their own. And a shingle that no other
-    set has is in the union, but never in the intersection.
+    bucket's pivot differ by no more than their own. And each cell that only one of
+    two sets has a shingle in stands for a shingle that the other lacks; sets of
+    m and n shingles that differ in d have a similarity of (m + n - d) / (m + n + d).
+    As the bounds hold in every table, a pair is looked at in the first that it shares.
     """
     placed = buckets.where("shingle_set <> pivot").join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").withColumn("root", F.coalesce("root", "shingle_set"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     known = compared.select(F.col("a").alias("shingle_set"), F.col("b").alias("pivot"), (F.col("common") / F.col("either")).alias("near"))
     rest = stored(placed.join(mixed, "key").join(known, ["shingle_set", "pivot"]), "open")
-    own = _own_shingles(texts.join(rest.select("shingle_set").distinct(), "shingle_set"), shingle_words)
-    rest = rest.join(own, "shingle_set", "left").select("key", "shingle_set", "root", "near", F.coalesce("own", F.lit(0)).alias("own"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("others"))
+    marks = _with_marks(texts.join(rest.select("shingle_set").distinct(), "shingle_set"), shingle_words)
+    rest = rest.join(marks, "shingle_set").join(nodes.select("shingle_set", "halves"), "shingle_set")
+    # Two sets that share one of these half keys also meet in an earlier table.
+    rest = rest.withColumn("before", F.concat(F.slice("halves", F.lit(1), F.col("i").cast("int")), F.slice("halves", F.lit(HALVES + 1), F.col("j").cast("int")))).drop("halves", "i", "j")
     a, b = rest.alias("x"), rest.alias("y")
-    most = F.least("x.others", "y.others")
+    differ = sum((F.bit_count(F.col(f"x.m{k}").bitwiseXOR(F.col(f"y.m{k}"))) for k in range(MARK_WORDS)), F.lit(0))
     close = (
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.root") < F.col("y.root"))
         & (100 * F.abs(F.col("x.near") - F.col("y.near")) <= 100 - percent + 1e-6)
-        & (100 * most >= percent * (most + F.col("x.own") + F.col("y.own")))
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+        & ~F.arrays_overlap("x.before", "y.before")
     )
-    return a.join(b, close).select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b")).distinct()
+    return a.join(b, close).select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -425,6 +425,22 @@ def loglog_regression(sample: DataFrame, pairs: Sequence[tuple[str, str]] = LOGL
     )
 
 
+def loglog_fit_lines(sample: DataFrame, pairs: Sequence[tuple[str, str]] = LOGLOG_PAIRS, points: int = 100) -> DataFrame:
+    """Each fitted line of ``loglog_regression`` as evenly spaced points over the range of ln(1 + x).
+
+    A pair whose x is constant has no line and no rows.
+    """
+    names = sorted({x for x, _ in pairs})
+    logs = {x: ln1p(F.coalesce(F.col(x).cast("double"), F.lit(0.0))) for x in names}
+    ends = sample.agg(*(F.struct(F.min(u).alias("lo"), F.max(u).alias("hi")).alias(x) for x, u in logs.items()))
+    ranges = ends.select(F.explode(F.array(*(F.struct(F.lit(x).alias("x_feature"), F.col(x).alias("ends")) for x in names))).alias("e"))
+    fits = loglog_regression(sample, pairs).select("x_feature", "y_feature", "slope", "intercept")
+    lines = fits.join(ranges.select("e.x_feature", "e.ends.lo", "e.ends.hi"), "x_feature").where("lo < hi")
+    drawn = lines.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    drawn = drawn.withColumn("u", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
+    return drawn.select("x_feature", "y_feature", "point", "u", (F.col("intercept") + F.col("slope") * F.col("u")).alias("v"))
+
+
 def gram_sums(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row: n, the column sums and every sum of products over complete rows."""
     complete = df.dropna(subset=list(features))

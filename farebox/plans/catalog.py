@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import calendar as cal
-from farebox.operators import cleaning, customers, encoding, journeys, ordering, profiling, reports, repurchase, segmentation, stats
+from farebox.operators import cleaning, customers, drift, encoding, journeys, ordering, profiling, reports, repurchase, segmentation, stats
 from farebox.plans import jobs
 from farebox.plans.layers import Layers, add_hour_bands, add_route_labels
 from farebox.plans.layers import route_popularity as add_popularity
@@ -353,6 +353,11 @@ def loglog_regression(spark: SparkSession, folder: str) -> DataFrame:
     return stats.loglog_regression(sample)
 
 
+def loglog_fit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    return stats.loglog_fit_lines(ordering.seeded_sample(ly.gold()).join(ly.gold(), "customer_id"))
+
+
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_feature_quantiles(layers(spark, folder).gold())
 
@@ -504,3 +509,7 @@ def route_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.cohort_retention(layers(spark, folder).train())
+
+
+def split_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.split_drift(layers(spark, folder).silver())

@@ -10,10 +10,10 @@ joined without a further shuffle of purchases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import MONEY, ln1p, money_mean, money_total, round_half_even
+from farebox.functions.columns import MONEY, REGIME_AFTER, REGIME_BEFORE, REGIME_DURING, ln1p, money_mean, money_total, round_half_even
 from farebox.operators.quantiles import exact_quantiles
 
 # Mean purchase interval given to a customer with a single train row.
@@ -78,6 +78,16 @@ CLUSTER_FEATURES = [f"{c}_log" for c in LOG_FEATURES] + PLAIN_FEATURES
 PRUNED_FEATURES = ["gmv_mean", "tickets_total", "carriers", "pre_holiday_purchases", "round_trips", "is_repeat"]
 
 
+def _modal_regime() -> Column:
+    """The most frequent regime, the first in text order on a tie: one count per regime, no buffer of values."""
+    regimes = sorted([REGIME_BEFORE, REGIME_DURING, REGIME_AFTER])
+    most = F.greatest(*[F.count_if(F.col("regime") == r) for r in regimes])
+    modal = F.when(most == 0, F.lit("N/A"))
+    for r in regimes:
+        modal = modal.when(F.count_if(F.col("regime") == r) == most, F.lit(r))
+    return modal
+
+
 def _main_aggregate(train: DataFrame) -> DataFrame:
     month = F.col("month")
     return train.groupBy("customer_id").agg(
@@ -92,7 +102,7 @@ def _main_aggregate(train: DataFrame) -> DataFrame:
         F.sum("mirrored_route").cast("bigint").alias("round_trips"),
         F.avg("is_weekend").alias("weekend_share"),
         F.avg("route_popularity").alias("route_popularity_mean"),
-        F.coalesce(F.mode("regime", True), F.lit("N/A")).alias("modal_regime"),
+        _modal_regime().alias("modal_regime"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(month.isin(*PEAK_MONTHS)).alias("_peak_rows"),
         F.count_if(month.isin(*VACATION_MONTHS)).alias("_vacation_rows"),

@@ -80,11 +80,17 @@ def duplicate_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def duplicate_rows(raw: DataFrame) -> DataFrame:
+def duplicate_rows(raw: DataFrame, key: str = "order_id") -> DataFrame:
+    """Rows equal to an earlier row, over all columns and over those without the landing time.
+
+    Equal rows share ``key``, so one shuffle by it serves both counts.
+    """
     business = [c for c in raw.columns if c != "loaded_at"]
-    a = duplicate_count(raw, raw.columns).select(F.lit("all_columns").alias("scope"), "rows", "duplicates")
-    b = duplicate_count(raw, business).select(F.lit("business_columns").alias("scope"), "rows", "duplicates")
-    return a.unionByName(b)
+    distinct = raw.repartition(key).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
+    versions = distinct.groupBy(*business).agg(F.sum("_c").alias("_rows"), F.sum(F.col("_c") - 1).alias("_copies"))
+    total = versions.agg(F.sum("_rows").alias("rows"), F.sum("_copies").alias("all_columns"), F.sum(F.col("_rows") - 1).alias("business_columns"))
+    scopes = [F.struct(F.lit(s).alias("scope"), F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce(s, F.lit(0)).alias("duplicates")) for s in ("all_columns", "business_columns")]
+    return total.select(F.explode(F.array(*scopes)).alias("e")).select("e.*")
 
 
 def key_uniqueness(raw: DataFrame, dictionary: DataFrame, key: str = "order_id") -> DataFrame:
@@ -108,7 +114,7 @@ def key_uniqueness(raw: DataFrame, dictionary: DataFrame, key: str = "order_id")
 
 def order_version_conflicts(raw: DataFrame, business: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Booking codes delivered with at least two distinct versions of their business columns."""
-    versions = raw.groupBy(*business).agg(
+    versions = raw.repartition("order_id").groupBy(*business).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last")
     )
     per_key = versions.groupBy("order_id").agg(

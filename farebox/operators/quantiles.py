@@ -4,7 +4,7 @@
 values, like ``percentile``, but it never holds a group's values in an
 aggregation buffer: values are first counted per distinct value (partial
 aggregation), then sorted windows over value ranges accumulate the counts.
-Sorts spill to disk and a large group is spread over many ranges, so a group
+Sorts spill to disk and every group is spread over many ranges, so a group
 with billions of values still completes in parallel.
 """
 
@@ -16,37 +16,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Value buckets per group for the sorted pass; their bounds come from a sketch.
+# Value ranges per group for the sorted pass; their bounds come from a sketch.
 SORT_BUCKETS = 256
-# Groups with more distinct values than this are sorted in value ranges.
-SPLIT_ABOVE = 2_000_000
 
 
-def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], buckets: int = SORT_BUCKETS
-) -> DataFrame:
-    """One row per group with ``n`` (non-null count) and ``q0..q{k-1}`` for ``probs``.
+def running_counts(df: DataFrame, groups: Sequence[str], value: str, buckets: int = SORT_BUCKETS) -> DataFrame:
+    """Per group and distinct value ``_v``: its count ``_c``, the rows up to it ``_cum`` and all rows ``_n``.
 
-    NULL and NaN values are skipped; a group without values has no row.
-    Running counts are two-level when a group has more than ``SPLIT_ABOVE``
-    distinct values: approximate quantiles of each group cut its values into
-    ``buckets`` ranges (a value's bucket is the number of cuts at or below it,
-    so buckets follow the value order), each range is sorted on its own, and
-    range totals give the offsets. Smaller groups are one sorted range each.
-    The answer is exact; the sketch only decides how the work is spread.
+    NULL and NaN values are skipped. Approximate quantiles of each group's
+    distinct values cut them into ``buckets`` ranges (a value's range is the
+    number of cuts at or below it, so ranges follow the value order), each range
+    is sorted on its own, and range totals give the offsets. The counts are
+    exact; the sketch only decides how the work is spread.
     """
     groups = list(groups)
-    v = F.col(value)
-    vals = df.select(*groups, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest > SPLIT_ABOVE:
-        cuts = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(*groups).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds"))
-        keyed = counts.join(bounds, groups) if groups else counts.crossJoin(bounds)
-        keyed = keyed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b <= F.col("_v")))).drop("_bounds")
-    else:
-        keyed = counts.withColumn("_b", F.lit(0))
+    cuts = [i / buckets for i in range(1, buckets)]
+    # One row per group of a report, such as a feature.
+    bounds = F.broadcast(counts.groupBy(*groups).agg(F.percentile_approx("_v", cuts, 10 * buckets).alias("_bounds")))
+    keyed = counts.join(bounds, groups).withColumn("_b", F.size(F.filter("_bounds", lambda b: b <= F.col("_v")))).drop("_bounds")
     inner = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed.withColumn("_run", F.sum("_c").over(inner))
     totals = keyed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_t"))
@@ -58,7 +47,18 @@ def exact_quantiles(
         F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
         F.sum("_t").over(Window.partitionBy(*groups)).alias("_n"),
     )
-    cum = local.join(offsets, [*groups, "_b"]).withColumn("_cum", F.col("_off") + F.col("_run"))
+    return local.join(F.broadcast(offsets), [*groups, "_b"]).select(*groups, "_v", "_c", (F.col("_off") + F.col("_run")).alias("_cum"), "_n")
+
+
+def exact_quantiles(
+    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], buckets: int = SORT_BUCKETS
+) -> DataFrame:
+    """One row per group with ``n`` (non-null count) and ``q0..q{k-1}`` for ``probs``.
+
+    NULL and NaN values are skipped; a group without values has no row.
+    """
+    groups = list(groups)
+    cum = running_counts(df, groups, value, buckets)
     first_rank = F.col("_cum") - F.col("_c")
     last_rank = F.col("_cum") - 1
     aggs = [F.max("_n").alias("n")]

@@ -1,8 +1,8 @@
 """Statistical diagnostics of the numeric customer features.
 
 Features are reshaped to a long ``(feature, value)`` table so that one grouped
-aggregate serves every feature. Pairwise statistics expand each row into one
-entry per feature pair and reduce them with one grouped aggregate. Only
+aggregate serves every feature. For pairwise statistics every task reduces its
+rows to one row of sums per feature pair. Only
 feature-sized results (a 17 x 17 Gram matrix, one row per pair) are handled
 as summaries.
 """
@@ -10,16 +10,17 @@ as summaries.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import ln1p, round_half_even
+from farebox.functions.columns import ln1p, nan_to_null, round_half_even
 from farebox.functions.distributions import corr_p
 from farebox.operators.customers import NUMERIC_FEATURES
-from farebox.operators.quantiles import approx_quantiles, exact_quantiles
+from farebox.operators.quantiles import approx_quantiles, exact_quantiles, running_counts
 
 HISTOGRAM_BINS = 50
 DENSITY_POINTS = 200
@@ -233,31 +234,66 @@ def iqr_outlier_report(customers: DataFrame, features: Sequence[str] = NUMERIC_F
     return _rank(out, [F.desc("pct"), F.asc("feature")]).select("rank", "feature", "n_outliers", "pct", "lower", "upper", "max")
 
 
-def _pair_stats(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per pair: n, sample covariance and deviations over the rows where both values are present.
+SUM_NAMES = ["n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"]
 
-    Each row is expanded into one entry per pair (a fixed number of entries
-    per row), and one grouped aggregate with map-side combining reduces them.
+
+def _pair_sums(left: list[int], right: list[int], shift: np.ndarray):
+    """Reduce a partition of feature rows to one row of sums per pair of columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(shift), len(shift)))
+        low, high = np.full(sums.shape[1:], np.inf), np.full(sums.shape[1:], -np.inf)
+        for batch in batches:
+            values = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            here = ~np.isnan(values)
+            moved = np.where(here, values - shift[:, None], 0.0)
+            weight = here.astype(float)
+            sums += np.stack([weight @ weight.T, moved @ weight.T, (moved * moved) @ weight.T, moved @ moved.T])
+            # Columns that miss the same rows restrict the others in the same way.
+            patterns, which = np.unique(here, axis=0, return_inverse=True)
+            for k, rows in enumerate(patterns):
+                both, same = here & rows, which.ravel() == k
+                low[:, same] = np.minimum(low[:, same], np.where(both, values, np.inf).min(1, initial=np.inf)[:, None])
+                high[:, same] = np.maximum(high[:, same], np.where(both, values, -np.inf).max(1, initial=-np.inf)[:, None])
+        n, x, xx, xy = (m[left, right] for m in sums)
+        y, yy = sums[1][right, left], sums[2][right, left]
+        ends = [low[left, right], high[left, right], low[right, left], high[right, left]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(left), dtype=np.int32)), *map(pa.array, [n, x, y, xx, yy, xy, *ends])], ["pair", *SUM_NAMES])
+
+    return run
+
+
+def _pair_stats(df: DataFrame, pairs: Sequence[tuple[str, str]], names: Sequence[tuple[str, str]] | None = None, centre: float | None = None) -> DataFrame:
+    """Per pair: n, sample covariance and deviations over the rows where both values are present (NaN is missing).
+
+    Every task reduces its rows to one row of sums per pair, whatever their
+    number. Values are shifted by ``centre``, by default each column's mean, so
+    that no digits are lost in the squares. ``names`` are the names to report.
     """
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        entries.append(
-            F.struct(
-                F.lit(i).alias("pair"),
-                F.when(both, F.col(a).cast("double")).alias("x"),
-                F.when(both, F.col(b).cast("double")).alias("y"),
-            )
-        )
-    rows = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("x").isNotNull())
-    stats = rows.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"),
+    cols = sorted({c for p in pairs for c in p})
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    shift = [centre] * len(cols) if centre is not None else values.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    left, right = ([cols.index(p[side]) for p in pairs] for side in (0, 1))
+    sums = values.mapInArrow(_pair_sums(left, right, np.array([m or 0.0 for m in shift])), "pair int, " + ", ".join(f"{c} double" for c in SUM_NAMES))
+    total = sums.groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in SUM_NAMES[:6]],
+        *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in SUM_NAMES[6:]],
+    )
+    n = F.col("n")
+
+    def deviation(side: str) -> F.Column:
+        spread = F.greatest(F.lit(0.0), F.col(side * 2) - F.try_divide(F.col(side) * F.col(side), n))
+        return F.when(F.col(f"{side}_low") < F.col(f"{side}_high"), F.sqrt(F.try_divide(spread, n - 1))).otherwise(F.lit(0.0))
+
+    stats = total.select(
+        "pair",
+        n.cast("bigint").alias("n"),
+        F.try_divide(F.col("xy") - F.try_divide(F.col("x") * F.col("y"), n), n - 1).alias("cov"),
+        deviation("x").alias("sx"),
+        deviation("y").alias("sy"),
     )
-    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, feature_a string, feature_b string")
-    out = names.join(F.broadcast(stats), "pair", "left")
+    table = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(names or pairs)], "pair int, feature_a string, feature_b string")
+    out = table.join(F.broadcast(stats), "pair", "left")
     return out.select("feature_a", "feature_b", F.coalesce("n", F.lit(0)).alias("n"), "cov", "sx", "sy")
 
 
@@ -285,17 +321,24 @@ def pearson_matrix(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) ->
     return _mirror(stats, "r")
 
 
-def average_ranks(long: DataFrame, keys: Sequence[str], value: str = "value", name: str = "rank") -> DataFrame:
-    """Average rank (1 = smallest, ties share the mean rank) of ``value`` within ``keys``.
+# A value is hot if it holds at least this share of its column; at most 1 / HOT_VALUE values of a column can.
+HOT_VALUE = 0.001
+
+
+def with_average_ranks(long: DataFrame, column: str, value: str, name: str) -> DataFrame:
+    """Add the average rank (1 = smallest, ties share the mean rank) of ``value`` among the rows of its ``column``.
 
-    Computed from per-value counts and a running sum, so equal values are
-    collapsed before the sort.
+    Ranks are found per distinct value. Hot values take theirs from a bounded
+    broadcast, so that no task of the join for the others receives a hot key.
     """
-    keys = list(keys)
-    counts = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w))
-    return cum.select(*keys, value, (F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias(name))
+    counts = running_counts(long, [column], value)
+    ranks = counts.select(
+        column, F.col("_v").alias(value), (F.col("_cum") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias(name), (F.col("_c") >= F.lit(HOT_VALUE) * F.col("_n")).alias("_hot")
+    )
+    hot = F.broadcast(ranks.where("_hot").drop("_hot"))
+    cold = ranks.where("not _hot").drop("_hot")
+    rest = long.join(hot.drop(name), [column, value], "left_anti")
+    return long.join(hot, [column, value]).unionByName(rest.join(cold, [column, value]))
 
 
 def _rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str) -> DataFrame:
@@ -307,7 +350,7 @@ def _rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str)
     entity and the pairs are aggregated from there, without re-ranking per pair.
     """
     cols = sorted({c for p in pairs for c in p})
-    null_row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    null_row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols], F.count(F.lit(1)).alias("_rows")).first()
     nullable = sorted(c for c in cols if null_row[c] > 0)
     # Columns with exactly the same missing rows restrict a pair the same way:
     # equal null counts and a full overlap prove the sets equal.
@@ -335,23 +378,10 @@ def _rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str)
             present = present & F.col(other).isNotNull()
         entries.append(F.struct(F.lit(k).alias("rk"), F.when(present, F.col(c).cast("double")).alias("v")))
     long = df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.*").where(F.col("v").isNotNull())
-    ranks = average_ranks(long, ["rk"], "v", "r")
-    ranked = long.join(ranks, ["rk", "v"])
+    ranked = with_average_ranks(long, "rk", "v", "r")
     wide = ranked.groupBy(key).pivot("rk", list(range(len(rank_keys)))).agg(F.first("r"))
-    cells = [
-        F.struct(F.lit(i).alias("pair"), F.col(str(ka)).alias("x"), F.col(str(kb)).alias("y"))
-        for i, (ka, kb) in enumerate(pair_keys)
-    ]
-    rows = wide.select(F.explode(F.array(*cells)).alias("e")).select("e.*")
-    rows = rows.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = rows.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"),
-    )
-    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, feature_a string, feature_b string")
-    return names.join(F.broadcast(stats), "pair", "left").withColumn("n", F.coalesce("n", F.lit(0))).withColumn("rho", _guarded_r())
+    stats = _pair_stats(wide, [(str(ka), str(kb)) for ka, kb in pair_keys], pairs, centre=(null_row["_rows"] + 1) / 2)
+    return stats.withColumn("rho", _guarded_r())
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, key: str = "customer_id") -> DataFrame:

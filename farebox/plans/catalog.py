@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import calendar as cal
-from farebox.operators import cleaning, customers, drift, encoding, journeys, ordering, profiling, reports, repurchase, segmentation, stats
+from farebox.operators import bookings, cleaning, customers, drift, encoding, journeys, ordering, profiling, reports, repurchase, segmentation, stats
 from farebox.plans import jobs
 from farebox.plans.layers import Layers, add_hour_bands, add_route_labels
 from farebox.plans.layers import route_popularity as add_popularity
@@ -465,8 +465,12 @@ def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return repurchase.classification_metrics(jobs.Repurchase(spark, folder).eval_scores())
 
 
+def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.score_distribution(jobs.Repurchase(spark, folder).eval_scores())
+
+
 def compare_strategies(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.Repurchase(spark, folder).comparison()[0]
+    return jobs.compare_strategies(spark, folder)
 
 
 def repurchase_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,3 +517,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.split_drift(layers(spark, folder).silver())
+
+
+def booking_history(spark: SparkSession, folder: str) -> DataFrame:
+    return bookings.booking_history(layers(spark, folder).raw())
+
+
+def net_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.net_revenue_job(spark, folder)

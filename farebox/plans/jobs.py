@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, customers, repurchase, segmentation
+from farebox.operators import bookings, cleaning, customers, repurchase, segmentation
 from farebox.plans.layers import Layers
 from farebox.plans.workspace import new_folder
 from farebox.sources import current_state, dictionary_json, uploads
@@ -22,26 +22,22 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def silver_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Decode, clean, enrich and split purchases; publish silver, splits, dictionaries and the audit."""
+    """Decode, clean, enrich and split purchases; publish silver (stored by split), dictionaries and the audit."""
     ly = Layers(spark, folder)
     out = _out(spark, out, "silver_build")
     dictionary_json.save(ly.dictionary(), f"{out}/dictionaries")
     cleaning.cleaning_audit(ly.flagged()).write.mode("overwrite").parquet(f"{out}/cleaning_audit")
-    silver = ly.silver()
-    silver.write.mode("overwrite").parquet(f"{out}/silver")
-    silver.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
-    return spark.read.parquet(f"{out}/silver")
+    return ly.silver(f"{out}/silver")
 
 
 def gold_customer_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the customer table, the train split with route popularity and the cluster input."""
     ly = Layers(spark, folder)
     out = _out(spark, out, "gold_build")
-    ly.train().write.mode("overwrite").parquet(f"{out}/train")
-    gold = ly.gold()
-    gold.write.mode("overwrite").parquet(f"{out}/customers")
-    customers.cluster_features(gold).write.mode("overwrite").parquet(f"{out}/cluster_input")
-    return spark.read.parquet(f"{out}/customers")
+    ly.train(f"{out}/train")
+    gold = ly.gold(f"{out}/customers")
+    Segments(spark, folder).features(f"{out}/cluster_input")
+    return gold
 
 
 class Segments:
@@ -50,8 +46,8 @@ class Segments:
     def __init__(self, spark: SparkSession, folder: str):
         self.ly = Layers(spark, folder)
 
-    def features(self) -> DataFrame:
-        return self.ly.ws.layer("cluster_features", lambda: customers.cluster_features(self.ly.gold()))
+    def features(self, path: str | None = None) -> DataFrame:
+        return self.ly.ws.layer("cluster_features", lambda: customers.cluster_features(self.ly.gold()), path)
 
     def scaled(self) -> DataFrame:
         return self.ly.ws.layer("scaled", lambda: segmentation.standardize(self.features()))
@@ -144,19 +140,41 @@ class Repurchase:
         return self.strategy(strategy)[2]
 
 
+def compare_strategies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Metrics of each strategy's best model, which is saved under ``out``."""
+    table, models, _ = Repurchase(spark, folder).comparison()
+    save_models(models, _out(spark, out, "strategies"))
+    return table
+
+
+def save_models(models: dict, out: str) -> None:
+    for name, model in models.items():
+        model.write().overwrite().save(f"{out}/models/{name}")
+
+
 def repurchase_model_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Label, build features, search and evaluate each strategy; keep models, scores and metrics."""
     rp = Repurchase(spark, folder)
     out = _out(spark, out, "repurchase")
     table, models, scores = rp.comparison()
-    for name, model in models.items():
-        model.write().overwrite().save(f"{out}/models/{name}")
+    save_models(models, out)
     for name, s in scores.items():
         s.write.mode("overwrite").parquet(f"{out}/scores/{name}")
     table.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
 
+def net_revenue_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Revenue per route and carrier after refunds; refunds that match no valid sale go to a side table."""
+    ly = Layers(spark, folder)
+    out = _out(spark, out, "net_revenue")
+    sold = ly.ws.layer("valid_bookings", lambda: bookings.valid_bookings(ly.raw(), ly.dictionary()))
+    refunds = ly.ws.layer("checked_refunds", lambda: bookings.checked_refunds(ly.table("refunds"), sold))
+    refunds.where("not valid").write.mode("overwrite").parquet(f"{out}/refunds_set_aside")
+    bookings.net_revenue(sold, refunds).write.mode("overwrite").parquet(f"{out}/net_revenue")
+    return spark.read.parquet(f"{out}/net_revenue")
+
+
 # Bronze maintenance ------------------------------------------------------------
 
 

@@ -141,22 +141,25 @@ class Layers:
     def clean(self) -> DataFrame:
         return self.flagged().where(F.col("reject_reason").isNull()).drop("reject_reason")
 
-    def silver(self) -> DataFrame:
-        return self.ws.layer(
-            "silver", lambda: enrich(self.clean(), self.table("holidays"), self.test_size, self.val_size)
-        )
+    def silver(self, path: str | None = None) -> DataFrame:
+        """Enriched clean rows, stored by split, so that a reader of one split scans only its files."""
+
+        def build():
+            return enrich(self.clean(), self.table("holidays"), self.test_size, self.val_size)
+
+        return self.ws.layer("silver", build, path, partition_by="split")
 
     def split(self, name: str) -> DataFrame:
         return self.silver().where(F.col("split") == F.lit(name))
 
-    def train(self) -> DataFrame:
+    def train(self, path: str | None = None) -> DataFrame:
         """Train rows of silver with ``route_popularity``."""
 
         def build():
             train = self.split("train")
             return route_popularity(train, train)
 
-        return self.ws.layer("train", build)
+        return self.ws.layer("train", build, path)
 
     def cutoff(self) -> DataFrame:
         """One row: the largest train purchase date."""
@@ -165,7 +168,7 @@ class Layers:
     def report_calendar(self) -> DataFrame:
         return cal.holiday_calendar(self.table("holidays"), years=cal.REPORT_YEARS)
 
-    def gold(self) -> DataFrame:
+    def gold(self, path: str | None = None) -> DataFrame:
         from farebox.operators import customers
 
-        return self.ws.layer("gold", lambda: customers.customer_table(self.train(), self.cutoff()))
+        return self.ws.layer("gold", lambda: customers.customer_table(self.train(), self.cutoff()), path)

@@ -41,7 +41,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
 class Workspace:
     """Materialised layers of one source folder, built once per session and reused."""
 
-    _cache: dict[tuple, DataFrame] = {}
+    _cache: dict[tuple, object] = {}
+    _places: dict[tuple, str] = {}  # where the cached layers are stored
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None = None):
         """``source`` names the layers; ``folder`` holds the tables they are made from, by default that of this name."""
@@ -58,15 +59,26 @@ class Workspace:
         store = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path)))
 
-    def layer(self, name: str, build) -> DataFrame:
-        """The layer ``name``: read back if this session wrote it, else built by ``build()`` and written."""
+    def layer(self, name: str, build, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+        """The layer ``name``: read back if this session wrote it, else built by ``build()`` and written.
+
+        A ``path`` publishes the layer there. A layer that was not built yet is
+        written there only, and later readers take it from that place.
+        """
         key = self._key(name)
-        if key not in Workspace._cache:
-            df = build()
-            path = new_folder(self.spark, name.replace("/", "_"))
-            df.write.mode("overwrite").parquet(path)
-            Workspace._cache[key] = self.spark.read.parquet(path)
-        return Workspace._cache[key]
+        known = Workspace._cache.get(key)
+        if known and path in (None, Workspace._places[key]):
+            return known
+        df = known or build()
+        target = path or new_folder(self.spark, name.replace("/", "_"))
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+        for other in [k for k, place in Workspace._places.items() if place == target]:
+            del Workspace._cache[other], Workspace._places[other]  # its files were just replaced
+        written = self.spark.read.parquet(target)
+        if not known:
+            Workspace._cache[key], Workspace._places[key] = written, target
+        return written
 
     def value(self, name: str, build):
         """A small driver-side value (a model, a fitted parameter) built once per session."""

@@ -1,85 +1,50 @@
-"""A current-state table keyed by one column, upserted in place.
+"""A current-state table keyed by one column.
 
-The table is stored partitioned by a hash bucket of its key. An upsert reads
-only the buckets that the incoming rows touch, keeps the winning version per
-key, writes the result to a staging folder and then swaps exactly those
-buckets in with dynamic partition overwrite. Untouched buckets are never
-rewritten, and re-applying the same rows changes nothing.
+An upsert appends one version of each incoming key, so it writes as much as
+comes in and touches nothing that is stored. Readers see the winning version of
+each key; applying the same rows again changes nothing they see. ``compact``
+writes the winners into another root, for tables that have gathered many
+versions.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.uploads import _exists
-
-BUCKETS = 64
-
 
 class CurrentState:
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: str,
-        columns: Sequence[str],
-        precedence: Sequence[Column],
-        buckets: int = BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, root: str, key: str, columns: Sequence[str], precedence: Sequence[Column]):
         """``precedence``: columns whose largest value wins among versions of a key."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.columns = list(columns)
         self.precedence = list(precedence)
-        self.buckets = buckets
+        self._ranks = [f"_p{i}" for i in range(len(self.precedence))]
 
     @property
     def path(self) -> str:
-        return f"{self.root}/table"
+        return f"{self.root}/versions"
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        # The remaining columns break any tie left, so the kept version is the same on every run.
+        rest = [c for c in self.columns if c != self.key]
+        best = versions.groupBy(self.key).agg(F.max(F.struct(*self._ranks, *rest)).alias("_best"))
+        return best.select(self.key, "_best.*").select(*self.columns, *self._ranks)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns, *self._rank_columns())
+    def upsert(self, incoming: DataFrame) -> None:
+        versions = incoming.select(*self.columns, *[p.alias(r) for p, r in zip(self.precedence, self._ranks)])
+        self._winners(versions).write.mode("append").parquet(self.path)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
-
-    def _rank_columns(self) -> list[str]:
-        return [f"_p{i}" for i in range(len(self.precedence))]
-
-    def upsert(self, incoming: DataFrame) -> None:
-        ranks = self._rank_columns()
-        new = incoming.select(*self.columns, *[p.alias(r) for p, r in zip(self.precedence, ranks)])
-        new = new.withColumn("key_bucket", self._bucket())
-        if _exists(self.spark, self.path):
-            touched = new.select("key_bucket").distinct()
-            old = (
-                self.spark.read.parquet(self.path)
-                .join(F.broadcast(touched), "key_bucket", "left_semi")
-                .select(*self.columns, *ranks, "key_bucket")
-            )
-            candidates = old.unionByName(new)
-        else:
-            candidates = new
-        # The remaining columns break any tie left, so the kept version is the same on every run.
-        order = F.struct(*[F.col(r) for r in ranks], *[F.col(c) for c in self.columns if c != self.key])
-        winners = candidates.groupBy(self.key, "key_bucket").agg(
-            F.max_by(F.struct(*[F.col(c) for c in self.columns if c != self.key], *[F.col(r) for r in ranks]), order).alias("_w")
-        )
-        merged = winners.select(self.key, "_w.*", "key_bucket").select(*self.columns, *ranks, "key_bucket")
-        staging = f"{self.root}/staging-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key_bucket")
-            .parquet(self.path)
-        )
+        """One row per key: its winning version."""
+        return self._winners(self.spark.read.parquet(self.path)).select(*self.columns)
+
+    def compact(self, root: str) -> CurrentState:
+        """The same state under a new ``root``, holding one version per key."""
+        smaller = CurrentState(self.spark, root, self.key, self.columns, self.precedence)
+        self._winners(self.spark.read.parquet(self.path)).write.parquet(smaller.path)
+        return smaller

@@ -131,7 +131,7 @@ def run_customer_totals(
 
     The streaming aggregation emits the new totals of the contacts a batch
     touched (update mode); ``foreachBatch`` upserts them by ``customer_hash``
-    into the bucketed state table. A replayed batch writes the same values.
+    into the state table. A replayed batch writes the same values.
     """
     state = CurrentState(spark, f"{out}/customer_totals", "customer_hash", CUSTOMER_TOTAL_COLUMNS, [F.col("_batch")])
 

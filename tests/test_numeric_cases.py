@@ -196,13 +196,12 @@ def test_approx_quantiles_stay_within_rank_error(spark):
     assert out[0.25] <= out[0.5] <= out[0.75]
 
 
-def test_exact_quantiles_split_into_value_ranges_give_the_same_answer(spark, monkeypatch):
+def test_exact_quantiles_split_into_value_ranges_give_the_same_answer(spark):
     rng = np.random.default_rng(9)
     values = list(np.round(rng.exponential(5.0, 2000), 1))
     df = one_column(spark, values).withColumn("g", (F.col("x") > 3).cast("int"))
     probs = [0.1, 0.25, 0.5, 0.75, 0.99]
-    whole = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "x", probs).collect()}
-    monkeypatch.setattr(quantiles, "SPLIT_ABOVE", 10)
+    whole = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "x", probs, buckets=2).collect()}
     split = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "x", probs, buckets=16).collect()}
     pdf = np.array(values)
     for g in (0, 1):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 # Value ranges per group for the sorted pass; their bounds come from a sketch.
-SORT_BUCKETS = 256
+SORT_BUCKETS = 64
 
 
 def running_counts(df: DataFrame, groups: Sequence[str], value: str, buckets: int = SORT_BUCKETS) -> DataFrame:

@@ -31,7 +31,7 @@ ANCHOR = 32
 STRETCHES = 20_000
 
 _LAST = (1 << 63) - 1
-_RECORD = "gram long, id long, tag int, variant int, place long, later boolean"
+_RECORD = "gram long, id long, tag int, variant long, place long, later boolean"
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
@@ -94,7 +94,7 @@ def _records(span: int):
                 later[crowd] = np.any([x != x[head] for x in at], 0)
             gram = np.where(later, mix(ids[row].view(np.uint64) + place.view(np.uint64)), gram)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(ids[row]), pa.array(tags[row]), pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(place), pa.array(later)],
+                [pa.array(gram.view(np.int64)), pa.array(ids[row]), pa.array(tags[row]), pa.array(content.view(np.int64)), pa.array(place), pa.array(later)],
                 ["gram", "id", "tag", "variant", "place", "later"],
             )
 

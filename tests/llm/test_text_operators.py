@@ -78,6 +78,13 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs):
     assert {"root", "rank"} <= set(found.columns)
 
 
+def test_different_passages_with_nearly_equal_hashes_are_both_kept(spark):
+    """Two texts made up so that the 32-byte string their windows go by is the same and half of their 64-bit hashes agree."""
+    rest = " the quick brown fox jumps over the lazy dog while seven wizards mix a potion of jade and qua"
+    docs = spark.createDataFrame([(1, "0031883" + rest), (2, "0043484" + rest), (3, "0043484" + rest)], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in repeats.without_repeats(docs).collect()} == {1: 0, 2: 0, 3: 100}
+
+
 def test_earlier_matches_in_suffix_order():
     rows = np.frombuffer(b"aab" b"aaa" b"aab" b"\0\0\0" b"aab" b"\0\0\0", np.uint8).reshape(-1, 3)
     assert repeats.previous_matches(rows, np.array([5, 4, 2, 0, 9, 1])).tolist() == [True, False, False, False, True, True]

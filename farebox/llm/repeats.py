@@ -31,7 +31,7 @@ ANCHOR = 32
 STRETCHES = 20_000
 
 _LAST = (1 << 63) - 1
-_RECORD = "gram long, id long, tag int, variant long, place long, later boolean"
+_RECORD = "gram long, id long, tag long, variant long, place long, later boolean"
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
@@ -224,7 +224,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if not ANCHOR < span <= 255:
         raise ValueError(f"span must be over {ANCHOR} and at most 255")
-    tagged = docs.withColumns({"__id": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "__text": F.coalesce(F.col(text_col).cast("string"), F.lit(""))}).withColumn("__tag", F.hash("__text"))
+    tagged = docs.withColumns({"__id": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "__text": F.coalesce(F.col(text_col).cast("string"), F.lit(""))}).withColumn("__tag", F.xxhash64("__text"))
     texts = tagged.select(F.col("__id").alias("id"), F.col("__tag").alias("tag"), F.col("__text").alias("text"))
     records = texts.mapInArrow(_records(span), _RECORD)
     kind, anchor = Window.partitionBy("gram", "variant"), Window.partitionBy("gram")
@@ -240,9 +240,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = F.least(F.coalesce("parts", F.lit(1)), F.lit(span)).cast("long")
     shared = firsts.join(crowds, "gram", "left").withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     cut = F.substring(F.col("text").cast("binary"), (start + 1).cast("int"), (count + span).cast("int"))
-    snippets = shared.join(texts, ["id", "tag"]).select("gram", "part", "parts", "id", "tag", "place", cut.alias("bytes"))
+    once = texts.dropDuplicates(["id", "tag"])  # a repeated row is one document, not a copy of itself
+    snippets = shared.join(once, ["id", "tag"]).select("gram", "part", "parts", "id", "tag", "place", cut.alias("bytes"))
     ordered = snippets.repartition("gram", "part").sortWithinPartitions("gram", "part")
-    factors = ordered.mapInArrow(_factors(span), "id long, tag int, begin long, end long")
+    factors = ordered.mapInArrow(_factors(span), "id long, tag long, begin long, end long")
     spans = copies.unionByName(factors).groupBy("id", "tag").agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
     names = [c for c in docs.columns if c != text_col]
     joined = tagged.join(spans, (F.col("__id") == spans.id) & (F.col("__tag") == spans.tag), "left").select(*names, "__text", "__spans")

@@ -85,6 +85,14 @@ def test_different_passages_with_nearly_equal_hashes_are_both_kept(spark):
     assert {r["doc_id"]: r["n_removed"] for r in repeats.without_repeats(docs).collect()} == {1: 0, 2: 0, 3: 100}
 
 
+def test_a_repeated_row_is_no_copy_of_itself(spark):
+    r = random.Random(5)
+    passage, start, end = ("".join(r.choice("abcdefgh ") for _ in range(n)) for n in (600, 200, 200))
+    rows = [(1, passage), (1, passage), (2, start + passage[150:450] + end), (None, end), (None, end)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"] or 9, r["n_removed"]) for r in found) == [(1, 0), (1, 0), (2, 300), (9, 200), (9, 200)]
+
+
 def test_earlier_matches_in_suffix_order():
     rows = np.frombuffer(b"aab" b"aaa" b"aab" b"\0\0\0" b"aab" b"\0\0\0", np.uint8).reshape(-1, 3)
     assert repeats.previous_matches(rows, np.array([5, 4, 2, 0, 9, 1])).tolist() == [True, False, False, False, True, True]

@@ -1,15 +1,17 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted in Spark.
-
-Words are 48-bit hashes. Each batch of texts is reduced to its distinct word pairs
-before anything is shuffled; the pairs travel as packed arrays, one row for each batch
-and bucket. The finished model is a set of files of sorted hashes with counts, which
-every worker maps into memory and searches, so it may be larger than a worker's memory.
+"""An interpolated modified Kneser-Ney model of word sequences, counted in Spark.
+
+Words are 48-bit hashes. Each block of texts is reduced to its distinct sequences of
+``order`` words before anything is shuffled; they travel as packed arrays, one row for
+each block and bucket. Every shorter sequence is counted by the distinct words before
+it, which the next longer ones give. The finished model is a set of files of sorted
+hashes with counts, which every worker maps into memory and searches, so it may be
+larger than a worker's memory.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,20 +27,24 @@ _WORD = np.uint64((1 << 48) - 1)
 START, END = np.uint64(1), np.uint64(2)
 # Added to each count by the plain word model that scores are compared with.
 SMOOTHING = 0.1
-# A word's successors are spread over this many buckets, so that frequent words are nobody's whole work.
+# Words that a score takes into account: the word itself and those before it.
+ORDER = 3
+# Sequences around one word are spread over this many buckets, so that frequent words are nobody's whole work.
 SPREAD = 16
 
-_PAIR = np.dtype([("key", "<u8"), ("count", "<u4")])
-_ENTRY = np.dtype([("word", "<u8"), ("count", "<u4"), ("before", "<u4"), ("spare", "<f4")])
+# The fields of the model's tables for what was seen only once; of such entries a file has just the keys.
+_GRAM = (1,)  # count
+_CONTEXT = (1, 1, 0, 0)  # all that follows it, and how many successors were seen once, twice, more often
+_ENTRY = (1, 1, *_CONTEXT)  # a word's tokens, its distinct left words, and itself as a context
 
 
 class Model(NamedTuple):
-    """The files of pairs and words by bucket, and the totals that probabilities need."""
+    """The files of sequences, contexts and words by bucket, and the totals that probabilities need."""
 
-    pairs: list[list[str]]
+    grams: dict[int, list[list[str]]]  # by length
+    contexts: dict[int, list[list[str]]]  # by the length of the sequences that they begin, from 3
     words: list[list[str]]
-    discounts: tuple[float, float, float]
-    lower_discounts: tuple[float, float, float]
+    discounts: dict[int, tuple[float, float, float]]  # by length
     kinds: int  # distinct pairs
     lower_spare: float
     tokens: int
@@ -62,12 +68,29 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return before, tokens, begin
 
 
-def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each token after the ``order - 1`` tokens before it, where START fills up a row's beginning, and each row's first token."""
+    before, tokens, begin = _tokens(data, offsets)
+    words = [before, tokens]
+    while len(words) < order:
+        earlier = np.empty_like(tokens)
+        earlier[1:] = words[0][:-1]
+        earlier[begin[:-1]] = START
+        words.insert(0, earlier)
+    return words, begin
+
 
+def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    key = words[0]
+    for word in words[1:]:
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + word)
+    return key
 
-def _pair_bucket(before: np.ndarray, word: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(before + (word % np.uint64(SPREAD) << np.uint64(50))) % np.uint64(buckets)).astype(np.int64)
+
+def _bucket(words: Sequence[np.ndarray], buckets: int) -> np.ndarray:
+    """Of pairs by the left word, else by the inner words: all that follows a context of two or more words shares a bucket."""
+    inner, outer = (_keys(words[1:-1]), words[0]) if len(words) > 2 else words
+    return (mix(inner + (outer % np.uint64(SPREAD) << np.uint64(50))) % np.uint64(buckets)).astype(np.int64)
 
 
 def _word_bucket(word: np.ndarray, buckets: int) -> np.ndarray:
@@ -92,27 +115,81 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return ranked[begins], order[begins], *(np.add.reduceat(v[order], begins) if len(keys) else v for v in values)
 
 
-def _pair_counts(buckets: int) -> Callable:
-    """Distinct pairs of each batch: per bucket the left words, how many pairs each has, the right words and the counts."""
+def _packed(words: Sequence[np.ndarray], count: np.ndarray, times: np.ndarray, buckets: int) -> list[tuple]:
+    """A row for each bucket: the sequences word by word, their counts, how often they occur, and no files."""
+    bucket = _bucket(words, buckets)
+    order = np.lexsort((words[0], words[-2], bucket))
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = []
+    for k in np.flatnonzero(edges[1:] > edges[:-1]):
+        some = order[edges[k] : edges[k + 1]]
+        rows.append((int(k), b"".join(_narrow(w[some]) for w in words), count[some].astype("<u4").tobytes(), times[some].astype("<u4").tobytes(), None))
+    return rows
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "words", "counts", "times", "files"])
+
+
+def _unpacked(rows: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The distinct sequences of a bucket's rows with their keys, counts and occurrences, and the files that the rows name."""
+    words = np.concatenate([_wide(r["words"]).reshape(length, -1) for r in rows], 1)
+    count, times = (np.concatenate([np.frombuffer(r[c], "<u4") for r in rows]).astype(np.int64) for c in ("counts", "times"))
+    keys, at, count, times = _summed(_keys(words), count, times)
+    return words[:, at], keys, count, times, [f for r in rows for f in r["files"] or []]
+
+
+def _gram_counts(order: int, buckets: int) -> Callable:
+    """Distinct sequences of each block of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_tokens(data, offsets)[:2] for _, _, data, offsets in blocks(batch.column("text"))]
-            if not parts:
-                continue
-            before, word = (np.concatenate(x) for x in zip(*parts))
-            _, at, count = _summed(_pair_keys(before, word), np.ones(len(word), np.int64))
-            before, word = before[at], word[at]
-            bucket = _pair_bucket(before, word, buckets)
-            order = np.lexsort((before, bucket))
-            bucket, before, word, count = bucket[order], before[order], word[order], count[order]
-            edges = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = []
-            for k in np.flatnonzero(edges[1:] > edges[:-1]):
-                a, b = edges[k], edges[k + 1]
-                left, sizes = np.unique(before[a:b], return_counts=True)
-                rows.append((int(k), _narrow(left), sizes.astype("<u4").tobytes(), _narrow(word[a:b]), count[a:b].astype("<u4").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "left", "sizes", "right", "counts"])
+            for _, _, data, offsets in blocks(batch.column("text"), 16 << 20):
+                words, _ = _grams(data, offsets, order)
+                _, at, count = _summed(_keys(words), np.ones(len(words[0]), np.int64))
+                yield _as_batch(_packed([w[at] for w in words], count, count, buckets))
+
+    return run
+
+
+def _saved(folder: str, single: tuple[int, ...], keys: np.ndarray, *fields: np.ndarray) -> list[str]:
+    """Files of sorted keys and their fields: one of the keys alone where the fields are ``single``, one of the others."""
+    table = np.stack(fields)
+    alone = (table == np.array(single)[:, None]).all(0)
+    rest = table[:, ~alone]
+    width = np.min_scalar_type(rest.max(initial=0)).itemsize
+    paths = []
+    for suffix, parts in ((".0", [keys[alone]]), (f".{width}", [keys[~alone], rest.astype(f"<u{width}")])):
+        if len(parts[0]):
+            path, file = create(folder, suffix)
+            with file:
+                for part in parts:
+                    file.write(part.tobytes())
+            paths.append(path)
+    return paths
+
+
+def _successors(context: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct contexts, all that follows each, and how many successors were counted once, twice, more often."""
+    found, _, *sums = _summed(context, count, *(x.astype(np.int64) for x in (count == 1, count == 2, count > 2)))
+    return found, *sums
+
+
+def _told(length: int, bucket: int, count: np.ndarray, grams: list[str], contexts: list[str]) -> str:
+    return json.dumps([length, bucket, [int((count == k).sum()) for k in (1, 2, 3, 4)], grams, contexts])
+
+
+def _gram_files(folder: str, length: int, buckets: int) -> Callable:
+    """Writes a bucket's sequences and contexts, and gives the sequences without their first words, counted by these."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in _by_bucket(batches):
+            words, keys, count, times, files = _unpacked(rows, length)
+            contexts = _saved(folder, _CONTEXT, *_successors(_keys(words[:-1]), count))
+            files.append(_told(length, bucket, count, _saved(folder, _GRAM, keys, count), contexts))
+            _, at, kinds, times = _summed(_keys(words[1:]), np.ones(len(count), np.int64), times)
+            yield _as_batch([*_packed(words[1:, at], kinds, times, buckets), (bucket, b"", b"", b"", files)])
 
     return run
 
@@ -137,25 +214,13 @@ def _pair_files(folder: str, buckets: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _by_bucket(batches):
-            before = np.concatenate([np.repeat(_wide(r["left"]), np.frombuffer(r["sizes"], "<u4")) for r in rows])
-            word = np.concatenate([_wide(r["right"]) for r in rows])
-            count = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows]).astype(np.int64)
-            keys, at, count = _summed(_pair_keys(before, word), count)
-            table = np.empty(len(keys), _PAIR)
-            table["key"], table["count"] = keys, np.minimum(count, 2**32 - 1)
-            path, file = create(folder, ".pairs")
-            with file:
-                file.write(table.tobytes())
-            before, word = before[at], word[at]
-            # As a left word: pairs seen once, twice, more often. As a right word: its tokens and its distinct left words.
-            seen = [(count == 1).astype(np.int64), (count == 2).astype(np.int64), (count > 2).astype(np.int64)]
-            left, _, *times = _summed(before, *seen)
-            right, _, tokens, kinds = _summed(word, count, np.ones(len(word), np.int64))
-            frequency = [int((count == k).sum()) for k in (1, 2, 3, 4)]
-            own = np.concatenate([left, right])
+            (before, word), keys, count, times, files = _unpacked(rows, 2)
+            files.append(_told(2, bucket, count, _saved(folder, _GRAM, keys, count), []))
+            left, *follows = _successors(before, count)
+            right, _, tokens, kinds = _summed(word, times, np.ones(len(word), np.int64))
             none_left, none_right = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
-            columns = [np.concatenate([t, none_right]) for t in times] + [np.concatenate([none_left, x]) for x in (tokens, kinds)]
-            own, _, *columns = _summed(own, *columns)
+            columns = [np.concatenate([none_left, x]) for x in (tokens, kinds)] + [np.concatenate([x, none_right]) for x in follows]
+            own, _, *columns = _summed(np.concatenate([left, right]), *columns)
             to = _word_bucket(own, buckets)
             order = np.argsort(to, kind="stable")
             edges = np.searchsorted(to[order], np.arange(buckets + 1))
@@ -164,9 +229,9 @@ def _pair_files(folder: str, buckets: int) -> Callable:
                 some = order[edges[k] : edges[k + 1]]
                 if len(some) or not k:
                     stats = np.stack([c[some] for c in columns]).astype("<u4")
-                    out.append((k, bucket, path if not k else None, frequency if not k else None, _narrow(own[some]), stats.tobytes()))
-            types = [pa.int32(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["bucket", "source", "path", "frequency", "words", "stats"])
+                    out.append((k, None if k else files, _narrow(own[some]), stats.tobytes()))
+            types = [pa.int32(), pa.list_(pa.string()), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["bucket", "files", "words", "stats"])
 
     return run
 
@@ -180,103 +245,107 @@ def _discounts(n: list[int]) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.01), k - 0.01) for k, d in zip((1, 2, 3), found))
 
 
-def _word_files(folder: str, discounts: tuple[float, float, float]) -> Callable:
+def _word_files(folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _by_bucket(batches):
             words = np.concatenate([_wide(r["words"]) for r in rows])
-            stats = np.concatenate([np.frombuffer(r["stats"], "<u4").reshape(5, -1) for r in rows], 1).astype(np.int64)
-            words, _, once, twice, more, tokens, kinds = _summed(words, *stats)
-            table = np.empty(len(words), _ENTRY)
-            table["word"], table["count"], table["before"] = words, np.minimum(tokens, 2**32 - 1), kinds
-            table["spare"] = once * discounts[0] + twice * discounts[1] + more * discounts[2]
-            path, file = create(folder, ".words")
-            with file:
-                file.write(table.tobytes())
+            stats = np.concatenate([np.frombuffer(r["stats"], "<u4").reshape(len(_ENTRY), -1) for r in rows], 1).astype(np.int64)
+            words, _, *stats = _summed(words, *stats)
+            tokens, kinds = stats[:2]
             frequency = [int((kinds == k).sum()) for k in (1, 2, 3, 4)] + [int((kinds > 2).sum())]
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "path": [path], "frequency": [frequency], "tokens": [int(tokens.sum())], "vocabulary": [int((tokens > 0).sum())], "kinds": [int(kinds.sum())]})
+            paths = _saved(folder, _ENTRY, words, *stats)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "paths": pa.array([paths], pa.list_(pa.string())), "frequency": [frequency], "tokens": [int(tokens.sum())], "vocabulary": [int((tokens > 0).sum())], "kinds": [int(kinds.sum())]})
 
     return run
 
 
-def train(texts: DataFrame, text_col: str = "text") -> Model:
+def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     """A model of all ``texts``; A-Z are lower-cased, words end at ASCII white space, a null text is empty."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = texts.sparkSession
-    folder = new_folder(spark, "word_pairs")
+    folder = new_folder(spark, "word_sequences")
     source = texts.select(F.col(text_col).cast("string").alias("text"))
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), source.rdd.getNumPartitions())
-    counted = source.mapInArrow(_pair_counts(buckets), "bucket long, left binary, sizes binary, right binary, counts binary")
-    dealt = counted.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    words = stored(dealt.mapInArrow(_pair_files(folder, buckets), "bucket int, source int, path string, frequency array<long>, words binary, stats binary"), "word_statistics")
-    pair_rows = words.where("path is not null").select("source", "path", "frequency").collect()  # a row per bucket
-    discounts = _discounts([sum(r["frequency"][k] for r in pair_rows) for k in range(4)])
-    dealt = words.select("bucket", "words", "stats").repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    word_rows = stored(dealt.mapInArrow(_word_files(folder, discounts), "bucket int, path string, frequency array<long>, tokens long, vocabulary long, kinds long"), "words").collect()  # a row per bucket
-    n = [sum(r["frequency"][k] for r in word_rows) for k in range(5)]
-    lower = _discounts(n[:4])
-    pairs: list[list[str]] = [[] for _ in range(buckets)]
+    packed = "bucket long, words binary, counts binary, times binary, files array<string>"
+    dealt = lambda rows: rows.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    counted = source.mapInArrow(_gram_counts(order, buckets), packed)
+    for length in range(order, 2, -1):
+        counted = dealt(counted).mapInArrow(_gram_files(folder, length, buckets), packed)
+    words = stored(dealt(counted).mapInArrow(_pair_files(folder, buckets), "bucket int, files array<string>, words binary, stats binary"), "word_statistics")
+    told = [json.loads(f) for r in words.where("files is not null").select("files").collect() for f in r["files"]]  # one for each length and bucket
+    word_rows = stored(dealt(words.select("bucket", "words", "stats")).mapInArrow(_word_files(folder), "bucket int, paths array<string>, frequency array<long>, tokens long, vocabulary long, kinds long"), "words").collect()  # a row per bucket
+    grams, contexts = ({length: [[] for _ in range(buckets)] for length in range(2, order + 1)} for _ in range(2))
+    seen = {length: [0] * 4 for length in grams}
+    for length, bucket, frequency, gram_paths, context_paths in told:
+        grams[length][bucket] += gram_paths
+        contexts[length][bucket] += context_paths
+        seen[length] = [a + b for a, b in zip(seen[length], frequency)]
     entries: list[list[str]] = [[] for _ in range(buckets)]
-    for r in pair_rows:
-        pairs[r["source"]].append(r["path"])
     for r in word_rows:
-        entries[r["bucket"]].append(r["path"])
+        entries[r["bucket"]] += r["paths"]
+    n = [sum(r["frequency"][k] for r in word_rows) for k in range(5)]
+    discounts = {1: _discounts(n[:4])} | {length: _discounts(x) for length, x in seen.items()}
     tokens, vocabulary, kinds = (sum(r[c] for r in word_rows) for c in ("tokens", "vocabulary", "kinds"))
-    spare = n[0] * lower[0] + n[1] * lower[1] + n[4] * lower[2]
-    return Model(pairs, entries, discounts, lower, kinds, spare, tokens, vocabulary)
+    spare = n[0] * discounts[1][0] + n[1] * discounts[1][1] + n[4] * discounts[1][2]
+    return Model(grams, contexts, entries, discounts, kinds, spare, tokens, vocabulary)
 
 
 _open: dict[str, np.ndarray] = {}
 
 
-def _looked_up(keys: np.ndarray, bucket: np.ndarray, files: list[list[str]], kind: np.dtype) -> np.ndarray:
-    """The entry of each key, with zeros where the model has none."""
-    out = np.zeros(len(keys), kind)
+def _looked_up(keys: np.ndarray, bucket: np.ndarray, files: list[list[str]], single: tuple[int, ...]) -> np.ndarray:
+    """The fields of each key, a row for each field, with zeros where the model has none."""
+    out = np.zeros((len(single), len(keys)), np.int64)
     order = np.lexsort((keys, bucket))
     edges = np.searchsorted(bucket[order], np.arange(len(files) + 1))
     for k, paths in enumerate(files):
         some = order[edges[k] : edges[k + 1]]
         for path in paths if len(some) else []:
             if path not in _open:
-                _open[path] = mapped(path, kind)
-            table = _open[path]
-            if len(table):
-                wanted, column = keys[some], table[kind.names[0]]
-                at = np.minimum(np.searchsorted(column, wanted), len(table) - 1)
-                hit = column[at] == wanted
-                out[some[hit]] = table[at[hit]]
+                _open[path] = mapped(path, np.dtype(np.uint8))
+            width = int(path.rpartition(".")[2])
+            n = len(_open[path]) // (8 + width * len(single))
+            column, wanted = _open[path][: 8 * n].view("<u8"), keys[some]
+            at = np.minimum(np.searchsorted(column, wanted), n - 1)
+            hit = column[at] == wanted
+            out[:, some[hit]] = _open[path][8 * n :].view(f"<u{width}").reshape(len(single), n)[:, at[hit]] if width else np.array(single)[:, None]
     return out
 
 
-def probabilities(model: Model, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log10 probability of each word after its predecessor, and the words' own counts."""
-    words, place = np.unique(np.concatenate([word, before]), return_inverse=True)
-    entry = _looked_up(words, _word_bucket(words, len(model.words)), model.words, _ENTRY)
-    own, left = entry[place[: len(word)]], entry[place[len(word) :]]
-    keys, first, place = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
-    seen = _looked_up(keys, _pair_bucket(before[first], word[first], len(model.pairs)), model.pairs, _PAIR)["count"][place].astype(np.float64)
-    cut = lambda count, d: count - np.where(count > 2, d[2], np.where(count > 1, d[1], np.where(count > 0, d[0], 0)))
+def _cut(count: np.ndarray, d: tuple[float, float, float]) -> np.ndarray:
+    return count - np.where(count > 2, d[2], np.where(count > 1, d[1], np.where(count > 0, d[0], 0)))
+
+
+def probabilities(model: Model, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each last word after the words before it, at most ``order - 1``, and the last words' own counts."""
+    distinct, place = np.unique(np.concatenate(words[-2:]), return_inverse=True)
+    entry = _looked_up(distinct, _word_bucket(distinct, len(model.words)), model.words, _ENTRY)
+    left, own = entry[2:, place[: len(words[-1])]], entry[:2, place[len(words[-1]) :]]
     kinds = max(model.kinds, 1)
     spare = model.lower_spare / kinds if model.kinds else 1
-    lower = cut(own["before"].astype(np.float64), model.lower_discounts) / kinds + spare / (model.vocabulary + 1)
-    total = np.where(before == START, float(_starts(model)), left["count"].astype(np.float64))
-    p = np.where(total > 0, (cut(seen, model.discounts) + left["spare"] * lower) / np.maximum(total, 1), lower)
-    return np.log10(p), own["count"].astype(np.float64)
+    p = _cut(own[1], model.discounts[1]) / kinds + spare / (model.vocabulary + 1)
+    for length in range(2, len(words) + 1):
+        some, d = words[-length:], model.discounts[length]
+        keys, first, place = np.unique(_keys(some), return_index=True, return_inverse=True)
+        bucket = _bucket([w[first] for w in some], len(model.words))
+        seen = _looked_up(keys, bucket, model.grams[length], _GRAM)[0, place]
+        if length > 2:
+            left = _looked_up(_keys([w[first] for w in some[:-1]]), bucket, model.contexts[length], _CONTEXT)[:, place]
+        total, *follows = left
+        p = np.where(total > 0, (_cut(seen, d) + sum(n * x for n, x in zip(follows, d)) * p) / np.maximum(total, 1), p)
+    return np.log10(p), own[0].astype(np.float64)
 
 
 def _scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Tokens, known tokens, plain and model log10 probability of each text of a block."""
-    before, word, begin = _tokens(data, offsets)
-    score, count = probabilities(model, before, word)
+    words, begin = _grams(data, offsets, max(model.grams))
+    score, count = probabilities(model, *words)
     plain = np.log10((count + SMOOTHING) / (max(model.tokens, 1) + SMOOTHING * (model.vocabulary + 1)))
     at = begin[:-1]
     return np.diff(begin), np.add.reduceat((count > 0).astype(np.int64), at), np.add.reduceat(plain, at), np.add.reduceat(score, at)
 
 
-def _starts(model: Model) -> int:
-    """How many texts the model has seen: each has one end."""
-    end = np.array([END], np.uint64)
-    return int(_looked_up(end, _word_bucket(end, len(model.words)), model.words, _ENTRY)["count"][0])
-
-
 def with_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, n_tokens, n_known, base_score, score and perplexity of every whole text."""
 
@@ -289,7 +358,7 @@ def with_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                 perplexity = 10 ** np.minimum(-score / tokens, 300)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), *map(pa.array, (tokens, seen, plain, score, perplexity))], ["id", "n_tokens", "n_known", "base_score", "score", "perplexity"])
 
-    known = {p for files in (*model.pairs, *model.words) for p in files}
+    known = {p for table in (*model.grams.values(), *model.contexts.values(), model.words) for paths in table for p in paths}
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return source.mapInArrow(run, "id long, n_tokens long, n_known long, base_score double, score double, perplexity double")
 

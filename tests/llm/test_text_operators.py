@@ -152,6 +152,26 @@ def test_word_pair_probabilities_sum_to_one(spark):
         assert np.isclose((10 ** ngram_lm.probabilities(model, np.full(5, before), every)[0]).sum(), 1)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_use_all_words_of_the_order(spark, order):
+    model = ngram_lm.train(spark.createDataFrame([("p a b c",), ("p a b c",), ("q a b d",), ("q a b d",), ("a b",), (None,)], "text string"), order=order)
+    word = lambda text: ngram_lm._tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[1][0]
+    known = {k: word(k.encode()) for k in "pqabcd"} | {"end": ngram_lm.END, "new": word(b"new")}
+    every = np.array([known[k] for k in (*"pqabcd", "end", "new")])
+    for before in itertools.product([*known.values(), ngram_lm.START], repeat=order - 1):
+        assert np.isclose((10 ** ngram_lm.probabilities(model, *(np.full(8, w) for w in before), every)[0]).sum(), 1)
+    options = spark.createDataFrame([(1, "p a b c"), (2, "p a b d")], "id long, text string")
+    score = {r["id"]: r["score"] for r in ngram_lm.with_scores(options, model, "id").collect()}
+    assert score[1] > score[2] + 0.1 if order == 4 else np.isclose(score[1], score[2])  # only p, three words before, tells c from d
+
+
+def test_three_words_are_the_usual_order(spark):
+    model = ngram_lm.train(spark.createDataFrame([("p b c",), ("p b c",), ("q b d",), ("q b d",)], "text string"))
+    options = spark.createDataFrame([(1, "p b c"), (2, "p b d")], "id long, text string")
+    score = {r["id"]: r["score"] for r in ngram_lm.with_scores(options, model, "id").collect()}
+    assert score[1] > score[2] + 0.1
+
+
 def test_quality_scores_learn_from_statistics(spark):
     r = random.Random(8)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(r.randint(2, 8)))

@@ -123,7 +123,7 @@ def _packed(words: Sequence[np.ndarray], count: np.ndarray, times: np.ndarray, b
     rows = []
     for k in np.flatnonzero(edges[1:] > edges[:-1]):
         some = order[edges[k] : edges[k + 1]]
-        rows.append((int(k), b"".join(_narrow(w[some]) for w in words), count[some].astype("<u4").tobytes(), times[some].astype("<u4").tobytes(), None))
+        rows.append((int(k), b"".join(_narrow(w[some]) for w in words), count[some].astype("<u4").tobytes(), times[some].astype("<u8").tobytes(), None))
     return rows
 
 
@@ -135,7 +135,7 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
 def _unpacked(rows: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """The distinct sequences of a bucket's rows with their keys, counts and occurrences, and the files that the rows name."""
     words = np.concatenate([_wide(r["words"]).reshape(length, -1) for r in rows], 1)
-    count, times = (np.concatenate([np.frombuffer(r[c], "<u4") for r in rows]).astype(np.int64) for c in ("counts", "times"))
+    count, times = (np.concatenate([np.frombuffer(r[c], kind) for r in rows]).astype(np.int64) for c, kind in (("counts", "<u4"), ("times", "<u8")))
     keys, at, count, times = _summed(_keys(words), count, times)
     return words[:, at], keys, count, times, [f for r in rows for f in r["files"] or []]
 
@@ -228,7 +228,7 @@ def _pair_files(folder: str, buckets: int) -> Callable:
             for k in range(buckets):
                 some = order[edges[k] : edges[k + 1]]
                 if len(some) or not k:
-                    stats = np.stack([c[some] for c in columns]).astype("<u4")
+                    stats = np.stack([c[some] for c in columns]).astype("<u8")
                     out.append((k, None if k else files, _narrow(own[some]), stats.tobytes()))
             types = [pa.int32(), pa.list_(pa.string()), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["bucket", "files", "words", "stats"])
@@ -249,7 +249,7 @@ def _word_files(folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _by_bucket(batches):
             words = np.concatenate([_wide(r["words"]) for r in rows])
-            stats = np.concatenate([np.frombuffer(r["stats"], "<u4").reshape(len(_ENTRY), -1) for r in rows], 1).astype(np.int64)
+            stats = np.concatenate([np.frombuffer(r["stats"], "<u8").reshape(len(_ENTRY), -1) for r in rows], 1).astype(np.int64)
             words, _, *stats = _summed(words, *stats)
             tokens, kinds = stats[:2]
             frequency = [int((kinds == k).sum()) for k in (1, 2, 3, 4)] + [int((kinds > 2).sum())]

@@ -172,6 +172,16 @@ def test_three_words_are_the_usual_order(spark):
     assert score[1] > score[2] + 0.1
 
 
+def test_words_are_counted_beyond_32_bits(scratch):
+    """Two rows of counts, made up as if from a very large corpus, of one pair of words."""
+    pair, often = [np.array([7], np.uint64), np.array([8], np.uint64)], np.array([3_000_000_000])
+    rows = ngram_lm._as_batch(ngram_lm._packed(pair, often, often, 1) * 2)
+    (words,) = ngram_lm._word_files(scratch)(ngram_lm._pair_files(scratch, 1)([rows]))
+    assert words.column("tokens").to_pylist() == [6_000_000_000]
+    key = np.array([8], np.uint64)
+    assert ngram_lm._looked_up(key, np.zeros(1, np.int64), words.column("paths").to_pylist(), ngram_lm._ENTRY)[0, 0] == 6_000_000_000
+
+
 def test_quality_scores_learn_from_statistics(spark):
     r = random.Random(8)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(r.randint(2, 8)))

@@ -104,15 +104,17 @@ def _levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call: conv_id, position, call_id, name, status, errors, record.
+    """One row per call, and one per further answer: conv_id, position, call_id, name, status, errors, record.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text), ``results``
     has conv_id, turn, call_id and content. ``position`` counts a conversation's calls
     from 0, each after the calls it refers to, then by turn; calls that refer to each
     other in a circle come last. ``status`` is ok, invalid (see ``errors``), circular or
-    unanswered. A call identifier given more than once keeps its first call and its
-    first result; rows without a conversation or an identifier stay unlinked, each as a
-    call of its own. ``record`` is the call and its result as canonical JSON.
+    unanswered. Where a call identifier is given more than once, its first call is linked
+    with its first result. Further ones that differ in any column are rows without a
+    position, with the status duplicate or duplicate_result; equal ones are merged. Rows
+    without a conversation or an identifier stay unlinked, each as a call of its own.
+    ``record`` is the call and its result as canonical JSON.
     """
     first = F.struct("turn", "name", "arguments")
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
@@ -121,13 +123,22 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     rows = unique.unionByName(wanted.where(~named)).withColumn("row", F.monotonically_increasing_id())
     schema = "conv_id long, turn long, call_id string, name string, row long, arguments string, errors array<string>, needs array<string>"
     checked = stored(rows.mapInArrow(_checked(schemas), schema), "calls")
-    answers = results.where(named).groupBy(F.col("conv_id").cast("long"), F.col("call_id").cast("string")).agg(F.min(F.struct("turn", "content")).alias("answer"))
-    linked = checked.join(answers.toDF("conv_id", "call_id", "answer"), ["conv_id", "call_id"], "left").join(_levels(checked), "row", "left")
+    given = results.where(named).select(F.col("conv_id").cast("long"), F.col("call_id").cast("string"), "turn", "content")
+    answers = given.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
+    linked = checked.join(answers, ["conv_id", "call_id"], "left").join(_levels(checked), "row", "left")
     order = Window.partitionBy("conv_id").orderBy(F.col("level").asc_nulls_last(), "turn", "call_id", "row")
     places = linked.select("row", "conv_id", "level", "turn", "call_id").withColumn("position", F.row_number().over(order) - 1).select("row", "position")
     status = F.when(F.size("errors") > 0, "invalid").when(F.col("level").isNull(), "circular").when(F.col("answer").isNull(), "unanswered").otherwise("ok")
+    columns = ["conv_id", "position", "call_id", "name", "status", "errors", "arguments", "result"]
+    found = linked.join(places, "row").withColumns({"status": status, "result": F.col("answer.content")}).select(columns)
+    again = wanted.where(named).subtract(unique.select(wanted.columns)).withColumn("row", F.lit(None).cast("long"))
+    again = again.mapInArrow(_checked(schemas), schema).withColumn("status", F.lit("duplicate"))
+    more = given.subtract(answers.select("conv_id", "call_id", "answer.turn", "answer.content")).join(unique, ["conv_id", "call_id"], "left_semi")
+    more = more.withColumnRenamed("content", "result").withColumns({"status": F.lit("duplicate_result"), "errors": F.array().cast("array<string>")})
+    for further in (again, more):
+        found = found.unionByName(further.select([c for c in columns if c in further.columns]), allowMissingColumns=True)
     text = lambda c: F.regexp_extract(F.to_json(F.struct(F.col(c).alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)  # a JSON string, or nothing for null
     fields = [F.concat(F.lit('"arguments":'), "arguments")]
-    fields += [F.concat(F.lit(f'"{k}":'), F.when(F.col(c).isNotNull(), text(c))) for k, c in (("id", "call_id"), ("name", "name"), ("result", "answer.content"))]
+    fields += [F.concat(F.lit(f'"{k}":'), F.when(F.col(c).isNotNull(), text(c))) for k, c in (("id", "call_id"), ("name", "name"), ("result", "result"))]
     record = F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
-    return linked.join(places, "row").select("conv_id", "position", "call_id", "name", status.alias("status"), "errors", record.alias("record"))
+    return found.select("conv_id", "position", "call_id", "name", "status", "errors", record.alias("record"))

@@ -89,7 +89,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     results = [(1, 2, "a", "first"), (1, 4, "a", "second"), (1, 4, "b", 'say "b"'), (1, 6, "c", ""), (3, 1, "a", "nobody asked")]
     table = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string")
     answers = spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string")
-    rows = sorted(tool_calls.link_tool_calls(table, answers, SCHEMAS).collect(), key=lambda r: (r["conv_id"] or 0, r["position"]))
+    table, answers = table.unionByName(table.where("call_id = 'b'")), answers.unionByName(answers)  # equal rows count once
+    found = tool_calls.link_tool_calls(table, answers, SCHEMAS).collect()
+    further = sorted((r["conv_id"], r["call_id"], r["status"], r["record"]) for r in found if r["position"] is None)
+    assert further == [
+        (1, "a", "duplicate_result", '{"id":"a","result":"second"}'),
+        (1, "b", "duplicate", '{"arguments":{"q":"a repeated identifier"},"id":"b","name":"find"}'),
+    ]
+    rows = sorted((r for r in found if r["position"] is not None), key=lambda r: (r["conv_id"] or 0, r["position"]))
     assert [(r["conv_id"], r["call_id"], r["status"]) for r in rows] == [
         (None, "a", "invalid"), (1, "b", "ok"), (1, "a", "ok"), (1, "c", "circular"), (1, "d", "circular"),
         (2, "a", "invalid"), (2, "e", "invalid"), (2, "f", "invalid"), (2, None, "unanswered"),

@@ -27,7 +27,7 @@ from farebox.plans.workspace import new_folder
 
 # Payloads below this size are always stored; a revisit record would save little.
 LEAST_SHARED_BYTES = 1000
-# Pages that the dictionary is trained on at most, with this many bytes of each, and its size.
+# Pages that the dictionary is trained on at most, with this many bytes of each payload, and its size.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 16_384, 65_536
 FILE_BYTES = 1 << 30
 
@@ -87,9 +87,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     roles = rows.join(groups, "digest", "left").select("id", "row", "url", "digest", "size", F.when(~revisit | F.col("holder").isNull(), F.col("payload")).alias("payload"), F.when(revisit, F.col("holder")).alias("holder"))
     filled = rows.where("size > 0")
     lowest = [r["digest"] for r in filled.select("digest").orderBy("digest").limit(SAMPLE_PAGES).collect()]
-    parts = filled.where(F.col("digest") <= (lowest or [""])[-1]).groupBy("digest").agg(F.first(F.substring("payload", 1, SAMPLE_BYTES)).alias("part"))
-    dictionary = train_dictionary([bytes(r["part"]) for r in parts.orderBy("digest").collect()])  # at most SAMPLE_PAGES rows
+    page = F.struct("id", "row", "url", "digest", "size", F.substring("payload", 1, SAMPLE_BYTES).alias("part"))
+    sample = filled.where(F.col("digest") <= (lowest or [""])[-1]).groupBy("digest").agg(F.first(page).alias("page"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    # Whole records, since their headers repeat most; at most SAMPLE_PAGES rows.
+    dictionary = train_dictionary([format_record(*r["page"], None, date) for r in sample.orderBy("digest").collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}

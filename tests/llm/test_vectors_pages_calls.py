@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import struct
 
 import numpy as np
 
@@ -70,6 +71,15 @@ def test_archives_give_back_every_page(spark, scratch):
         assert r["payload"] is None if again else bytes(r["payload"]) == data
 
 
+def test_archive_dictionary_knows_the_headers(spark, scratch):
+    r = np.random.default_rng(7)
+    pages = [(k, f"http://example.org/{k}", " ".join(map(str, r.integers(0, 500, 150)))) for k in range(400)]
+    archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), scratch)
+    with warc.open_input(archives.first()["path"]) as file:
+        _, size = struct.unpack("<II", file.read(8))
+        assert b"WARC-Payload-Digest: sha1:" in file.read(size)
+
+
 SCHEMAS = {"find": {"type": "object", "required": ["q"], "additionalProperties": False, "properties": {"q": {"type": "string"}, "n": {"type": "integer", "minimum": 1}}}}
 
 

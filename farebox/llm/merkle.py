@@ -23,10 +23,11 @@ RUN = 8
 
 
 class Manifest(NamedTuple):
-    """Runs of leaves with the id of the node that each becomes, the links of all nodes below the root, and the root's digest."""
+    """Runs of leaves with the id of the node that each becomes, the links of all nodes below the root, and the root's id and digest."""
 
     runs: DataFrame  # node, members: array of (id, leaf, found)
     links: DataFrame  # node, parent, before, after, subroot
+    top: str | None
     root: bytes | None
 
 
@@ -124,7 +125,7 @@ def build_manifest(leaves: DataFrame) -> Manifest:
     for more in links[1:]:
         linked = linked.unionByName(more)
     top = root[-1].first()
-    return Manifest(runs.select("node", "lone", "members"), stored(linked, "links"), bytes(top["digest"]) if top else None)
+    return Manifest(runs.select("node", "lone", "members"), stored(linked, "links"), *((top["node"], bytes(top["digest"])) if top else (None, None)))
 
 
 def prove(manifest: Manifest) -> DataFrame:
@@ -155,12 +156,12 @@ def prove(manifest: Manifest) -> DataFrame:
                        climb.members, concat(climb.path, above.before, above.after), coalesce(climb.subroot, above.subroot)
                 FROM climb JOIN {links} AS above ON climb.node = above.node
             )
-            SELECT climb.* FROM climb LEFT ANTI JOIN {links} AS above ON climb.node = above.node
+            SELECT * FROM climb
             """,
             start=start,
             links=manifest.links,
         )
-        arrived = stored(climbed, "climbed")
+        arrived = stored(climbed.where(F.col("node") == F.lit(manifest.top)), "climbed")
     finally:
         spark.conf.set(setting, usual)
     root = F.lit(manifest.root)

@@ -6,8 +6,9 @@ blocks are coded and decoded by one table lookup in numpy. Files hold documents
 ascending order of their numbers and can be read without anything else.
 
 A file is a magic number, its table of ids by rank, and blocks. A block is a header of
-four 64-bit integers (documents, ids, control bytes, data bytes), the documents'
-numbers, their null marks and their lengths, the control bytes and the data.
+three 64-bit integers (documents, control bytes, data bytes), the documents' numbers,
+their null marks and their lengths, the control bytes and the data. Each document
+begins with a control byte of its own.
 """
 
 from __future__ import annotations
@@ -48,11 +49,18 @@ def encode(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return control, padded.view(np.uint8).reshape(-1, 16)[_WRITTEN[control]]
 
 
-def decode(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` ranks of control and data bytes."""
+def decode(control: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The ranks of control and data bytes, four for each control byte."""
     octets = np.zeros((len(control), 16), np.uint8)
     octets[_WRITTEN[control]] = data
-    return octets.view("<u4").ravel()[:count]
+    return octets.view("<u4").ravel()
+
+
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """Where the ids of documents lie when each document begins with a control byte of its own."""
+    room = -(-lengths // 4) * 4
+    shift = np.cumsum(room) - room - (np.cumsum(lengths) - lengths)
+    return np.arange(lengths.sum()) + np.repeat(shift, lengths)
 
 
 def _coded(numbers: np.ndarray) -> bytes:
@@ -87,6 +95,16 @@ def ids_by_frequency(documents: DataFrame) -> np.ndarray:
     return np.array([r["id"] for r in counts.orderBy(F.desc("n"), "id").collect()], "<u4")
 
 
+def _slices(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value after the other, of the given lengths."""
+    bounds = np.append(0, np.cumsum(lengths)).astype("<i8")
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
+
+
+def _lengths(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def write_token_files(documents: DataFrame, folder: str) -> DataFrame:
     """Files of all ``documents`` (doc_id, and ids as little-endian 32-bit binary) in ``folder``.
 
@@ -94,47 +112,60 @@ def write_token_files(documents: DataFrame, folder: str) -> DataFrame:
     piece, the files hold the documents by ascending doc_id, null first. A null in
     ``ids`` is a document without ids. A task holds one block and the table of ids.
     """
-    rows = stored(documents.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")).withColumn("row", F.monotonically_increasing_id()), "token_ids")
+    spark, place = documents.sparkSession, new_folder(documents.sparkSession, "token_ids")
+    numbered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("ids", F.lit(b"")).alias("ids"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.option("compression", "zstd").parquet(place)
+    rows = spark.read.parquet(place)
     by_rank = ids_by_frequency(rows)
     table = _MAGIC + _coded(by_rank)
     in_order = np.argsort(by_rank)
     ascending = by_rank[in_order]
 
-    def block(numbers: pa.Array, texts: list[bytes]) -> bytes:
-        ids = np.frombuffer(b"".join(texts), "<u4")
-        control, data = encode(in_order[np.searchsorted(ascending, ids)])
-        head = np.array([len(texts), len(ids), len(control), len(data)], "<i8")
-        parts = [head, numbers.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"), numbers.is_null().to_numpy(zero_copy_only=False).astype(np.uint8), np.array([len(t) // 4 for t in texts], "<i8"), control, data]
-        return b"".join(p.tobytes() for p in parts)
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = _lengths(batch.column("ids")) // 4
+            ranks = np.zeros((-(-lengths // 4) * 4).sum(), "<u4")
+            ranks[_places(lengths)] = in_order[np.searchsorted(ascending, np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))]
+            control, data = encode(ranks)
+            groups = -(-lengths // 4)
+            taken = np.append(0, np.cumsum(_WRITTEN.sum(1)[control]))[np.append(0, np.cumsum(groups))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(lengths), _slices(control, groups), _slices(data, np.diff(taken))], ["doc_id", "row", "length", "control", "data"])
+
+    def block(batch: pa.RecordBatch) -> bytes:
+        numbers, lengths = batch.column("doc_id"), batch.column("length").to_numpy()
+        control, data = (b"".join(batch.column(c).to_pylist()) for c in ("control", "data"))
+        head = np.array([len(batch), len(control), len(data)], "<i8")
+        return b"".join([*(x.tobytes() for x in (head, numbers.fill_null(0).to_numpy().astype("<i8"), numbers.is_null().to_numpy(zero_copy_only=False).astype("u1"), lengths.astype("<i8"))), control, data])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, piece, file, size = TaskContext.get().partitionId(), 0, None, 0
-        path, count = "", 0
+        part, piece, file = TaskContext.get().partitionId(), 0, None
+        path, count, size = "", 0, 0
 
         def closed() -> pa.RecordBatch:
             file.close()
-            return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in ((part, pa.int32()), (piece, pa.int32()), (path, pa.string()), (count, pa.int64()), (size, pa.int64()))], ["part", "piece", "path", "documents", "ids"])
+            return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "piece": pa.array([piece], pa.int32()), "path": [path], "documents": [count], "ids": [size]})
 
         for batch in batches:
-            numbers, texts = batch.column("doc_id"), batch.column("ids")
-            ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // 4
-            begin = 0
+            ends = np.cumsum(batch.column("length").to_numpy())
+            begin = before = 0
             while begin < len(batch):
-                before = ends[begin - 1] if begin else 0
                 end = max(begin + 1, int(np.searchsorted(ends, before + BLOCK_IDS, "right")))
                 if file is None:
                     path, file = create(folder, ".tokens")
                     file.write(table)
                     count = size = 0
-                file.write(block(numbers.slice(begin, end - begin), texts.slice(begin, end - begin).to_pylist()))
-                count, size, begin = count + end - begin, size + int(ends[end - 1] - before), end
+                file.write(block(batch.slice(begin, end - begin)))
+                count, size = count + end - begin, size + int(ends[end - 1]) - before
+                begin, before = end, int(ends[end - 1])
                 if size >= FILE_IDS:
                     yield closed()
                     file, piece = None, piece + 1
         if file is not None:
             yield closed()
 
-    ranged = rows.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select(F.col("doc_id").cast("long").alias("doc_id"), "ids")
+    # Compressed before they are dealt out, so that less travels.
+    compressed = rows.mapInArrow(compress, "doc_id long, row long, length long, control binary, data binary")
+    ranged = compressed.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
     return stored(ranged.mapInArrow(run, "part int, piece int, path string, documents long, ids long"), "token_files")
 
 
@@ -143,11 +174,12 @@ def read_documents(file: io.IOBase) -> Iterator[tuple[np.ndarray, np.ndarray, np
     if file.read(len(_MAGIC)) != _MAGIC:
         raise ValueError("not a file of token ids")
     count, size = _read(file, "<i8", 2).tolist()
-    by_rank = decode(_read(file, "u1", -(-count // 4)), _read(file, "u1", size), count)
-    while head := file.read(32):
-        documents, count, controls, size = np.frombuffer(head, "<i8").tolist()
+    by_rank = decode(_read(file, "u1", -(-count // 4)), _read(file, "u1", size))[:count]
+    while head := file.read(24):
+        documents, controls, size = np.frombuffer(head, "<i8").tolist()
         numbers, null, lengths = (_read(file, kind, documents) for kind in ("<i8", "u1", "<i8"))
-        yield numbers, null.astype(bool), lengths, by_rank[decode(_read(file, "u1", controls), _read(file, "u1", size), count)]
+        ranks = decode(_read(file, "u1", controls), _read(file, "u1", size))
+        yield numbers, null.astype(bool), lengths, by_rank[ranks[_places(lengths)]]
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -165,11 +197,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
                 with open_input(path) as file:
                     for numbers, null, lengths, ids in read_documents(file):
-                        ends = np.cumsum(lengths)
-                        octets = ids.astype("<u4").tobytes()
-                        bounds = pa.py_buffer(np.append(0, 4 * ends).astype("<i8").tobytes())
-                        texts = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, bounds, pa.py_buffer(octets)])
-                        yield pa.RecordBatch.from_arrays([pa.array(numbers, mask=null), pa.array(start + ends - lengths), pa.array(lengths), texts.cast(pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                        starts = start + np.cumsum(lengths) - lengths
+                        yield pa.RecordBatch.from_arrays([pa.array(numbers, mask=null), pa.array(starts), pa.array(lengths), _slices(ids, 4 * lengths)], ["doc_id", "start", "n_tokens", "ids"])
                         start += len(ids)
 
     spread = spark.createDataFrame(listed, "path string, start long").repartitionByRange(max(1, len(listed)), "start")  # a task for each file

@@ -17,7 +17,7 @@ def test_ranks_of_every_width_come_back():
         ranks = np.random.default_rng(count).choice(np.array(edges, "<u4"), count)
         control, data = token_files.encode(ranks)
         assert len(control) == -(-count // 4)
-        assert token_files.decode(control, data, count).tolist() == ranks.tolist()
+        assert token_files.decode(control, data)[:count].tolist() == ranks.tolist()
     control, data = token_files.encode(np.array([7, 300, 70_000, 1 << 30], "<u4"))
     assert control.tolist() == [0b11_10_01_00] and len(data) == 1 + 2 + 3 + 4
 

@@ -123,12 +123,13 @@ def _carrier_spend(train: DataFrame) -> DataFrame:
     )
 
 
-def _aggregates(train: DataFrame) -> DataFrame:
+def period_aggregates(train: DataFrame) -> DataFrame:
+    """Sums, counts and dates of each ``customer_id``, which may be a struct, such as a period with a customer."""
     return _main_aggregate(train).join(_destinations(train), "customer_id").join(_carrier_spend(train), "customer_id")
 
 
 def customer_base(train: DataFrame) -> DataFrame:
-    return _aggregates(train).select(*BASE_COLUMNS)
+    return period_aggregates(train).select(*BASE_COLUMNS)
 
 
 def customer_behaviour(train: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def customer_ratios(customers: DataFrame) -> DataFrame:
 
 def customer_table(train: DataFrame, cutoff: DataFrame) -> DataFrame:
     """The 21-column customer table of train rows (with ``route_popularity``)."""
-    return add_ratios(add_recency(_aggregates(train), cutoff)).select(*GOLD_COLUMNS)
+    return add_ratios(add_recency(period_aggregates(train), cutoff)).select(*GOLD_COLUMNS)
 
 
 def tickets_per_customer(train: DataFrame) -> DataFrame:

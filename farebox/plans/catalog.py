@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from farebox.operators import calendar as cal
 from farebox.operators import bookings, cleaning, customers, drift, encoding, journeys, ordering, profiling, reports, repurchase, segmentation, stats
-from farebox.plans import jobs
+from farebox.plans import jobs, upload_jobs
 from farebox.plans.layers import Layers, add_hour_bands, add_route_labels
 from farebox.plans.layers import route_popularity as add_popularity
 from farebox.plans.workspace import new_folder
-from farebox.sources import dictionary_json, uploads
+from farebox.sources import dictionary_json
 
 
 def layers(spark: SparkSession, folder: str) -> Layers:
@@ -277,15 +277,15 @@ def dictionary_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid upload lines as typed purchases, written once per session."""
-    ly = layers(spark, folder)
-    return ly.ws.layer("upload_bronze", lambda: uploads.bronze_ingest(ly.table("upload_lines")))
+    return upload_jobs.bronze_ingest(spark, folder)
 
 
 def upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload lines that fail validation, written once per session beside the valid ones."""
-    ly = layers(spark, folder)
-    return ly.ws.layer("upload_quarantine", lambda: uploads.upload_quarantine(ly.table("upload_lines")))
+    return upload_jobs.upload_quarantine(spark, folder)
+
+
+def silver_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_jobs.silver_append_job(spark, folder)
 
 
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,42 @@ PURCHASE_LAYERS = resources.files("farebox.plans").joinpath("purchase_layers.sql
 
 # Final statements over the layer definitions, by query name.
 LAYER_QUERIES = {
+    "time_to_repurchase": """
+        WITH booked AS (
+            SELECT customer_id, min({'n': row_number, 'd': purchase_date, 'r': regime}) AS b
+            FROM train WHERE customer_id <> 'Cliente_-1' GROUP BY customer_id, order_id
+        ),
+        placed AS (
+            SELECT customer_id, b, row_number() OVER w AS place, lead(b.d) OVER w AS again
+            FROM booked WINDOW w AS (PARTITION BY customer_id ORDER BY b.n)
+        ),
+        times AS (
+            SELECT b.r AS regime, again IS NOT NULL AS back, date_diff('day', b.d, coalesce(again, (SELECT cutoff FROM cutoff))) AS days
+            FROM placed WHERE place = 1
+        ),
+        events AS (
+            SELECT e.regime, e.days, e.returned, (SELECT count(*) FROM times t WHERE t.regime = e.regime AND t.days >= e.days) AS at_risk
+            FROM (SELECT regime, days, count(*) AS returned FROM times WHERE back GROUP BY ALL) e
+        )
+        SELECT regime, CAST(days AS INTEGER) AS days, at_risk, returned,
+               product(1 - returned / at_risk) OVER (PARTITION BY regime ORDER BY days) AS away_share
+        FROM events
+    """,
+    "holiday_campaign_job": """
+        WITH coming AS (
+            SELECT h.holiday_date, h.holiday_name FROM national_calendar h, cutoff c
+            WHERE isodow(h.holiday_date) IN (1, 5) AND h.holiday_date > c.cutoff + 45 AND h.holiday_date <= c.cutoff + 365
+        )
+        SELECT c.holiday_date, t.customer_id, c.holiday_name,
+               CAST(c.holiday_date - 45 AS DATE) AS send_from, CAST(c.holiday_date - 30 AS DATE) AS send_to,
+               count(*) AS past_purchases, max(t.purchase_date) AS last_purchase
+        FROM coming c, train t
+        WHERE t.customer_id <> 'Cliente_-1' AND EXISTS (
+            SELECT 1 FROM national_calendar g
+            WHERE g.holiday_name = c.holiday_name AND g.holiday_date < c.holiday_date AND t.purchase_date BETWEEN g.holiday_date - 5 AND g.holiday_date
+        )
+        GROUP BY ALL
+    """,
     "dictionary_fit": "SELECT code_domain, hash, code FROM dictionary",
     "customer_codes": "SELECT customer_hash, customer_id FROM customer_codes",
     "decode_purchases": "SELECT * FROM decoded",

@@ -56,12 +56,22 @@ DICTIONARY_SCHEMA = T.StructType(
         T.StructField("code", T.LongType()),
     ]
 )
+REFUND_SCHEMA = T.StructType(
+    [
+        T.StructField("refund_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("refunded_at", T.TimestampNTZType()),
+    ]
+)
 
 SCHEMAS = {
     "purchases": PURCHASE_SCHEMA,
     "upload_lines": UPLOAD_SCHEMA,
     "holidays": HOLIDAY_SCHEMA,
     "hash_codes": DICTIONARY_SCHEMA,
+    "refunds": REFUND_SCHEMA,
 }
 
 

@@ -102,6 +102,19 @@ def upload_quarantine(lines: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "reason", "line")
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Valid and invalid lines from one parse.
+
+    Valid lines are typed purchase rows with ``reason`` and ``line`` null; invalid
+    ones have only their place, the first reason they fail, and their text.
+    """
+    parsed = parse_lines(lines)
+    valid = F.col("reason").isNull()
+    typed = {"gmv": F.col("_f_gmv").try_cast("double"), "tickets": F.col("_tickets")}
+    columns = [F.when(valid, typed.get(c, F.col(f"_f_{c}"))).alias(c) for c in CSV_COLUMNS]
+    return parsed.select(*columns, F.when(valid, F.col("received_at")).alias("loaded_at"), "file_name", "line_no", "reason", F.when(~valid, F.col("line")).alias("line"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["purchases", "holidays", "hash_codes", "upload_lines"]
+TABLES = ["purchases", "holidays", "hash_codes", "upload_lines", "refunds"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -34,7 +34,8 @@ COVERED = 80
 SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-_BLOCK_BYTES = 16 << 20
+# Distinct words that a task gathers before it sends them.
+_HELD_WORDS = 1_000_000
 _LONG_WORD = 256
 _BREAK = 0x0A
 # Marks that end a piece all become line ends; these count as white space like blanks and tabs.
@@ -69,31 +70,104 @@ def _words(data: np.ndarray, offsets: np.ndarray, salts: np.ndarray) -> _Words:
     return _Words(starts, ends, row, keys, joined)
 
 
-def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The lower-cased words as a text column."""
-    lengths = ends - starts
-    bounds = np.append(0, np.cumsum(lengths))
-    octets = _FOLDED[data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)]]
-    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds.astype("<i8")), pa.py_buffer(octets)]).cast(pa.string())
+class _Counts(NamedTuple):
+    """Distinct words, ordered by language and key, with the bytes of their lower-cased texts one after the other."""
 
+    salts: np.ndarray
+    keys: np.ndarray
+    n: np.ndarray
+    lengths: np.ndarray
+    octets: np.ndarray
+
+    def taken(self, at: np.ndarray) -> _Counts:
+        bounds = np.cumsum(self.lengths)
+        return _Counts(self.salts[at], self.keys[at], self.n[at], self.lengths[at], _spans(self.octets, bounds[at] - self.lengths[at], self.lengths[at]))
+
+
+def _spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return data[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)]
+
+
+def _merged(parts: list[_Counts]) -> _Counts:
+    """One entry for each word of all parts."""
+    every = _Counts(*(np.concatenate(column) for column in zip(*parts)))
+    order = np.lexsort((every.keys, every.salts))
+    keys = every.keys[order]
+    begins = np.flatnonzero(np.append(np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))
+    return every.taken(order[begins])._replace(n=np.add.reduceat(every.n[order], begins) if len(keys) else every.n)
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, _Words]]:
-    for a, b, data, offsets in blocks(batch.column("text"), _BLOCK_BYTES):
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, _Words]]:
+    for a, b, data, offsets in blocks(batch.column("text")):
         salts = batch.column("salt").slice(a, b - a).to_numpy().view(np.uint64)
-        yield batch.column("lang").slice(a, b - a), data, _words(data, offsets, salts)
+        yield salts, data, _words(data, offsets, salts)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """lang, word, key and n of all words; each task sends one row for each distinct word of a block."""
+def _by_bucket(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[bytes]]:
+    """What each bucket of a partition sorted by bucket holds."""
+    current, held = None, []
+    for batch in batches:
+        for bucket, part in zip(batch.column("bucket").to_pylist(), batch.column(column)):
+            if bucket != current and held:
+                yield held
+                held = []
+            current = bucket
+            held.append(part.as_py())
+    if held:
+        yield held
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def word_counts(docs: DataFrame, buckets: int, least: int) -> DataFrame:
+    """salt, word, key and n of all words with ``least`` occurrences; of each bucket's other words just salt and n together.
+
+    Tasks count the words of many texts before they send them, packed as arrays.
+    """
+
+    def packed(found: _Counts) -> pa.RecordBatch:
+        bucket = (mix(found.keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        some = np.flatnonzero(np.diff(bounds))
+        parts = []
+        for b in some:
+            own = found.taken(order[bounds[b] : bounds[b + 1]])
+            columns = (own.salts, own.keys, own.n.astype("<i8"), own.lengths.astype("<i8"), own.octets)
+            parts.append(np.array([len(own.keys)], "<i8").tobytes() + b"".join(c.tobytes() for c in columns))
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(parts, pa.binary())], ["bucket", "words"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for lang, data, words in _blocks(batch):
+            for salts, data, words in _blocks(batch):
                 keys, at, n = np.unique(words.keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([lang.take(pa.array(words.row[at])), _texts(data, words.starts[at], words.ends[at]), pa.array(keys), pa.array(n)], ["lang", "word", "key", "n"])
+                lengths = words.ends[at] - words.starts[at]
+                held.append(_Counts(salts[words.row[at]], keys, n, lengths, _FOLDED[_spans(data, words.starts[at], lengths)]))
+                size += len(keys)
+                if size > _HELD_WORDS:
+                    yield packed(_merged(held))
+                    held, size = [], 0
+        if held:
+            yield packed(_merged(held))
+
+    def unpacked(part: bytes) -> _Counts:
+        size = int(np.frombuffer(part, "<i8", 1)[0])
+        columns = [np.frombuffer(part, kind, size, 8 + 8 * size * k) for k, kind in enumerate(("<u8", "<i8", "<i8", "<i8"))]
+        return _Counts(*columns, np.frombuffer(part, np.uint8, offset=8 + 32 * size))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _by_bucket(batches, "words"):
+            every = _merged([unpacked(p) for p in bucket])
+            found = every.taken(np.flatnonzero(every.n >= least))
+            rare = np.flatnonzero(every.n < least)
+            salts, place = np.unique(every.salts[rare], return_inverse=True)
+            rest = np.bincount(place, every.n[rare], len(salts)).astype(np.int64)
+            bounds = np.append(0, np.cumsum(found.lengths)).astype("<i8")
+            texts = pa.Array.from_buffers(pa.large_string(), len(found.keys), [None, pa.py_buffer(bounds), pa.py_buffer(found.octets)]).cast(pa.string())
+            columns = [pa.array(np.append(found.salts, salts).view(np.int64)), pa.concat_arrays([texts, pa.nulls(len(salts), pa.string())]), pa.concat_arrays([pa.array(found.keys), pa.nulls(len(salts), pa.int64())]), pa.array(np.append(found.n, rest))]
+            yield pa.RecordBatch.from_arrays(columns, ["salt", "word", "key", "n"])
 
-    found = docs.mapInArrow(run, "lang string, word string, key long, n long")
-    return found.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+    dealt = docs.mapInArrow(count, "bucket long, words binary").repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(run, "salt long, word string, key long, n long")
 
 
 class WordTable(NamedTuple):
@@ -105,15 +179,14 @@ class WordTable(NamedTuple):
 
     def numbers(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, 0 for words that the table does not hold."""
-        distinct, place = np.unique(keys, return_inverse=True)
-        out = np.zeros(len(distinct), np.uint32)
-        edges = [0, *np.searchsorted(distinct, self.lowest[1:]), len(distinct)]
-        for path, begin, a, b in zip(self.paths, self.begins, edges, edges[1:]):
-            if a < b:
-                column = mapped(path, np.dtype("<i8"))
-                at = np.minimum(np.searchsorted(column, distinct[a:b]), len(column) - 1)
-                out[a:b] = np.where(column[at] == distinct[a:b], at + begin + 1, 0)
-        return out[place]
+        out = np.zeros(len(keys), np.uint32)
+        file = np.searchsorted(self.lowest, keys, "right") - 1
+        for k, (path, begin) in enumerate(zip(self.paths, self.begins)):
+            own = slice(None) if len(self.paths) == 1 else file == k
+            column, wanted = mapped(path, np.dtype("<i8")), keys[own]
+            at = np.minimum(np.searchsorted(column, wanted), len(column) - 1)
+            out[own] = np.where(column[at] == wanted, at + begin + 1, 0)
+        return out
 
 
 def word_table(words: DataFrame, folder: str) -> WordTable:
@@ -147,6 +220,14 @@ def _summed(words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words[:, begins], np.add.reduceat(n[order], begins) if len(n) else n
 
 
+def _alike(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of ``words`` and how often each occurs; rarely, one may come twice."""
+    key = mix((words[0].astype(np.uint64) << np.uint64(32)) | words[1]) + ((words[2].astype(np.uint64) << np.uint64(32)) | words[3])
+    words = words[:, np.argsort(mix(key))]
+    begins = _begins(words)
+    return words[:, begins], np.diff(np.append(begins, words.shape[1]))
+
+
 def _begins(words: np.ndarray) -> np.ndarray:
     """Where the columns of sorted ``words`` change."""
     return np.flatnonzero(np.append(np.ones(min(1, words.shape[1]), bool), (words[:, 1:] != words[:, :-1]).any(0)))
@@ -178,7 +259,7 @@ def phrase_counts(docs: DataFrame, table: WordTable, common: np.ndarray, buckets
                 words[0] = number[:size]
                 for k in range(1, LONGEST):
                     words[k] = np.where((words[k - 1] > 0) & follows[k : size + k], number[k : size + k], 0)
-                words, n = _summed(words[:, words[0] > 0], np.ones((words[0] > 0).sum(), np.int64))
+                words, n = _alike(words[:, words[0] > 0])
                 bucket = _bucket(words, common, buckets)
                 order = np.argsort(bucket, kind="stable")
                 bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -205,16 +286,7 @@ def phrase_counts(docs: DataFrame, table: WordTable, common: np.ndarray, buckets
         return pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64())), pa.array(counts, pa.int64())], ["words", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-        for batch in batches:
-            for bucket, part in zip(batch.column("bucket").to_pylist(), batch.column("edges")):
-                if bucket != current and held:
-                    yield flows(held)
-                    held = []
-                current = bucket
-                held.append(part.as_py())
-        if held:
-            yield flows(held)
+        yield from map(flows, _by_bucket(batches, "edges"))
 
     dealt = docs.mapInArrow(edges, "bucket long, edges binary").repartition(buckets, "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(run, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -249,25 +321,25 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     source = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.col(text_col).cast("string").alias("text"))
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), source.rdd.getNumPartitions())
-    words = stored(word_counts(source), "word_counts")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = words.where(F.col("n") >= least)
+    words = stored(word_counts(source.select("salt", "text"), buckets, least), "word_counts")
+    totals = words.groupBy("salt").agg(F.sum("n").alias("total")).join(source.select("lang", "salt").distinct(), "salt")
+    frequent = words.where("key is not null")
     table = word_table(frequent, new_folder(spark, "word_table"))
     every = words.agg(F.sum("n")).first()[0] or 0
     share = max(least, every // buckets)
     common = [r["key"] for r in frequent.where(F.col("n") > share).select("key").collect()]  # fewer than ``buckets``
-    counts = stored(phrase_counts(source, table, table.numbers(np.array(common, np.int64)), buckets, least), "phrase_counts")
+    counts = stored(phrase_counts(source.select("salt", "text"), table, table.numbers(np.array(common, np.int64)), buckets, least), "phrase_counts")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(table.numbers(batch.column("key").to_numpy()).astype(np.int64)), batch.column("lang"), batch.column("word")], ["number", "lang", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(table.numbers(batch.column("key").to_numpy()).astype(np.int64)), batch.column("salt"), batch.column("word")], ["number", "salt", "word"])
 
-    names = frequent.select("key", "lang", "word").mapInArrow(numbered, "number long, lang string, word string")
+    names = frequent.select("key", "salt", "word").mapInArrow(numbered, "number long, salt long, word string")
     spelled = scored_phrases(counts).select("*", F.posexplode("words").alias("k", "number")).join(names, "number")
-    spelled = spelled.groupBy("words", "a", "l", "r", "score").agg(F.first("lang").alias("lang"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("k", "word"))), lambda w: w["word"]), " ").alias("phrase"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    spelled = spelled.groupBy("words", "a", "l", "r", "score").agg(F.first("salt").alias("salt"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("k", "word"))), lambda w: w["word"]), " ").alias("phrase"))
+    best = Window.partitionBy("salt").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = spelled.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= reported)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+    return ranked.join(totals, "salt").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 
 
 def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:

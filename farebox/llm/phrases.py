@@ -34,8 +34,8 @@ COVERED = 80
 SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-# Distinct words that a task gathers before it sends them.
-_HELD_WORDS = 1_000_000
+# Distinct words that a task gathers before it sends them, and words of the corpus for each bucket of edges.
+_HELD_WORDS, _BUCKET_WORDS = 1_000_000, 4_000_000
 _LONG_WORD = 256
 _BREAK = 0x0A
 # Marks that end a piece all become line ends; these count as white space like blanks and tabs.
@@ -326,6 +326,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     frequent = words.where("key is not null")
     table = word_table(frequent, new_folder(spark, "word_table"))
     every = words.agg(F.sum("n")).first()[0] or 0
+    buckets = max(buckets, every // _BUCKET_WORDS)
     share = max(least, every // buckets)
     common = [r["key"] for r in frequent.where(F.col("n") > share).select("key").collect()]  # fewer than ``buckets``
     counts = stored(phrase_counts(source.select("salt", "text"), table, table.numbers(np.array(common, np.int64)), buckets, least), "phrase_counts")

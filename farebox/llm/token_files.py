@@ -16,7 +16,7 @@ from __future__ import annotations
 import io
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ FILE_IDS = 1 << 28
 BLOCK_IDS = 1 << 20
 # Longer than any document, so that none is cut.
 _WHOLE = 1 << 40
+# Ids below this are counted and ranked by tables instead of searches.
+_DENSE_IDS = 1 << 22
 _MAGIC = b"FBTOKEN1"
 
 # For each control byte, which of the 16 bytes of four 32-bit ranks are written.
@@ -77,6 +79,26 @@ def _read(file: io.IOBase, kind: str, count: int) -> np.ndarray:
     return np.frombuffer(found, kind)
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids and how often each occurs."""
+    if ids.max(initial=0) >= _DENSE_IDS:
+        return np.unique(ids, return_counts=True)
+    count = np.bincount(ids)
+    found = np.flatnonzero(count)
+    return found, count[found]
+
+
+def _ranked(by_rank: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from ids to their ranks."""
+    if by_rank.max(initial=0) < _DENSE_IDS:
+        ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
+        ranks[by_rank] = np.arange(len(by_rank))
+        return ranks.__getitem__
+    in_order = np.argsort(by_rank)
+    ascending = by_rank[in_order]
+    return lambda ids: in_order[np.searchsorted(ascending, ids)]
+
+
 def ids_by_frequency(documents: DataFrame) -> np.ndarray:
     """All ids that occur in the column ``ids``, the most frequent first, equally frequent ones ascending.
 
@@ -86,7 +108,7 @@ def ids_by_frequency(documents: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, int] = {}
         for batch in batches:
-            found, count = np.unique(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), return_counts=True)
+            found, count = _counted(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
             for k, n in zip(found.tolist(), count.tolist()):
                 total[k] = total.get(k, 0) + n
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], ["id", "n"])
@@ -118,14 +140,13 @@ def write_token_files(documents: DataFrame, folder: str) -> DataFrame:
     rows = spark.read.parquet(place)
     by_rank = ids_by_frequency(rows)
     table = _MAGIC + _coded(by_rank)
-    in_order = np.argsort(by_rank)
-    ascending = by_rank[in_order]
+    ranked = _ranked(by_rank)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = _lengths(batch.column("ids")) // 4
             ranks = np.zeros((-(-lengths // 4) * 4).sum(), "<u4")
-            ranks[_places(lengths)] = in_order[np.searchsorted(ascending, np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))]
+            ranks[_places(lengths)] = ranked(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
             control, data = encode(ranks)
             groups = -(-lengths // 4)
             taken = np.append(0, np.cumsum(_WRITTEN.sum(1)[control]))[np.append(0, np.cumsum(groups))]

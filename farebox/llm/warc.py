@@ -80,7 +80,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     stored (one of them, if that id is repeated). A null payload is empty.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumns({"row": F.monotonically_increasing_id(), "digest": F.sha1("payload"), "size": F.length("payload").cast("long")})
+    # Stored, since rows that are numbered again, after a shuffle or on other executors, may get other numbers.
+    rows = stored(rows.withColumns({"row": F.monotonically_increasing_id(), "digest": F.sha1("payload"), "size": F.length("payload").cast("long")}), "numbered_pages")
     groups = rows.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.max(F.struct("id", "row")).alias("holder"), F.count("*").alias("n"))
     groups = stored(groups.where("n > 1").select("digest", "holder"), "shared_payloads")
     revisit = F.col("holder").isNotNull() & (F.col("holder.row") != F.col("row"))

@@ -71,6 +71,15 @@ def test_archives_give_back_every_page(spark, scratch):
         assert r["payload"] is None if again else bytes(r["payload"]) == data
 
 
+def test_shuffled_pages_keep_their_payloads(spark, scratch):
+    pages = [(k, f"http://example.org/{k}", f"<p>{k % 20}</p>" * 200) for k in range(400)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    found = warc.read_archives(warc.write_archives(table, scratch)).collect()
+    stored = {r["page_id"]: bytes(r["payload"]).decode() for r in found if r["record_type"] == "response"}
+    assert stored == {k: html for k, _, html in pages if k >= 380}
+    assert {r["page_id"]: r["refers_to"] for r in found if r["page_id"] < 380} == {k: 380 + k % 20 for k in range(380)}
+
+
 def test_archive_dictionary_knows_the_headers(spark, scratch):
     r = np.random.default_rng(7)
     pages = [(k, f"http://example.org/{k}", " ".join(map(str, r.integers(0, 500, 150)))) for k in range(400)]

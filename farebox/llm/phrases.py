@@ -34,8 +34,10 @@ COVERED = 80
 SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
 
-# Distinct words that a task gathers before it sends them, and words of the corpus for each bucket of edges.
-_HELD_WORDS, _BUCKET_WORDS = 1_000_000, 4_000_000
+# Words of the corpus for each bucket of edges; bounds what a task holds.
+BUCKET_WORDS = 1_000_000
+# Distinct words that a task gathers before it sends them.
+_HELD_WORDS = 1_000_000
 _LONG_WORD = 256
 _BREAK = 0x0A
 # Marks that end a piece all become line ends; these count as white space like blanks and tabs.
@@ -270,9 +272,14 @@ def phrase_counts(docs: DataFrame, table: WordTable, common: np.ndarray, buckets
                 yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(parts, pa.binary())], ["bucket", "edges"])
 
     def flows(bucket: list[bytes]) -> pa.RecordBatch:
-        parts = [np.frombuffer(p, np.uint8).reshape(LONGEST + 1, 4, -1).transpose(0, 2, 1) for p in bucket]
-        every = np.ascontiguousarray(np.concatenate(parts, 1)).view("<u4").reshape(LONGEST + 1, -1)
-        words, n = _summed(every[:LONGEST], every[LONGEST].astype(np.int64))
+        sizes = [len(p) // (4 * LONGEST + 4) for p in bucket]
+        every, end = np.empty((LONGEST + 1, sum(sizes), 4), np.uint8), 0
+        for part, size in zip(bucket, sizes):
+            every[:, end : end + size] = np.frombuffer(part, np.uint8).reshape(LONGEST + 1, 4, size).transpose(0, 2, 1)
+            end += size
+        bucket.clear()
+        numbers = every.view("<u4")[..., 0]
+        words, n = _summed(numbers[:LONGEST], numbers[LONGEST].astype(np.int64))
         shared = np.ones(words.shape[1], bool)
         out, counts = [], []
         for k in range(1, LONGEST + 1):
@@ -311,7 +318,7 @@ def scored_phrases(counts: DataFrame) -> DataFrame:
     return cuts.groupBy("words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")).select("words", "a", "cut.l", "cut.r", "cut.score")
 
 
-def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST, reported: int = REPORTED) -> DataFrame:
+def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST, reported: int = REPORTED, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     """The best ``reported`` phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
     A-Z are lower-cased. Pieces end at ``.,;:!?`` and line ends, words at blanks and
@@ -326,7 +333,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     frequent = words.where("key is not null")
     table = word_table(frequent, new_folder(spark, "word_table"))
     every = words.agg(F.sum("n")).first()[0] or 0
-    buckets = max(buckets, every // _BUCKET_WORDS)
+    buckets = max(buckets, every // bucket_words)
     share = max(least, every // buckets)
     common = [r["key"] for r in frequent.where(F.col("n") > share).select("key").collect()]  # fewer than ``buckets``
     counts = stored(phrase_counts(source.select("salt", "text"), table, table.numbers(np.array(common, np.int64)), buckets, least), "phrase_counts")

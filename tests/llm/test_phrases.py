@@ -54,7 +54,7 @@ def made_up_texts() -> list[tuple]:
 def test_phrases_match_a_plain_count(spark, reported):
     rows = made_up_texts()
     table = spark.createDataFrame([(t, l, 1, "x") for t, l in rows], "text string, lang string, n long, word string").repartition(6)
-    got = sorted(map(tuple, phrases.mine_phrases(table, reported=reported).collect()))
+    got = sorted(map(tuple, phrases.mine_phrases(table, reported=reported, bucket_words=500).collect()))
     want = sorted(expected(rows, reported))
     assert len(want) > 10
     assert got == want

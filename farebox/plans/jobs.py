@@ -110,6 +110,14 @@ class Repurchase:
 
         return self.ly.ws.value("model_split", build)
 
+    def evaluation_rows(self) -> DataFrame:
+        """Matrix rows of the customers held out from fitting."""
+        return self._split()[1]
+
+    def clusters(self) -> list[int]:
+        """The segments in the order of the matrix's one-hot entries."""
+        return [r["cluster"] for r in self.seg.segmented().select("cluster").distinct().orderBy("cluster").collect()]
+
     def strategy(self, name: str = "logistic_regression"):
         """(search, seconds, scored evaluation customers) of one strategy, searched once per session."""
 

@@ -16,6 +16,60 @@ PURCHASE_LAYERS = resources.files("farebox.plans").joinpath("purchase_layers.sql
 
 # Final statements over the layer definitions, by query name.
 LAYER_QUERIES = {
+    "revenue_concentration": """
+        WITH spends AS (
+            SELECT regime, customer_id, sum(coalesce(gmv, 0)) AS spend, count(DISTINCT order_id) > 1 AS again
+            FROM train WHERE customer_id <> 'Cliente_-1' GROUP BY regime, customer_id
+        ),
+        placed AS (
+            SELECT *, row_number() OVER (PARTITION BY regime ORDER BY spend) AS i, count(*) OVER (PARTITION BY regime) AS n FROM spends
+        )
+        SELECT regime, count(*) AS customers, sum(spend) AS gmv_total,
+               sum(spend) FILTER (WHERE again) / sum(spend) AS repeat_share,
+               sum(spend) FILTER (WHERE i > n - ceil(n / 10)) / sum(spend) AS top_share,
+               sum((2 * i - n - 1) * spend) / (max(n) * sum(spend)) AS gini
+        FROM placed GROUP BY regime
+    """,
+    "sales_change_causes": """
+        WITH sold AS (
+            SELECT year(purchase_date) AS year, route, sum(tickets) AS t, sum(gmv) AS g FROM silver WHERE gmv IS NOT NULL GROUP BY ALL
+        ),
+        sides AS (
+            SELECT coalesce(a.year, b.year + 1) AS year, a.t AS t, a.g AS g, b.t AS t0, b.g AS g0, coalesce(a.t > 0 AND b.t > 0, false) AS shared
+            FROM sold a FULL JOIN sold b ON a.route = b.route AND a.year = b.year + 1
+        )
+        SELECT CAST(year AS INTEGER) AS year, sum(g0) AS gmv_before, sum(g) AS gmv,
+               coalesce(sum((t - t0) * g0 / t0) FILTER (WHERE shared), 0) AS volume_effect,
+               coalesce(sum((g / t - g0 / t0) * t) FILTER (WHERE shared), 0) AS price_effect,
+               coalesce(sum(g) FILTER (WHERE NOT shared), 0) AS added_routes,
+               -coalesce(sum(g0) FILTER (WHERE NOT shared), 0) AS dropped_routes
+        FROM sides GROUP BY year HAVING count(g) > 0 AND count(g0) > 0
+    """,
+    "carrier_price_index": """
+        WITH sold AS (
+            SELECT route, carrier, sum(tickets) AS t, sum(gmv) AS g FROM train
+            WHERE gmv IS NOT NULL AND tickets > 0 AND carrier <> '0' GROUP BY route, carrier
+        ),
+        against AS (
+            SELECT a.route, a.carrier, a.t, a.g, sum(b.g) / sum(b.t) AS price
+            FROM sold a JOIN sold b ON a.route = b.route AND a.carrier <> b.carrier GROUP BY ALL
+        )
+        SELECT carrier, count(*) AS routes, CAST(sum(t) AS BIGINT) AS tickets, sum(g) AS gmv, sum(t * price) AS rival_gmv, sum(g) / sum(t * price) AS price_index
+        FROM against GROUP BY carrier
+    """,
+    "open_data_release_job": """
+        WITH fine AS (
+            SELECT date_trunc('month', purchase_date) AS m, date_trunc('year', purchase_date) AS y, origin, destination, customer_id, coalesce(gmv, 0) AS g FROM clean
+        ),
+        level1 AS (SELECT m, origin, destination, count(DISTINCT customer_id) AS c, count(*) AS n, sum(g) AS g FROM fine GROUP BY ALL HAVING c >= 5),
+        left1 AS (SELECT * FROM fine ANTI JOIN level1 USING (m, origin, destination)),
+        level2 AS (SELECT y, origin, destination, count(DISTINCT customer_id) AS c, count(*) AS n, sum(g) AS g FROM left1 GROUP BY ALL HAVING c >= 5),
+        left2 AS (SELECT * FROM left1 ANTI JOIN level2 USING (y, origin, destination)),
+        level3 AS (SELECT y, origin, count(DISTINCT customer_id) AS c, count(*) AS n, sum(g) AS g FROM left2 GROUP BY ALL HAVING c >= 5)
+        SELECT 1 AS level, CAST(m AS DATE) AS period, origin, destination, c AS customers, n AS purchases, g AS gmv_total FROM level1
+        UNION ALL SELECT 2, CAST(y AS DATE), origin, destination, c, n, g FROM level2
+        UNION ALL SELECT 3, CAST(y AS DATE), origin, NULL, c, n, g FROM level3
+    """,
     "time_to_repurchase": """
         WITH booked AS (
             SELECT customer_id, min({'n': row_number, 'd': purchase_date, 'r': regime}) AS b
@@ -386,6 +440,40 @@ _UPLOAD_PARSE = r"""
 """
 
 UPLOAD_QUERIES = {
+    "customer_refresh_job": """
+        , versions AS (
+            SELECT *, 0 AS uploaded, NULL AS file_name, NULL AS line_no FROM purchases
+            UNION ALL BY NAME SELECT *, 1 AS uploaded FROM ingested
+        ),
+        placed AS (
+            SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, uploaded DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
+                       customer_hash DESC NULLS LAST, purchase_date DESC, purchase_time DESC NULLS LAST, origin_hash DESC NULLS LAST, destination_hash DESC NULLS LAST,
+                       return_origin_hash DESC NULLS LAST, return_destination_hash DESC NULLS LAST, carrier_hash DESC NULLS LAST,
+                       return_carrier_hash DESC NULLS LAST, gmv DESC NULLS LAST, tickets DESC) AS place,
+                   row_number() OVER (PARTITION BY order_id, uploaded ORDER BY loaded_at DESC, customer_hash DESC NULLS LAST, purchase_date DESC,
+                       purchase_time DESC NULLS LAST, origin_hash DESC NULLS LAST, destination_hash DESC NULLS LAST, return_origin_hash DESC NULLS LAST,
+                       return_destination_hash DESC NULLS LAST, carrier_hash DESC NULLS LAST, return_carrier_hash DESC NULLS LAST, gmv DESC NULLS LAST, tickets DESC) AS own_place,
+                   coalesce(origin_hash, '0') AS o, coalesce(destination_hash, '0') AS d, coalesce(return_destination_hash, '0') AS r,
+                   coalesce(carrier_hash, '0') AS k, CASE WHEN gmv IS NULL OR isnan(gmv) THEN 0 ELSE gmv END AS g
+            FROM versions
+        ),
+        valid AS (
+            SELECT * FROM placed WHERE NOT coalesce(NOT isnan(gmv) AND gmv <= 0, false) AND o <> d AND (r = '0' OR (r = o AND tickets <> 1))
+        ),
+        now AS (SELECT * FROM valid WHERE place = 1),
+        replaced AS (SELECT order_id FROM placed WHERE place = 1 AND uploaded = 1),
+        refreshed AS (
+            SELECT DISTINCT customer_hash FROM valid SEMI JOIN replaced USING (order_id) WHERE place = 1 OR (uploaded = 0 AND own_place = 1)
+        ),
+        most AS (SELECT customer_hash, max(g) AS g FROM (SELECT customer_hash, k, sum(g) AS g FROM now GROUP BY ALL) GROUP BY ALL)
+        SELECT n.customer_hash, count(*) AS bookings, sum(n.g) AS gmv_total, CAST(sum(n.tickets) AS BIGINT) AS tickets_total,
+               min(CAST(n.purchase_date AS DATE)) AS first_purchase, max(CAST(n.purchase_date AS DATE)) AS last_purchase,
+               count(DISTINCT n.d) AS destinations, CASE WHEN sum(n.g) > 0 THEN max(m.g) / sum(n.g) END AS loyalty_score,
+               CAST(coalesce(bool_or(f.hit), false) AS INTEGER) AS refreshed
+        FROM now n JOIN most m ON n.customer_hash IS NOT DISTINCT FROM m.customer_hash
+        LEFT JOIN (SELECT customer_hash, true AS hit FROM refreshed) f ON n.customer_hash IS NOT DISTINCT FROM f.customer_hash
+        GROUP BY n.customer_hash
+    """,
     "bronze_ingest": "SELECT * FROM ingested",
     "upload_quarantine": "SELECT file_name, line_no, reason, line FROM checked WHERE reason IS NOT NULL",
     "bronze_append": """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import nan_to_null, regime
 from farebox.operators import calendar as cal
-from farebox.operators import cleaning, encoding
+from farebox.operators import cleaning, encoding, refresh
 from farebox.plans.layers import Layers, add_hour_bands, add_route_labels
 from farebox.plans.workspace import new_folder
 from farebox.sources.commits import CommitLog, Run
@@ -111,3 +111,41 @@ def silver_append_job(spark: SparkSession, folder: str, root: str | None = None)
         run.write("silver", add_route_labels(add_hour_bands(cal.add_calendar(clean, calendar))).select(*SILVER_COLUMNS))
         log.commit(run)
     return log.table("silver")
+
+
+def _customer_state(log: CommitLog) -> DataFrame:
+    """The newest totals of every contact, marked if the last run refreshed them."""
+    newest = log.table("totals").groupBy("customer_hash").agg(F.max_by(F.struct("run", *refresh.TOTALS), "run").alias("t"))
+    last = F.col("run") == F.lit(len(log.runs()) - 1)
+    refreshed = (last & (F.col("run") > 0)).cast("int").alias("refreshed")
+    return newest.select("customer_hash", "t.*").where("bookings > 0").select("customer_hash", *refresh.TOTALS, refreshed)
+
+
+def customer_refresh_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the customer totals under ``root`` up to date with new upload files; returns the whole table.
+
+    The first run counts all purchases. After that, a run stores the bookings that its
+    files add or change and the new totals of the contacts whom these concern, in one
+    commit. A file that was taken before changes nothing. ``refreshed`` marks the
+    contacts of the last run.
+    """
+    ly = Layers(spark, folder)
+    log = CommitLog(spark, root or new_folder(spark, "customer_refresh"))
+    if not log.runs():
+        run = log.begin()
+        delivered = {"uploaded": F.lit(0), "file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")}
+        run.write("files", spark.createDataFrame([], "file_name string"))
+        bookings = run.write("bookings", refresh.newest_versions(ly.raw().withColumns(delivered)))
+        run.write("totals", refresh.contact_totals(bookings).withColumn("run", F.lit(0)))
+        log.commit(run)
+    run, number = log.begin(), len(log.runs())
+    checked = _parse_new_files(log, run, ly.table("upload_lines"))
+    if checked is not None:
+        stored = refresh.newest_versions(log.table("bookings"))
+        changed = run.write("changed", refresh.changed_bookings(stored, _valid(checked).withColumn("uploaded", F.lit(1))))
+        contacts = run.write("contacts", refresh.touched_contacts(changed))
+        new = run.write("bookings", changed.drop("before"))
+        bookings = refresh.newest_versions(log.table("bookings").unionByName(new))
+        run.write("totals", refresh.refreshed_totals(bookings, contacts).withColumn("run", F.lit(number)))
+        log.commit(run)
+    return _customer_state(log)

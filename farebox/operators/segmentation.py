@@ -1,24 +1,25 @@
 """Customer segmentation: standardisation, k-means, personas, PCA and segment reports.
 
-The heavy work is distributed: MLlib k-means fits the clusters, and every
-refinement step is one pass over the customers with the k centres inlined as
-literals. Only models - k centres, an 11 x 11 covariance matrix, per-cluster
-means - exist on the driver.
+The heavy work is distributed: every step of k-means is one pass over the customers,
+in which a task reduces its rows to one sum per cluster. Only models - k centres, an
+11 x 11 covariance matrix, per-cluster means - and a sample of bounded size exist on
+the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pyarrow as pa
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.customers import CLUSTER_FEATURES
+from farebox.operators.ordering import seeded_sample
 from farebox.operators.partitioning import right_size
 
 # Persona names, in the order they are handed out, with the mean that picks each.
@@ -35,6 +36,10 @@ DEFAULT_K = 5
 CURVE_KS = list(range(3, 11))
 PROFILE_KS = [4, 5, 6]
 SEED = 42
+# A customer may be this much nearer to another cluster's mean, relative to its own distance.
+TOLERANCE = 1e-10
+# Customers on which k-means looks for its first centres, with so many starts and steps.
+SAMPLE, STARTS, SAMPLE_STEPS = 10_000, 4, 50
 
 
 def standardize(features: DataFrame, columns: Sequence[str] = CLUSTER_FEATURES, key: str = "customer_id") -> DataFrame:
@@ -64,63 +69,84 @@ def scaler_parameters(features: DataFrame, columns: Sequence[str] = CLUSTER_FEAT
     return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def _nearest(centres: np.ndarray, scaled: str = "scaled") -> Column:
-    """Index of the nearest centre (squared Euclidean), as an expression with the centres inlined."""
-    dims = centres.shape[1]
-    dists = []
-    for j, c in enumerate(centres):
-        d = None
-        for i in range(dims):
-            term = (F.col(scaled)[i] - F.lit(float(c[i]))) ** 2
-            d = term if d is None else d + term
-        dists.append(F.struct(d.alias("d"), F.lit(j).alias("j")))
-    return F.least(*dists)["j"] if len(dists) > 1 else F.lit(0)
-
-
-def _centre_frame(spark, centres: np.ndarray, name: str):
-    rows = [([[float(x) for x in c] for c in np.nan_to_num(centres, nan=1e300)],)]
-    return F.broadcast(spark.createDataFrame(rows, f"{name} array<array<double>>"))
-
-
-def _nearest_to(centres_col: str, scaled: str = "scaled") -> Column:
-    """Index of the nearest centre in an array column of centres (first one on a tie).
-
-    The centres travel as data, not as literals, so every refinement pass
-    runs the same generated code.
-    """
-    d = F.transform(
-        F.col(centres_col),
-        lambda c: F.aggregate(F.zip_with(F.col(scaled), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
-
-
-def _means(data: DataFrame, centres: np.ndarray, prev, k: int, dims: int):
-    """Per cluster under ``centres``: size and mean vector; plus customers whose cluster differs under ``prev``."""
-    spark = data.sparkSession
-    framed = data.crossJoin(_centre_frame(spark, centres, "_cur"))
-    if prev is not None:
-        framed = framed.crossJoin(_centre_frame(spark, prev, "_prev"))
-    framed = framed.withColumn("cluster", _nearest_to("_cur"))
-    moved = (_nearest_to("_prev") != F.col("cluster")) if prev is not None else F.lit(False)
-    rows = (
-        framed.withColumn("_moved", moved)
-        .groupBy("cluster")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if("_moved").alias("_mv"),
-            *[F.avg(F.col("scaled")[i]).alias(f"_m{i}") for i in range(dims)],
-        )
-        .collect()
-    )
-    means = np.full((k, dims), np.nan)
-    sizes = np.zeros(k, dtype=np.int64)
-    total_moved = 0
-    for r in rows:
-        means[r["cluster"]] = [r[f"_m{i}"] for i in range(dims)]
-        sizes[r["cluster"]] = r["_n"]
-        total_moved += r["_mv"]
-    return means, sizes, total_moved
+def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of each row to each centre."""
+    found = np.zeros((len(x), len(centres)))
+    for i in range(x.shape[1]):
+        found += (x[:, i, None] - centres[None, :, i]) ** 2
+    return found
+
+
+def _vectors(column: pa.Array, dims: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+
+
+_SUMS = "fit int, cluster int, n long, restless long, inertia double, sums array<double>, distance double, vector array<double>"
+
+
+def _summed(fits: list[tuple[np.ndarray, np.ndarray | None]]):
+    """What a task's customers add to every fit: sizes and sums of clusters, and the customer farthest from its centre."""
+    dims = fits[0][0].shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = [np.zeros(len(c), np.int64) for c, _ in fits]
+        sums = [np.zeros(c.shape) for c, _ in fits]
+        restless, inertia = [0] * len(fits), [0.0] * len(fits)
+        far: list[tuple[float, list[float]]] = [(-1.0, [0.0] * dims)] * len(fits)
+        for batch in batches:
+            x = _vectors(batch.column("scaled"), dims)
+            if not len(x):
+                continue
+            for f, (centres, before) in enumerate(fits):
+                d = _distances(x, centres)
+                cluster, nearest = d.argmin(1), d.min(1)
+                n[f] += np.bincount(cluster, minlength=len(centres))
+                np.add.at(sums[f], cluster, x)
+                if before is not None:
+                    own = d[np.arange(len(x)), _distances(x, before).argmin(1)]
+                    restless[f] += int((own > nearest * (1 + TOLERANCE) + TOLERANCE**2).sum())
+                    inertia[f] += float(own.sum())
+                far[f] = max(far[f], (float(nearest.max()), x[nearest.argmax()].tolist()))
+        rows = [
+            (f, k, int(n[f][k]), restless[f] if k == 0 else 0, inertia[f] if k == 0 else 0.0, sums[f][k].tolist(), *far[f])
+            for f, (centres, _) in enumerate(fits)
+            for k in range(len(centres))
+        ]
+        numbers = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.float64(), pa.list_(pa.float64())]
+        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), numbers)], [c.split()[0] for c in _SUMS.split(", ")])
+
+    return run
+
+
+def _assigned(centres: np.ndarray, key: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster = _distances(_vectors(batch.column("scaled"), centres.shape[1]), centres).argmin(1)
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(cluster, pa.int32())], [key, "cluster"])
+
+    return run
+
+
+def _first_centres(x: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ starts on a sample, each improved there; fewer than ``k`` if there are fewer different rows."""
+    k = min(k, len(np.unique(x, axis=0)))
+    rng, best = np.random.default_rng(seed), (np.inf, x[:k])
+    for _ in range(STARTS):
+        centres = x[[rng.integers(len(x))]]
+        while len(centres) < k:
+            d = _distances(x, centres).min(1)
+            centres = np.vstack([centres, x[rng.choice(len(x), p=d / d.sum())]])
+        for _ in range(SAMPLE_STEPS):
+            cluster = _distances(x, centres).argmin(1)
+            sizes = np.bincount(cluster, minlength=k)
+            means = centres.copy()
+            for j in np.flatnonzero(sizes):
+                means[j] = x[cluster == j].mean(0)
+            if np.allclose(means, centres, rtol=0, atol=1e-6):
+                break
+            centres = means
+        best = min(best, (_distances(x, centres).min(1).sum(), centres), key=lambda found: found[0])
+    return best[1]
 
 
 @dataclass
@@ -130,69 +156,64 @@ class Segmentation:
     k: int
     centres: np.ndarray
     sizes: np.ndarray
+    inertia: float  # squared distances of all customers to their cluster's mean
     assignments: DataFrame  # key, cluster
 
 
-def fit_kmeans(
-    scaled: DataFrame, k: int = DEFAULT_K, seed: int = SEED, key: str = "customer_id"
-) -> Segmentation:
-    """MLlib k-means, then Lloyd steps until no customer changes cluster.
+def fit_kmeans_curve(scaled: DataFrame, ks: Sequence[int], seed: int = SEED, key: str = "customer_id") -> dict[int, Segmentation]:
+    """K-means for several numbers of clusters at once: every pass over the customers serves all of them.
 
-    At the end every cluster is non-empty and every customer is at least as
-    close to its own cluster's mean as to any other mean. The input is cached
-    while iterating; it is cheap to recompute from its materialised source.
+    The starts come from a sample of ``SAMPLE`` customers; all passes after that read
+    every customer. A fit ends when no customer is nearer to another cluster's mean than
+    to its own, up to ``TOLERANCE``. Each pass before that brings customers nearer to
+    their means, so the passes come to an end. With fewer different customers than
+    clusters, there are as many clusters as those.
     """
-    data = right_size(scaled.select(key, "scaled")).persist()
-    dims = len(data.select("scaled").first()["scaled"])
-    # MLlib brings the centres close; the Lloyd steps below make the fixed point exact.
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="_v", predictionCol="cluster").fit(
-        data.withColumn("_v", array_to_vector("scaled"))
-    )
-    centres = np.array([np.asarray(c) for c in model.clusterCenters()])
-    k_found = len(centres)
-    prev = None
-    while True:
-        # One pass: the means under the current centres, and how many customers
-        # moved since the previous centres. No move means the centres are the
-        # means of their own assignment: a fixed point.
-        means, sizes, moved = _means(data, centres, prev, k_found, dims)
-        if (sizes == 0).any():
-            # Re-seed an empty cluster at the customer farthest from its centre.
-            far = (
-                data.withColumn("cluster", _nearest(centres))
-                .withColumn("_d", _dist_to(centres, "cluster"))
-                .orderBy(F.desc("_d"), F.asc(key))
-                .select("scaled")
-                .first()["scaled"]
-            )
-            means = np.where(np.isnan(means), centres, means)
-            means[int(np.argmax(sizes == 0))] = np.asarray(far)
-            prev, centres = None, means
-            continue
-        if prev is not None and moved == 0:
-            break
-        prev, centres = centres, means
-    out = data.crossJoin(_centre_frame(data.sparkSession, centres, "_cur")).select(key, _nearest_to("_cur").alias("cluster"))
-    return Segmentation(k_found, centres, sizes, out)
-
-
-def _dist_to(means: np.ndarray, cluster: str) -> Column:
-    expr = None
-    for j, c in enumerate(means):
-        d = None
-        for i, ci in enumerate(np.nan_to_num(c)):
-            term = (F.col("scaled")[i] - F.lit(float(ci))) ** 2
-            d = term if d is None else d + term
-        expr = F.when(F.col(cluster) == j, d) if expr is None else expr.when(F.col(cluster) == j, d)
-    return expr
-
-
-def inertia(scaled: DataFrame, seg: Segmentation, key: str = "customer_id") -> DataFrame:
-    """Within-cluster sum of squared distances to the cluster means."""
-    joined = scaled.join(seg.assignments, key)
-    return joined.agg(F.sum(_dist_to(seg.centres, "cluster")).alias("inertia")).select(
-        F.lit(seg.k).cast("int").alias("k"), "inertia"
-    )
+    sample = scaled.join(F.broadcast(seeded_sample(scaled, SAMPLE, seed, key)), key).orderBy("sample_rank").select("scaled").collect()
+    if not sample:
+        raise ValueError("no customers to segment")
+    x = np.array([r["scaled"] for r in sample])
+    current = {k: _first_centres(x, k, seed) for k in ks}
+    before: dict[int, np.ndarray | None] = dict.fromkeys(ks)
+    sizes: dict[int, np.ndarray] = {}
+    done: dict[int, Segmentation] = {}
+    data = right_size(scaled.select("scaled")).persist()
+    try:
+        while open_ks := [k for k in ks if k not in done]:
+            tasks = data.mapInArrow(_summed([(current[k], before[k]) for k in open_ks]), _SUMS)
+            totals = [F.sum(c).alias(c) for c in ("n", "restless", "inertia")] + [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(x.shape[1])]
+            found = tasks.groupBy("fit", "cluster").agg(*totals, F.max(F.struct("distance", "vector")).alias("far")).orderBy("fit", "cluster").collect()
+            for f, k in enumerate(open_ks):
+                rows = [r for r in found if r["fit"] == f]  # one for each cluster
+                n = np.array([r["n"] for r in rows])
+                if before[k] is not None and not rows[0]["restless"]:
+                    assignments = scaled.select(key, "scaled").mapInArrow(_assigned(before[k], key), f"{key} string, cluster int")
+                    done[k] = Segmentation(len(current[k]), current[k], sizes[k], rows[0]["inertia"], assignments)
+                    continue
+                means = np.array([[r[f"s{i}"] for i in range(x.shape[1])] for r in rows]) / np.maximum(n, 1)[:, None]
+                empty = np.flatnonzero(n == 0)
+                if len(empty):  # an empty cluster starts anew at the customer farthest from its centre, if there is one
+                    means[empty] = current[k][empty]
+                    if rows[0]["far"]["distance"] > 0:
+                        means[empty[0]] = rows[0]["far"]["vector"]
+                    else:
+                        means = means[n > 0]
+                    before[k], current[k] = None, means
+                else:
+                    before[k], current[k], sizes[k] = current[k], means, n
+    finally:
+        data.unpersist()
+    return done
+
+
+def fit_kmeans(scaled: DataFrame, k: int = DEFAULT_K, seed: int = SEED, key: str = "customer_id") -> Segmentation:
+    """K-means for one number of clusters; see ``fit_kmeans_curve``."""
+    return fit_kmeans_curve(scaled, [k], seed, key)[k]
+
+
+def inertia(scaled: DataFrame, seg: Segmentation) -> DataFrame:
+    """Within-cluster sum of squared distances to the cluster means, as the fit's last pass found it."""
+    return scaled.sparkSession.createDataFrame([(seg.k, seg.inertia)], "k int, inertia double")
 
 
 def silhouette(scaled: DataFrame, seg: Segmentation, key: str = "customer_id") -> DataFrame:

@@ -376,8 +376,8 @@ def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 def _curve(spark: SparkSession, folder: str, measure) -> DataFrame:
     seg = jobs.Segments(spark, folder)
     out = None
-    for k in segmentation.CURVE_KS:
-        part = measure(seg.scaled(), seg.fit(k))
+    for fit in seg.fits(segmentation.CURVE_KS).values():
+        part = measure(seg.scaled(), fit)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -393,8 +393,8 @@ def squared_silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     seg = jobs.Segments(spark, folder)
     out = None
-    for k in segmentation.PROFILE_KS:
-        part = segmentation.segment_profiles(seg.features(), seg.fit(k))
+    for fit in seg.fits(segmentation.PROFILE_KS).values():
+        part = segmentation.segment_profiles(seg.features(), fit)
         out = part if out is None else out.unionByName(part)
     return out
 

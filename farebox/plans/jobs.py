@@ -7,6 +7,8 @@ back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,17 @@ class Segments:
     def scaled(self) -> DataFrame:
         return self.ly.ws.layer("scaled", lambda: segmentation.standardize(self.features()))
 
-    def fit(self, k: int = segmentation.DEFAULT_K) -> segmentation.Segmentation:
-        def build():
-            seg = segmentation.fit_kmeans(self.scaled(), k)
-            seg.assignments = self.ly.ws.layer(f"assignments_k{k}", lambda: seg.assignments)
-            return seg
+    def fits(self, ks: Sequence[int]) -> dict[int, segmentation.Segmentation]:
+        """The fits for several k; those that this session has not made yet are made together."""
+        ws = self.ly.ws
+        missing = [k for k in ks if not ws.has_value(f"kmeans_k{k}")]
+        for k, seg in (segmentation.fit_kmeans_curve(self.scaled(), missing) if missing else {}).items():
+            seg.assignments = ws.layer(f"assignments_k{k}", lambda: seg.assignments)
+            ws.value(f"kmeans_k{k}", lambda: seg)
+        return {k: ws.value(f"kmeans_k{k}", None) for k in ks}
 
-        return self.ly.ws.value(f"kmeans_k{k}", build)
+    def fit(self, k: int = segmentation.DEFAULT_K) -> segmentation.Segmentation:
+        return self.fits([k])[k]
 
     def segmented(self) -> DataFrame:
         """Cluster input with the k = 5 cluster and persona name of each customer."""

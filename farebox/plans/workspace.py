@@ -80,6 +80,9 @@ class Workspace:
             Workspace._cache[key], Workspace._places[key] = written, target
         return written
 
+    def has_value(self, name: str) -> bool:
+        return self._key("value:" + name) in Workspace._cache
+
     def value(self, name: str, build):
         """A small driver-side value (a model, a fitted parameter) built once per session."""
         key = self._key("value:" + name)

@@ -60,6 +60,44 @@ def test_real_customers_reach_a_fixed_point(spark, data_root):
     assert 0 <= inertia < total
 
 
+def test_one_curve_serves_all_numbers_of_clusters(spark):
+    data = planted(spark, seed=1)
+    fits = segmentation.fit_kmeans_curve(data, [1, 2, 3, 6])
+    for k, seg in fits.items():
+        assert seg.k == k == len(seg.sizes) and seg.sizes.sum() == 180
+        check_fixed_point(data, seg)
+    falling = [seg.inertia for seg in fits.values()]
+    assert falling == sorted(falling, reverse=True)
+
+
+def test_fewer_different_customers_than_clusters(spark):
+    # Rows made up for the test: two places, each held by several customers.
+    data = spark.createDataFrame([(f"k{i}", [float(i % 2), 0.0]) for i in range(9)], "customer_id string, scaled array<double>")
+    seg = segmentation.fit_kmeans(data, k=5)
+    check_fixed_point(data, seg)
+    assert seg.k == 2 and seg.inertia == 0
+    with pytest.raises(ValueError):
+        segmentation.fit_kmeans(data.where("false"))
+
+
+def test_registered_segment_reports_keep_their_laws(spark, data_root):
+    from farebox.plans import catalog
+
+    folder = f"{data_root}/sf0.001"
+    customers = catalog.kmeans_segments(spark, folder).count()
+    elbow = [(r["k"], r["inertia"]) for r in catalog.elbow_curve(spark, folder).orderBy("k").collect()]
+    assert [k for k, _ in elbow] == segmentation.CURVE_KS and all(v >= 0 for _, v in elbow)
+    silhouettes = catalog.squared_silhouette_curve(spark, folder).collect()
+    assert [r["k"] for r in silhouettes] == segmentation.CURVE_KS and all(-1 <= r["silhouette"] <= 1 for r in silhouettes)
+    profiles = catalog.segment_profiles(spark, folder).groupBy("k").agg(F.sum("customers").alias("n"), F.count("*").alias("clusters")).collect()
+    assert {(r["k"], r["clusters"], r["n"]) for r in profiles} == {(k, k, customers) for k in segmentation.PROFILE_KS}
+    index = catalog.segment_index(spark, folder).collect()
+    assert sum(r["customers"] for r in index) == customers
+    assert sum(r["customers"] * r["idx_gmv_total"] for r in index) == pytest.approx(customers)
+    shares = catalog.segment_stability(spark, folder).groupBy("modal_regime").agg(F.sum("share").alias("s"), F.sum("customers").alias("n")).collect()
+    assert all(r["s"] == pytest.approx(1) for r in shares) and sum(r["n"] for r in shares) == customers
+
+
 def test_pca_matches_numpy(spark):
     data = planted(spark, dims=3)
     out = segmentation.pca_projection(data).toPandas().set_index("customer_id")

@@ -3,7 +3,7 @@
 A global row number is never computed by a window without a partition, which
 would pull every row into one task. ``ordinal`` numbers rows with a
 *two-level* scheme instead: rows are grouped into buckets that respect the
-order (for purchases the day and the first character of the booking code),
+order (for purchases the day and, on busy days, the start of the booking code),
 the small table of bucket sizes is accumulated into offsets, and each row adds
 its position inside its bucket. The buckets are a deterministic function of
 the row, so a lost task recomputes exactly the same numbers.
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from farebox.sources.tables import PURCHASE_COLUMNS
 
 SAMPLE_SEED = 42
+# Rows of one day that a task orders at once, and how many symbols booking codes are made of.
+DAY_ROWS = 500_000
+CODE_SYMBOLS = 36
 
 
 def ordinal(
@@ -57,15 +60,23 @@ def time_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
-def time_buckets() -> list[Column]:
-    """Order-respecting buckets of the time order; a hot day is split by booking-code prefix."""
-    return [F.col("purchase_date"), F.substring(F.col("order_id"), 1, 1)]
+def with_time_position(clean: DataFrame, total: str | None = None) -> DataFrame:
+    """Add ``row_number``, the position in time order; see ``ordinal`` for ``total``.
+
+    A day with more than ``DAY_ROWS`` rows is split by the start of its booking codes,
+    by as many characters as its number of rows needs.
+    """
+    # One row for each day.
+    days = clean.groupBy("purchase_date").agg(F.count("*").alias("_rows"))
+    characters = F.greatest(F.lit(0), F.ceil(F.log(F.col("_rows") / DAY_ROWS) / F.log(F.lit(CODE_SYMBOLS)))).cast("int")
+    sized = clean.join(F.broadcast(days.select("purchase_date", characters.alias("_characters"))), "purchase_date").select(*clean.columns, "_characters")
+    start = F.substring(F.col("order_id"), F.lit(1), F.col("_characters"))
+    return ordinal(sized, time_order(clean.columns), [F.col("purchase_date"), start], total=total).drop("_characters")
 
 
 def chronological_order(clean: DataFrame) -> DataFrame:
     """Number clean purchases 0..n-1 in time order."""
-    numbered = ordinal(clean, time_order(clean.columns), time_buckets())
-    return numbered.select("row_number", "order_id", "purchase_date", "loaded_at")
+    return with_time_position(clean).select("row_number", "order_id", "purchase_date", "loaded_at")
 
 
 def split_column(row_number: Column, n: Column, test_size: Column, val_size: Column) -> Column:
@@ -87,7 +98,7 @@ def temporal_split(clean: DataFrame, test_size: int | None = None, val_size: int
 
     Default sizes are n // 5 for test and n // 10 for validation.
     """
-    numbered = ordinal(clean, time_order(clean.columns), time_buckets(), total="_n")
+    numbered = with_time_position(clean, total="_n")
     n = F.col("_n")
     test = F.lit(test_size) if test_size is not None else F.floor(n / 5)
     val = F.lit(val_size) if val_size is not None else F.floor(n / 10)
@@ -122,6 +133,6 @@ __all__ = [
     "seeded_sample",
     "split_column",
     "temporal_split",
-    "time_buckets",
     "time_order",
+    "with_time_position",
 ]

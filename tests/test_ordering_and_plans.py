@@ -19,7 +19,7 @@ def test_ordinal_matches_row_number_under_any_partitioning(spark):
     order = [F.col("purchase_date"), F.col("order_id"), F.col("v")]
     want = {(r["purchase_date"], r["order_id"], r["v"]): r["rn"] for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order)) - 1).collect()}
     for parts in (1, 3, 16):
-        got = ordering.ordinal(df.repartition(parts), order, ordering.time_buckets())
+        got = ordering.ordinal(df.repartition(parts), order, [F.col("purchase_date"), F.substring("order_id", 1, 1)])
         assert {(r["purchase_date"], r["order_id"], r["v"]): r["row_number"] for r in got.collect()} == want
 
 
@@ -117,3 +117,12 @@ def test_column_kinds_and_csv_reader(spark, scratch):
     row = read_purchase_csv(spark, f"{scratch}/p.csv").first()
     assert row["customer_hash"] == "c,1" and row["gmv"] == 12.5 and row["tickets"] == 2
     assert profiling.preview_rows(df, 1, "n").count() == 1
+
+
+def test_busy_days_are_split_by_as_much_of_the_code_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "DAY_ROWS", 3)  # so that a few rows make a busy day
+    rows = [(dt.date(2020, 1, 1 + (k % 7 == 0)), f"{k * 7919 % 1300:04d}", dt.datetime(2020, 1, 1)) for k in range(900)]
+    table = spark.createDataFrame(rows, "purchase_date date, order_id string, loaded_at timestamp_ntz")
+    found = ordering.with_time_position(table.repartition(5), total="n").orderBy("row_number").collect()
+    assert [(r["purchase_date"], r["order_id"]) for r in found] == sorted(r[:2] for r in rows)
+    assert [r["row_number"] for r in found] == list(range(900)) and found[0]["n"] == 900

@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Documents that the quality classifier accepts; it learns from the folder's labels."""
     statistics = stored(quality.document_statistics(docs.where(quality.fold() != 1)), "statistics")
     trees = quality.fit_quality(statistics, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_quality(docs, trees).where("quality_score >= 0.5").select(docs.columns)
+    return quality.with_quality(docs, trees, out_col="__quality").where("__quality >= 0.5").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that stand earlier in the corpus."""
-    cut = repeats.without_repeats(docs, as_text=True).withColumnRenamed("kept", "text")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.drop("text", "n_chars").columns).alias("__rest"))
+    cut = repeats.without_repeats(rows, as_text=True).select("__rest.*", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"))
+    return cut.select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -215,20 +215,24 @@ def completion_plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, ste
     return best
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS) -> DataFrame:
     """``pieces`` with sequence_id and offset: its place in a sequence of at most ``capacity`` tokens.
 
-    Needs a column ``length`` from 1 to ``capacity``; all other columns stay. Places
-    in a sequence follow each other from 0 without gaps. Equal rows are separate pieces.
+    Needs a column ``length`` from 1 to ``capacity``; all other columns stay, but for
+    earlier ones of those two names. Places in a sequence follow each other from 0
+    without gaps. Equal rows are separate pieces. ``steps`` bounds the search for fewer
+    sequences, see ``completion_plan``.
     """
-    rows = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces").withColumn("part", F.shiftright("row", 33))
+    pieces = pieces.drop("sequence_id", "offset")
+    whole = pieces.select("length", F.struct(*pieces.columns).alias("piece"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(whole, "pieces").withColumn("part", F.shiftright("row", 33))
     sizes = rows.groupBy("length", "part").count()
     before = F.coalesce(F.sum("count").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
     ranked = rows.withColumn("rank", within).join(sizes.select("length", "part", before.alias("before")), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most ``capacity`` rows
     slots, first, seen = [], 0, dict.fromkeys(counts, 0)
-    for filling, times in completion_plan(counts, capacity):
+    for filling, times in completion_plan(counts, capacity, steps):
         at = 0
         for n, take in sorted(filling, reverse=True):
             slots.append((n, seen[n], take, first, at))
@@ -249,11 +253,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
                 own, (a, b) = length == n, bounds[int(n)]
                 slot[own] = a + np.searchsorted(table[a:b, 1], rank[own], "right") - 1
             _, begin, take, sequence, at = table[slot].T
-            kept = batch.select(names)
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sequence + (rank - begin) // take), pa.array(at + (rank - begin) % take * length)], [*kept.schema.names, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([*batch.column("piece").flatten(), pa.array(sequence + (rank - begin) // take), pa.array(at + (rank - begin) % take * length)], [*names, "sequence_id", "offset"])
 
     schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.select(*names, "rank").mapInArrow(place, schema)
+    return ranked.select("length", "piece", "rank").mapInArrow(place, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -189,16 +189,16 @@ def scored(statistics: DataFrame, trees: Trees) -> DataFrame:
 
 
 def with_quality(docs: DataFrame, trees: Trees, text_col: str = "text", out_col: str = "quality_score") -> DataFrame:
-    """``docs`` with the score of each text."""
-    names = docs.columns
+    """``docs`` with the score of each text, in place of an earlier column of that name."""
+    names = docs.drop(out_col).columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in blocks(batch.column(text_col)):
-                part = batch.slice(a, b - a)
+                part = batch.slice(a, b - a).select(names)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(trees.score(text_statistics(data, offsets)))], [*names, out_col])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(out_col, T.DoubleType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.select(*names).schema, T.StructField(out_col, T.DoubleType())]))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

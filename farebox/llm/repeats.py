@@ -212,7 +212,7 @@ def _without_spans(names: list[str], as_text: bool):
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN, as_text: bool = False) -> DataFrame:
-    """``docs`` with kept, n_bytes, n_removed and n_spans in place of the text.
+    """``docs`` with kept, n_bytes, n_removed and n_spans in place of the text and of earlier columns of these names.
 
     A byte is removed when it lies in a string of ``span`` bytes that also starts
     earlier: in a document with a smaller id, or earlier in the same one. Strings are
@@ -245,8 +245,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ordered = snippets.repartition("gram", "part").sortWithinPartitions("gram", "part")
     factors = ordered.mapInArrow(_factors(span), "id long, tag long, begin long, end long")
     spans = copies.unionByName(factors).groupBy("id", "tag").agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
-    names = [c for c in docs.columns if c != text_col]
-    joined = tagged.join(spans, (F.col("__id") == spans.id) & (F.col("__tag") == spans.tag), "left").select(*names, "__text", "__spans")
+    spans = spans.withColumnsRenamed({"id": "__of", "tag": "__of_tag"})
+    names = docs.drop(text_col, "kept", "n_bytes", "n_removed", "n_spans").columns
+    joined = tagged.join(spans, (F.col("__id") == F.col("__of")) & (F.col("__tag") == F.col("__of_tag")), "left").select(*names, "__text", "__spans")
     added = [T.StructField("kept", T.StringType() if as_text else T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
     return joined.mapInArrow(_without_spans(names, as_text), T.StructType([*docs.select(*names).schema, *added]))
 

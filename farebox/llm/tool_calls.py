@@ -52,6 +52,12 @@ def schema_errors(value: Any, schema: dict, at: str = "$") -> list[str]:
     return errors
 
 
+def _number(text: str) -> int | float:
+    """A JSON number with a fraction or exponent; a whole one, such as 1.0 or 1e2, is an integer."""
+    value = float(text)
+    return int(value) if value.is_integer() else value
+
+
 def canonical(value: Any) -> str:
     """JSON with sorted keys and no spare white space."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
@@ -69,8 +75,9 @@ def _checked(schemas: dict[str, dict]):
             out = []
             for name, text in zip(batch.column("name").to_pylist(), batch.column("arguments").to_pylist()):
                 try:
-                    value = json.loads(text or "{}")
+                    value = json.loads(text or "{}", parse_float=_number)
                     written = canonical(value)
+                    written.encode()  # half a surrogate pair is no text
                     errors = schema_errors(value, schemas[name]) if name in schemas else ["no such tool"]
                     out.append((written, errors, sorted(_references(value))))
                 except (ValueError, RecursionError):  # not JSON, or without end
@@ -85,6 +92,18 @@ def _checked(schemas: dict[str, dict]):
     return run
 
 
+def _with_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each call and its result as one record, every part written by ``canonical``."""
+    for batch in batches:
+        records = []
+        for arguments, call, name, result in zip(*(batch.column(c).to_pylist() for c in ("arguments", "call_id", "name", "result"))):
+            fields = [f'"arguments":{arguments}'] if arguments is not None else []
+            fields += [f'"{k}":{canonical(v)}' for k, v in (("id", call), ("name", name), ("result", result)) if v is not None]
+            records.append("{" + ",".join(fields) + "}")
+        kept = batch.select([c for c in batch.schema.names if c not in ("arguments", "result")])
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(records, pa.string())], [*kept.schema.names, "record"])
+
+
 def _levels(calls: DataFrame) -> DataFrame:
     """row and level: 0 for a call that needs no other, else one more than the highest it needs; none within or behind a circle."""
     needs = calls.select("row", "conv_id", F.explode("needs").alias("call_id"))
@@ -137,8 +156,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     more = more.withColumnRenamed("content", "result").withColumns({"status": F.lit("duplicate_result"), "errors": F.array().cast("array<string>")})
     for further in (again, more):
         found = found.unionByName(further.select([c for c in columns if c in further.columns]), allowMissingColumns=True)
-    text = lambda c: F.regexp_extract(F.to_json(F.struct(F.col(c).alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)  # a JSON string, or nothing for null
-    fields = [F.concat(F.lit('"arguments":'), "arguments")]
-    fields += [F.concat(F.lit(f'"{k}":'), F.when(F.col(c).isNotNull(), text(c))) for k, c in (("id", "call_id"), ("name", "name"), ("result", "result"))]
-    record = F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
-    return found.select("conv_id", "position", "call_id", "name", "status", "errors", record.alias("record"))
+    schema = "conv_id long, position int, call_id string, name string, status string, errors array<string>, record string"
+    return found.select(columns).mapInArrow(_with_record, schema)

@@ -73,7 +73,7 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs):
             seen.add(data[at : at + 100])
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         want[k] = (len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), kept)
-    found = repeats.without_repeats(docs.drop("kept"))
+    found = repeats.without_repeats(docs)
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found.collect()} == want
     assert {"root", "rank"} <= set(found.columns)
 
@@ -196,6 +196,19 @@ def test_quality_scores_learn_from_statistics(spark):
     assert {r["score"] for r in quality.scored(statistics, empty).collect()} == {0.5}
 
 
+def test_columns_with_the_operators_own_names(spark):
+    # Texts and extra columns made up for the test.
+    passage = "".join(chr(97 + k * k % 23) for k in range(150))
+    rows = [(1, passage, "a", 1, 7, 0.5, b"x"), (2, passage + "!", "b", 2, 8, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, tag string, id long, n_bytes long, quality_score double, kept binary")
+    cut = {r["doc_id"]: r.asDict() for r in repeats.without_repeats(table).collect()}
+    assert cut[2]["kept"] == b"!" and cut[2]["n_bytes"] == 151 and (cut[2]["tag"], cut[2]["id"]) == ("b", 2)
+    pieces = spark.createDataFrame([(5, "p", "r", 1, 2, 3), (4, "q", "s", 4, 5, 6), (9, None, None, None, None, None)], "length long, part string, row string, rank int, before int, offset int")
+    packed = {r["length"]: r.asDict() for r in packing.pack(pieces, 9).collect()}
+    assert {n: (r["part"], r["row"], r["rank"], r["before"]) for n, r in packed.items()} == {5: ("p", "r", 1, 2), 4: ("q", "s", 4, 5), 9: (None,) * 4}
+    assert packed[5]["sequence_id"] == packed[4]["sequence_id"] and {packed[5]["offset"], packed[4]["offset"]} in ({0, 5}, {0, 4})
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(none).count() == 0

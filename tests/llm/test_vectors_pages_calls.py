@@ -123,3 +123,14 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[1]["record"] == '{"arguments":{"n":1,"q":"é"},"id":"b","name":"find","result":"say \\"b\\""}'
     assert json.loads(rows[2]["record"])["result"] == "first"
     assert rows[5]["errors"] == ["$.q: missing", "$.n: out of bounds", "$.x: unknown"]
+
+
+def test_records_have_one_way_to_write_each_value(spark):
+    # Calls made up for the test, with control characters, numbers in several forms and half a character.
+    given = [r'{"q": "\u001f\n", "n": 1.0}', '{"n": 1e2, "q": ""}', '{"n": 1.5, "q": ""}', r'{"q": "\ud800"}', '{"q": NaN}']
+    calls = spark.createDataFrame([(1, k, f"\x1f{k}", "find", text) for k, text in enumerate(given)], "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 9, "\x1f0", "\x1f\n")], "conv_id long, turn long, call_id string, content string")
+    found = tool_calls.link_tool_calls(calls, results, SCHEMAS).orderBy("position").collect()
+    assert found[0]["record"] == r'{"arguments":{"n":1,"q":"\u001f\n"},"id":"\u001f0","name":"find","result":"\u001f\n"}'
+    assert found[1]["record"].startswith('{"arguments":{"n":100,')
+    assert [r["errors"] for r in found] == [[], [], ["$.n: not integer"], ["$: not JSON"], ["$: not JSON"]]

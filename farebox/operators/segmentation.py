@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,11 +68,13 @@ def scaler_parameters(features: DataFrame, columns: Sequence[str] = CLUSTER_FEAT
 
 
 def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distance of each row to each centre."""
-    found = np.zeros((len(x), len(centres)))
-    for i in range(x.shape[1]):
-        found += (x[:, i, None] - centres[None, :, i]) ** 2
-    return found
+    """Squared Euclidean distance of each row to each centre, one column of many rows at a time."""
+    columns = np.ascontiguousarray(x.T)
+    found = np.zeros((len(centres), len(x)))
+    for total, centre in zip(found, centres):
+        for column, place in zip(columns, centre):
+            total += (column - place) ** 2
+    return found.T
 
 
 def _vectors(column: pa.Array, dims: int) -> np.ndarray:
@@ -101,7 +101,8 @@ def _summed(fits: list[tuple[np.ndarray, np.ndarray | None]]):
                 d = _distances(x, centres)
                 cluster, nearest = d.argmin(1), d.min(1)
                 n[f] += np.bincount(cluster, minlength=len(centres))
-                np.add.at(sums[f], cluster, x)
+                for i in range(dims):
+                    sums[f][:, i] += np.bincount(cluster, x[:, i], len(centres))
                 if before is not None:
                     own = d[np.arange(len(x)), _distances(x, before).argmin(1)]
                     restless[f] += int((own > nearest * (1 + TOLERANCE) + TOLERANCE**2).sum())
@@ -158,6 +159,7 @@ class Segmentation:
     sizes: np.ndarray
     inertia: float  # squared distances of all customers to their cluster's mean
     assignments: DataFrame  # key, cluster
+    nearest: np.ndarray  # a customer's cluster is that of the nearest of these points
 
 
 def fit_kmeans_curve(scaled: DataFrame, ks: Sequence[int], seed: int = SEED, key: str = "customer_id") -> dict[int, Segmentation]:
@@ -188,7 +190,7 @@ def fit_kmeans_curve(scaled: DataFrame, ks: Sequence[int], seed: int = SEED, key
                 n = np.array([r["n"] for r in rows])
                 if before[k] is not None and not rows[0]["restless"]:
                     assignments = scaled.select(key, "scaled").mapInArrow(_assigned(before[k], key), f"{key} string, cluster int")
-                    done[k] = Segmentation(len(current[k]), current[k], sizes[k], rows[0]["inertia"], assignments)
+                    done[k] = Segmentation(len(current[k]), current[k], sizes[k], rows[0]["inertia"], assignments, before[k])
                     continue
                 means = np.array([[r[f"s{i}"] for i in range(x.shape[1])] for r in rows]) / np.maximum(n, 1)[:, None]
                 empty = np.flatnonzero(n == 0)
@@ -216,16 +218,60 @@ def inertia(scaled: DataFrame, seg: Segmentation) -> DataFrame:
     return scaled.sparkSession.createDataFrame([(seg.k, seg.inertia)], "k int, inertia double")
 
 
-def silhouette(scaled: DataFrame, seg: Segmentation, key: str = "customer_id") -> DataFrame:
-    """Mean silhouette of a fit by Spark's evaluator, which is linear in the customers.
+def _spreads(models: list[tuple[np.ndarray, ...]]):
+    """What a task's customers add to the squared distances within each cluster."""
 
-    The evaluator measures distances as squared Euclidean: its cost is one
-    pass per cluster summary, where the plain Euclidean form needs every pair.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        within = [np.zeros(len(centres)) for _, centres, _ in models]
+        for batch in batches:
+            x = _vectors(batch.column("scaled"), models[0][1].shape[1])
+            for total, (nearest, centres, _) in zip(within, models):
+                cluster = _distances(x, nearest).argmin(1)
+                total += np.bincount(cluster, ((x - centres[cluster]) ** 2).sum(1), len(total))
+        rows = [(f, j, float(v)) for f, total in enumerate(within) for j, v in enumerate(total)]
+        yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), [pa.int32(), pa.int32(), pa.float64()])], ["fit", "cluster", "within"])
+
+    return run
+
+
+def _silhouette_sums(models: list[tuple[np.ndarray, ...]], within: list[np.ndarray]):
+    """The sum of a task's silhouettes for each fit, and the number of its customers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, n = np.zeros(len(models)), 0
+        for batch in batches:
+            x = _vectors(batch.column("scaled"), models[0][1].shape[1])
+            n += len(x)
+            for f, (nearest, centres, sizes) in enumerate(models):
+                row, cluster = np.arange(len(x)), _distances(x, nearest).argmin(1)
+                mean = _distances(x, centres) + within[f] / sizes  # mean squared distance to a cluster's members
+                others = sizes[cluster] - 1
+                own = mean[row, cluster] * sizes[cluster] / np.maximum(others, 1)
+                mean[row, cluster] = np.inf
+                next_ = mean.min(1)
+                most = np.maximum(own, next_)
+                sums[f] += np.where((others > 0) & (most > 0), (next_ - own) / np.where(most > 0, most, 1), 0.0).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(models)), pa.int32()), pa.array(sums), pa.array([n] * len(models), pa.int64())], ["fit", "total", "n"])
+
+    return run
+
+
+def silhouettes(scaled: DataFrame, fits: Sequence[Segmentation]) -> DataFrame:
+    """Mean silhouette of each fit by squared Euclidean distances, as Spark's evaluator defines it.
+
+    A customer's mean squared distance to a cluster follows from the cluster's mean and
+    the spread around it, so two passes over the customers serve all fits, without a join.
     """
-    joined = scaled.join(seg.assignments, key).withColumn("_v", array_to_vector("scaled"))
-    evaluator = ClusteringEvaluator(featuresCol="_v", predictionCol="cluster", distanceMeasure="squaredEuclidean")
-    value = evaluator.evaluate(joined.withColumn("cluster", F.col("cluster").cast("double")))
-    return scaled.sparkSession.createDataFrame([(seg.k, float(value))], "k int, silhouette double")
+    if any(len(seg.centres) < 2 for seg in fits):
+        raise ValueError("a silhouette needs at least two clusters")
+    vectors, models = scaled.select("scaled"), [(seg.nearest, seg.centres, seg.sizes) for seg in fits]
+    found = vectors.mapInArrow(_spreads(models), "fit int, cluster int, within double").groupBy("fit", "cluster").agg(F.sum("within").alias("within")).collect()
+    within = [np.zeros(len(seg.centres)) for seg in fits]
+    for r in found:  # one row for each cluster
+        within[r["fit"]][r["cluster"]] = r["within"]
+    sums = vectors.mapInArrow(_silhouette_sums(models, within), "fit int, total double, n long")
+    rows = sums.groupBy("fit").agg((F.sum("total") / F.sum("n")).alias("silhouette")).orderBy("fit").collect()
+    return scaled.sparkSession.createDataFrame([(fits[r["fit"]].k, r["silhouette"]) for r in rows], "k int, silhouette double")
 
 
 def segment_profiles(features: DataFrame, seg: Segmentation, key: str = "customer_id") -> DataFrame:

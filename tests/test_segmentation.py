@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from farebox.operators import segmentation
@@ -70,6 +72,16 @@ def test_one_curve_serves_all_numbers_of_clusters(spark):
     assert falling == sorted(falling, reverse=True)
 
 
+def test_silhouettes_of_all_fits_equal_those_of_the_evaluator(spark):
+    data = planted(spark, seed=2)
+    lone = spark.createDataFrame([("far", [90.0, 90.0, 90.0], 9)], data.schema)  # made up: a customer alone in its cluster
+    data = data.unionByName(lone).withColumn("vector", array_to_vector("scaled"))
+    fits = segmentation.fit_kmeans_curve(data, [2, 4, 7])
+    found = {r["k"]: r["silhouette"] for r in segmentation.silhouettes(data, list(fits.values())).collect()}
+    evaluator = ClusteringEvaluator(featuresCol="vector", predictionCol="cluster")
+    assert found == pytest.approx({k: evaluator.evaluate(data.join(seg.assignments, "customer_id")) for k, seg in fits.items()})
+
+
 def test_fewer_different_customers_than_clusters(spark):
     # Rows made up for the test: two places, each held by several customers.
     data = spark.createDataFrame([(f"k{i}", [float(i % 2), 0.0]) for i in range(9)], "customer_id string, scaled array<double>")

@@ -126,3 +126,18 @@ def test_busy_days_are_split_by_as_much_of_the_code_as_they_need(spark, monkeypa
     found = ordering.with_time_position(table.repartition(5), total="n").orderBy("row_number").collect()
     assert [(r["purchase_date"], r["order_id"]) for r in found] == sorted(r[:2] for r in rows)
     assert [r["row_number"] for r in found] == list(range(900)) and found[0]["n"] == 900
+
+
+def test_train_rows_are_stored_once_until_they_are_published(spark, data_root, scratch):
+    ly = Layers(spark, f"{data_root}/sf0.001", test_size=100, val_size=100)  # sizes of its own, so that its layers are new
+    looked_up = ly.train()
+    assert not ly.ws.has_layer("train")
+    published = ly.train(f"{scratch}/train")
+    assert sorted(looked_up.columns) == sorted(published.columns)
+    assert looked_up.exceptAll(published.select(looked_up.columns)).count() == 0 and looked_up.count() == published.count()
+
+
+def test_packed_keys_differ_as_their_texts_do(spark):
+    texts = ["00ff", "00FF", "0ff", "ff", "", "x", "c,1", "é"]  # made-up contacts, some of them no hexadecimal numbers
+    keys = [bytes(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "t string").select(encoding.packed(F.col("t"))).collect()]
+    assert len(set(keys)) == len(texts) and len(keys[0]) == 3

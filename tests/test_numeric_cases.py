@@ -208,3 +208,13 @@ def test_exact_quantiles_split_into_value_ranges_give_the_same_answer(spark):
         part = pdf[(pdf > 3).astype(int) == g]
         for i, p in enumerate(probs):
             assert whole[g][f"q{i}"] == split[g][f"q{i}"] == pytest.approx(np.quantile(part, p))
+
+
+def test_model_search_keeps_only_the_columns_that_a_fit_reads(spark, monkeypatch):
+    rows = [(f"c{i}", [1.0 * i], i % 2, 1.0, "text that no fit reads") for i in range(12)]  # made-up customers
+    table = spark.createDataFrame(rows, "customer_id string, features_vec array<double>, label long, weight double, rest string")
+    seen = []
+    monkeypatch.setattr(repurchase, "right_size", lambda df: seen.append(df.columns) or df)
+    monkeypatch.setattr(repurchase.CrossValidator, "fit", lambda self, df: df.count())
+    assert repurchase.randomized_search(table, repurchase.default_strategies()[0]) == 12
+    assert sorted(seen[0]) == ["features_vec", "fold", "label", "weight"]

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,6 +181,12 @@ def _factors(span: int):
     return run
 
 
+def parts_with_windows() -> Column:
+    """The parts that hold windows of a stretch: those of its windows' distances from the anchor, one for each window at most."""
+    anchor, last = F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.least(last, F.col("parts") - 1)), lambda step: F.pmod(anchor - step, F.col("parts")))
+
+
 def _without_spans(names: list[str], as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +244,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = settled.where("not gone").dropDuplicates(["gram", "variant"])
     crowds = firsts.groupBy("gram").agg(F.ceil(F.count("*") / STRETCHES).alias("parts")).where("parts > 1")
     parts = F.least(F.coalesce("parts", F.lit(1)), F.lit(span)).cast("long")
-    shared = firsts.join(crowds, "gram", "left").withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    shared = firsts.join(crowds, "gram", "left").withColumn("parts", parts).withColumn("part", F.explode(parts_with_windows()))
     cut = F.substring(F.col("text").cast("binary"), (start + 1).cast("int"), (count + span).cast("int"))
     once = texts.dropDuplicates(["id", "tag"])  # a repeated row is one document, not a copy of itself
     snippets = shared.join(once, ["id", "tag"]).select("gram", "part", "parts", "id", "tag", "place", cut.alias("bytes"))

@@ -215,3 +215,17 @@ def test_empty_tables(spark):
     assert repeats.without_repeats(none).count() == 0
     assert packing.packed_documents(none).count() == 0
     assert ngram_lm.with_scores(none, ngram_lm.train(none)).count() == 0
+
+
+def test_crowded_anchors_deal_a_stretch_only_to_parts_that_hold_its_windows(spark, monkeypatch):
+    # A made-up stretch of three windows (3, 2 and 1 bytes before the anchor), and one of a single window.
+    places = spark.createDataFrame([(3 << 8 | 2, 50), (3 << 8 | 2, 2), (7 << 8, 50)], "place long, parts long")
+    assert [sorted(r[0]) for r in places.select(repeats.parts_with_windows()).collect()] == [[1, 2, 3], [0, 1], [7]]
+    # Made-up documents that share a line between different texts.
+    line = "the same line stands in very many documents, each time between other words, and is over 100 bytes long."
+    rows = [(i, f"{i * 7919 % 1009} before {line} {i * 104729 % 997} after it, {i % 3} and so on") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = repeats.without_repeats(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(repeats, "STRETCHES", 4)
+    assert repeats.without_repeats(docs).orderBy("doc_id").collect() == plain
+    assert sum(r["n_removed"] > 0 for r in plain) == 59

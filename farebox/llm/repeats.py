@@ -7,8 +7,9 @@ for every 35 bytes instead of one window for each.
 
 Stretches that are equal as a whole are settled by their order alone. Where an anchor
 has several different stretches, as at the edges of a copied passage, the windows of
-the first stretch of each kind go into a suffix array; the longest previous factor of
-a window, found through the previous and next smaller text positions in suffix order,
+the first stretch of each kind are compared. Most of them stand nowhere else, which
+their hashes show. The others go into a suffix array; the longest previous factor of a
+window, found through the previous and next smaller text positions in suffix order,
 tells whether the window stands earlier in the corpus.
 """
 
@@ -134,6 +135,15 @@ def previous_matches(texts: np.ndarray, position: np.ndarray) -> np.ndarray:
     return out
 
 
+def shared_values(values: np.ndarray) -> np.ndarray:
+    """Which values stand more than once in an array."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 def _factors(span: int):
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -145,6 +155,9 @@ def _factors(span: int):
         share, part = table.column("parts").to_numpy()[owner], table.column("part").to_numpy()[owner]
         mine = (anchor[owner] - step) % share == part
         owner, step = owner[mine], step[mine]
+        hashes = span_hashes(prefix_hashes(data), offsets[owner] + step, offsets[owner] + step + span)
+        repeated = shared_values(hashes)
+        owner, step = owner[repeated], step[repeated]
         position = np.empty(len(owner), np.int64)
         position[np.lexsort((start[owner] + step, tags[owner], ids[owner]))] = np.arange(len(owner))
         texts = np.lib.stride_tricks.sliding_window_view(data, span)[offsets[owner] + step]

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -209,6 +210,21 @@ def test_columns_with_the_operators_own_names(spark):
     assert packed[5]["sequence_id"] == packed[4]["sequence_id"] and {packed[5]["offset"], packed[4]["offset"]} in ({0, 5}, {0, 4})
 
 
+def test_only_windows_that_stand_twice_are_sorted(monkeypatch):
+    """Three made-up stretches of 170 bytes around one anchor; 110 bytes of the last two are the same."""
+    r = np.random.default_rng(3)
+    rows = r.integers(97, 123, (3, 170), dtype=np.uint8)
+    rows[:, 68:100] = rows[0, 68:100]
+    rows[2, 30:140] = rows[1, 30:140]
+    longs = {"gram": [5] * 3, "part": [0] * 3, "parts": [1] * 3, "id": [1, 2, 3], "tag": [0] * 3, "place": [68 << 8 | 68] * 3}
+    batch = pa.RecordBatch.from_pydict({**{k: pa.array(v, pa.int64()) for k, v in longs.items()}, "bytes": pa.array([x.tobytes() for x in rows], pa.binary())})
+    sizes, search = [], repeats.previous_matches
+    monkeypatch.setattr(repeats, "previous_matches", lambda texts, position: sizes.append(len(texts)) or search(texts, position))
+    (found,) = repeats._factors(100)(iter([batch]))
+    assert found.to_pylist() == [{"id": 3, "tag": 0, "begin": 30, "end": 140}]
+    assert sizes == [22]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(none).count() == 0

@@ -141,3 +141,13 @@ def test_packed_keys_differ_as_their_texts_do(spark):
     texts = ["00ff", "00FF", "0ff", "ff", "", "x", "c,1", "é"]  # made-up contacts, some of them no hexadecimal numbers
     keys = [bytes(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "t string").select(encoding.packed(F.col("t"))).collect()]
     assert len(set(keys)) == len(texts) and len(keys[0]) == 3
+
+
+def test_contacts_travel_once_to_get_their_codes(spark, scratch):
+    hashes = ["00ff", "00FF", "a", "ab12", "ab12", "", None, "é"]  # made-up contacts
+    spark.createDataFrame([(h,) for h in hashes], "customer_hash string").write.parquet(f"{scratch}/contacts")
+    codes = encoding.customer_code_table(spark.read.parquet(f"{scratch}/contacts"))
+    known = sorted({h for h in hashes if h is not None})
+    assert {r["customer_hash"]: r["customer_id"] for r in codes.collect()} == {**{h: f"Cliente_{i}" for i, h in enumerate(known)}, None: "Cliente_-1"}
+    final = codes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final

@@ -218,3 +218,19 @@ def test_model_search_keeps_only_the_columns_that_a_fit_reads(spark, monkeypatch
     monkeypatch.setattr(repurchase.CrossValidator, "fit", lambda self, df: df.count())
     assert repurchase.randomized_search(table, repurchase.default_strategies()[0]) == 12
     assert sorted(seen[0]) == ["features_vec", "fold", "label", "weight"]
+
+
+def test_candidates_of_the_same_model_are_fitted_once(spark, monkeypatch):
+    rows = [(f"c{i}", [float(i % 7), float(i * i % 11)], [i % 2], int(i % 3 == 0)) for i in range(90)]  # made-up customers
+    table = repurchase.with_balanced_weight(repurchase.to_ml_input(spark.createDataFrame(rows, "customer_id string, features array<double>, cluster_one_hot array<int>, label long")))
+    strategy = repurchase.default_strategies()[0]
+    grid = {"regParam": [0.0, 0.1], "elasticNetParam": [0.0, 1.0]}
+    scored, evaluate = [], repurchase.AveragePrecisionEvaluator._evaluate
+    monkeypatch.setattr(repurchase.AveragePrecisionEvaluator, "_evaluate", lambda self, df: scored.append(1) or evaluate(self, df))
+    found = repurchase.randomized_search(table, strategy, grid, folds=3)
+    assert len(scored) == 9
+    monkeypatch.setattr(repurchase, "fitted_as", lambda params: frozenset((p.name, v) for p, v in params.items()))
+    each = repurchase.randomized_search(table, strategy, grid, folds=3)
+    assert len(scored) == 9 + 12
+    assert found.avgMetrics == each.avgMetrics and found.getEstimatorParamMaps() == each.getEstimatorParamMaps()
+    assert found.bestModel.stages[-1].coefficients == each.bestModel.stages[-1].coefficients

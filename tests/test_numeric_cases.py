@@ -234,3 +234,26 @@ def test_candidates_of_the_same_model_are_fitted_once(spark, monkeypatch):
     assert len(scored) == 9 + 12
     assert found.avgMetrics == each.avgMetrics and found.getEstimatorParamMaps() == each.getEstimatorParamMaps()
     assert found.bestModel.stages[-1].coefficients == each.bestModel.stages[-1].coefficients
+
+
+def test_regressions_of_a_search_are_fitted_together_and_equal_single_fits(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 3)) * [1.0, 20.0, 0.5] + [0.0, 300.0, 1.0]  # made-up customers
+    y = rng.random(900) < 1 / (1 + np.exp(-x[:, 0] - (x[:, 1] - 300) / 20))
+    rows = [(f"c{i}", [*map(float, r)], [i % 2, 1 - i % 2], int(t)) for i, (r, t) in enumerate(zip(x, y))]
+    table = repurchase.with_balanced_weight(repurchase.to_ml_input(spark.createDataFrame(rows, "customer_id string, features array<double>, cluster_one_hot array<int>, label long")))
+    strategy = repurchase.default_strategies()[0]
+    fits, fit = [], repurchase.Pipeline.fit
+    monkeypatch.setattr(repurchase.Pipeline, "fit", lambda self, *args: fits.append(1) or fit(self, *args))
+    repurchase.randomized_search(table, strategy, {"regParam": [0.0, 0.1], "elasticNetParam": [0.5]})
+    assert len(fits) == 1  # the best candidate on all rows
+    dealt = repurchase.stratified_folds(table).persist()
+    penalties = [(0.0, 0.0), (0.05, 0.0), (0.02, 0.5), (0.05, 1.0)]
+    found = repurchase.fit_together(dealt, penalties, 3, 50, 1e-12)
+    scores = repurchase.held_out_scores(dealt, found).where("fold = 1").toPandas()
+    for k, (strength, share) in enumerate(penalties):
+        single = strategy.estimator.copy({strategy.estimator.regParam: strength, strategy.estimator.elasticNetParam: share, strategy.estimator.maxIter: 300, strategy.estimator.tol: 1e-12})
+        model = single.fit(dealt.where("fold != 1"))
+        assert found[k, 1, 1:4] == pytest.approx(model.coefficients.toArray()[:3], rel=5e-3, abs=1e-4)
+        alone = repurchase.score_customers(model, dealt.where("fold = 1")).toPandas()["score"]
+        assert sorted(scores[f"score_{k}"]) == pytest.approx(sorted(alone), abs=2e-3)

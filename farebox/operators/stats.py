@@ -379,7 +379,8 @@ def _rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], key: str)
         entries.append(F.struct(F.lit(k).alias("rk"), F.when(present, F.col(c).cast("double")).alias("v")))
     long = df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.*").where(F.col("v").isNotNull())
     ranked = with_average_ranks(long, "rk", "v", "r")
-    wide = ranked.groupBy(key).pivot("rk", list(range(len(rank_keys)))).agg(F.first("r"))
+    # Ranks travel to their entity once, as narrow rows, and are put side by side there.
+    wide = ranked.select(key, "rk", "r").repartition(key).groupBy(key).agg(*[F.first(F.when(F.col("rk") == k, F.col("r")), ignorenulls=True).alias(str(k)) for k in range(len(rank_keys))])
     stats = _pair_stats(wide, [(str(ka), str(kb)) for ka, kb in pair_keys], pairs, centre=(null_row["_rows"] + 1) / 2)
     return stats.withColumn("rho", _guarded_r())
 

@@ -257,3 +257,14 @@ def test_regressions_of_a_search_are_fitted_together_and_equal_single_fits(spark
         assert found[k, 1, 1:4] == pytest.approx(model.coefficients.toArray()[:3], rel=5e-3, abs=1e-4)
         alone = repurchase.score_customers(model, dealt.where("fold = 1")).toPandas()["score"]
         assert sorted(scores[f"score_{k}"]) == pytest.approx(sorted(alone), abs=2e-3)
+
+
+def test_ranks_travel_to_their_customer_once(spark, monkeypatch, capsys):
+    rows = [(f"c{i}", float(i), float(i * 7 % 50)) for i in range(50)]  # made-up customers
+    df = spark.createDataFrame(rows, "customer_id string, x double, y double")
+    ranked, reduce_pairs = [], stats._pair_stats
+    monkeypatch.setattr(stats, "_pair_stats", lambda wide, *args, **options: ranked.append(wide) or reduce_pairs(wide, *args, **options))
+    stats.spearman_matrix(df, ["x", "y"]).collect()
+    capsys.readouterr()
+    ranked[0].explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(customer_id") == 1

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farebox.operators import encoding, ordering
+from farebox.operators.partitioning import right_size
 from farebox.plans.layers import Layers
 
 
@@ -151,3 +152,9 @@ def test_contacts_travel_once_to_get_their_codes(spark, scratch):
     assert {r["customer_hash"]: r["customer_id"] for r in codes.collect()} == {**{h: f"Cliente_{i}" for i, h in enumerate(known)}, None: "Cliente_-1"}
     final = codes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final
+
+
+def test_iterative_fits_use_every_core_once_there_are_enough_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = [right_size(spark.range(0, n, 1, 4 * cores)).rdd.getNumPartitions() for n in (20_000, 25_000 * cores, 250_000 * (cores + 1))]
+    assert parts == [1, cores, cores + 1]

@@ -15,8 +15,10 @@ def route_transitions(train: DataFrame) -> DataFrame:
     """How often each route is followed by another one, and the share of that among all that follow it.
 
     A booking that was delivered more than once counts once, where it comes first.
+    Purchases move once, to their customer; those without a contact, which are many, do not.
     """
-    trips = train.where(F.col("customer_id") != NO_CONTACT).groupBy("customer_id", "order_id").agg(F.min(F.struct("row_number", "route")).alias("trip"))
+    known = train.where(F.col("customer_id") != NO_CONTACT).select("customer_id", "order_id", "row_number", "route").repartition("customer_id")
+    trips = known.groupBy("customer_id", "order_id").agg(F.min(F.struct("row_number", "route")).alias("trip"))
     order = Window.partitionBy("customer_id").orderBy("trip.row_number")
     pairs = trips.select(F.col("trip.route").alias("route"), F.lead("trip.row_number").over(order).alias("_next"), F.lead("trip.route").over(order).alias("next_route"))
     counts = pairs.where("_next is not null").groupBy("route", "next_route").agg(F.count("*").alias("transitions"))

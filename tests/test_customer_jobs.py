@@ -112,3 +112,30 @@ def test_rare_last_routes_lean_on_the_best_sellers(spark):
     assert best["c1"][0] == "B"  # it followed A thirty times
     assert set(best["x"][:3]) == {"A", "B", "rare"}
     assert next_route.best_prior(train) in next_route.PRIORS
+
+
+def test_every_prior_is_tried_in_the_same_pass(spark):
+    r = random.Random(4)
+    trips = [(n, f"c{r.randrange(60)}", f"o{n}", f"r{min(r.randrange(9), r.randrange(9))}") for n in range(600)]
+    train = spark.createDataFrame(trips, "row_number long, customer_id string, order_id string, route string")
+    customers = next_route.returning_customers(train, train).select("customer_id", "last_route")
+    model = next_route.fit_next_route(train)
+    found = {(x["prior"], x["customer_id"]): x["predicted_routes"] for x in next_route.predict_by_priors(train, customers, model, next_route.PRIORS).collect()}
+    count = lambda rows: {k: rows.count(k) for k in set(rows)}
+    by_customer = {c: [route for _, who, _, route in trips if who == c] for _, c, _, _ in trips}
+    sold, moves = count([t[3] for t in trips]), count([pair for own in by_customer.values() for pair in zip(own, own[1:])])
+    assert len(found) == len(by_customer) * len(next_route.PRIORS)
+    for (prior, customer), best in found.items():
+        own = by_customer[customer]
+        total = sum(n for (a, _), n in moves.items() if a == own[-1])
+        chance = {b: (moves.get((own[-1], b), 0) + prior * n / len(trips)) / (total + prior) for b, n in sold.items()}
+        score = {b: (own.count(b) + prior * chance[b]) / (len(own) + prior) for b in sold}
+        assert [score[b] for b in best] == pytest.approx(sorted(score.values(), reverse=True)[:5])
+
+
+def test_purchases_move_once_to_their_customer_for_transitions(spark):
+    rows = [(0, "a", "o1", "x"), (1, "a", "o2", "y"), (2, "b", "o3", "x")]
+    train = spark.createDataFrame(rows, "row_number long, customer_id string, order_id string, route string")
+    plan = next_route.fit_next_route(train).transitions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+    assert plan.count("Exchange hashpartitioning") == 3  # to the customer, the pair of routes and the first of them

@@ -139,3 +139,15 @@ def test_purchases_move_once_to_their_customer_for_transitions(spark):
     plan = next_route.fit_next_route(train).transitions._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(customer_id") == 1
     assert plan.count("Exchange hashpartitioning") == 3  # to the customer, the pair of routes and the first of them
+
+
+def test_yearly_features_do_not_move_purchases_to_their_route(spark):
+    table = purchases(spark, [("a", dt.date(2018, 1, 1), "x -> y", 5), ("a", dt.date(2019, 3, 1), "x -> y", 5)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        plan = periods.features_at(table, periods.year_ends(table, 30), 30)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "Join [" in line and "route#" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
